@@ -40,7 +40,8 @@ from snapfeed.functions.text import (
     split_literal,
 )
 from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary
-from snapfeed.operators.specs import parse_specs, spec_rules
+from snapfeed.operators.specs import needed_columns, parse_specs, spec_rules
+from snapfeed.session import keep
 
 DEC = "decimal(38,6)"
 
@@ -86,13 +87,15 @@ def feed_file_info(parsed_specs: DataFrame, files: DataFrame, lines: DataFrame)
     return file_summary(spec_files(parsed_specs, files).join(stats, "file_name", "left"))
 
 
-def column_stats(body: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per (file, column): missing, present, distinct, exact total, invalid numbers."""
-    needed = (
-        rules.where(F.col("check_type") != "COUNT")
-        .groupBy("spec_id")
-        .agg(F.collect_set("column_number").alias("cols"))
-    )
+def column_stats(body: DataFrame, rules: DataFrame, needed: DataFrame | None = None) -> DataFrame:
+    """Per (file, column): missing, present, distinct, exact total, invalid numbers.
+
+    ``needed`` (spec_id, cols) lists the columns to profile per spec; by
+    default it is derived from ``rules``.
+    """
+    if needed is None:
+        needed = rules.where(F.col("check_type") != "COUNT").select("spec_id", "column_number").distinct()
+        needed = needed.groupBy("spec_id").agg(F.collect_list("column_number").alias("cols"))
     exploded = body.join(F.broadcast(needed), "spec_id").select(
         "file_name",
         F.explode("cols").alias("column_number"),
@@ -121,11 +124,12 @@ def evaluate_rules(
     body: DataFrame,
     rules: DataFrame,
     totals_from: str = "spec",
+    needed: DataFrame | None = None,
 ) -> DataFrame:
     """The integrity report for every file in ``file_info`` and its feed's rules."""
     if totals_from not in ("spec", "trailer"):
         raise ValueError("totals_from must be 'spec' or 'trailer'")
-    stats = column_stats(body, rules)
+    stats = column_stats(body, rules, needed)
     file_rules = file_info.select(
         "spec_id", "feed_name", "file_name", "n_body", "trailer_line", "delimiter", "has_trailer"
     ).join(F.broadcast(rules), "spec_id")
@@ -175,16 +179,22 @@ def integrity_report(
     lines table. ``rule_filter`` and ``feed_filter`` optionally restrict the
     rules (a Column over check_type/column_number/source) and feeds.
     """
+    # Specs are configuration (a row per feed): parse them once and keep the
+    # result, so the large parsing expressions are not re-planned per branch.
     parsed = parse_specs(specs)
     if feed_filter is not None:
         parsed = parsed.where(feed_filter)
+    parsed = keep(parsed)
     rules = spec_rules(parsed.where("valid"))
     if rule_filter is not None:
         rules = rules.where(rule_filter)
+    rules = keep(rules)
+    # Columns to profile per spec, computed within each spec row (no shuffle).
+    needed = needed_columns(parsed.where("valid")) if rule_filter is None else None
     cleaned = clean_lines(lines)
     info = feed_file_info(parsed, files, cleaned)
     body = body_lines(cleaned, info, skip_blank=False)
-    return evaluate_rules(info, body, rules, totals_from).select(*REPORT_COLUMNS)
+    return evaluate_rules(info, body, rules, totals_from, needed).select(*REPORT_COLUMNS)
 
 
 def _single(specs, files, lines, feed: str, check_type: str, column_number: int | None, totals_from="spec"):

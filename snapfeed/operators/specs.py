@@ -158,35 +158,60 @@ def valid_specs(specs: DataFrame) -> DataFrame:
     return parse_specs(specs).where("valid")
 
 
+def _same_rule(a: Column, b: Column) -> Column:
+    return (a["check_type"] == b["check_type"]) & (
+        (a["check_type"] == "COUNT") | (a["column_number"] == b["column_number"])
+    )
+
+
+def rule_list(parsed: DataFrame) -> Column:
+    """The distinct rules of one spec as an array, computed row by row (no shuffle).
+
+    Trailer rules come first and count only when the feed has a trailer; a
+    rule repeated in either list keeps its first occurrence.
+    """
+    trailer = F.transform(
+        F.when(F.col("has_trailer"), F.col("trailer_rules")).otherwise(F.array().cast(parsed.schema["trailer_rules"].dataType)),
+        lambda r: F.struct(
+            F.lit("trailer").alias("source"),
+            r["k"].alias("k"),
+            r["check_type"].alias("check_type"),
+            F.when(r["check_type"] != "COUNT", r["column_number"]).alias("column_number"),
+            r["metric"].alias("metric"),
+        ),
+    )
+    column = F.transform(
+        F.col("column_rules"),
+        lambda r: F.struct(
+            F.lit("column").alias("source"),
+            F.lit(None).cast("int").alias("k"),
+            r["check_type"].alias("check_type"),
+            F.when(r["check_type"] != "COUNT", r["column_number"]).alias("column_number"),
+            F.lit(None).cast("decimal(38,6)").alias("metric"),
+        ),
+    )
+    both = F.concat(trailer, column)
+    return F.filter(
+        both,
+        lambda r, i: ~F.exists(F.slice(both, F.lit(1), i), lambda prev: _same_rule(prev, r)),
+    )
+
+
 def spec_rules(parsed: DataFrame) -> DataFrame:
     """One row per distinct rule of each valid spec.
 
     Columns: spec_id, source ('trailer' or 'column'), k (1-based position in
-    the trailer list, the first one for repeated rules), check_type,
-    column_number (NULL for COUNT), metric. Trailer rules are kept only when
-    the feed has a trailer.
+    the trailer list), check_type, column_number (NULL for COUNT), metric.
     """
-    t = parsed.where("has_trailer").select("spec_id", F.explode("trailer_rules").alias("r")).select(
-        "spec_id",
-        F.lit("trailer").alias("source"),
-        F.col("r.k").alias("k"),
-        F.col("r.check_type").alias("check_type"),
-        F.when(F.col("r.check_type") != "COUNT", F.col("r.column_number")).alias("column_number"),
-        F.col("r.metric").alias("metric"),
+    return parsed.select("spec_id", F.explode(rule_list(parsed)).alias("r")).select(
+        "spec_id", "r.source", "r.k", "r.check_type", F.col("r.column_number").cast("int").alias("column_number"), "r.metric"
     )
-    c = parsed.select("spec_id", F.explode("column_rules").alias("r")).select(
-        "spec_id",
-        F.lit("column").alias("source"),
-        F.lit(None).cast("int").alias("k"),
-        F.col("r.check_type").alias("check_type"),
-        F.when(F.col("r.check_type") != "COUNT", F.col("r.column_number")).alias("column_number"),
-        F.lit(None).cast("decimal(38,6)").alias("metric"),
-    )
-    rules = t.unionByName(c)
-    grouped = rules.groupBy("spec_id", "check_type", "column_number").agg(
-        F.min("k").alias("k"),
-        F.min_by("metric", F.coalesce("k", F.lit(1 << 30))).alias("metric"),
-    )
-    return grouped.withColumn(
-        "source", F.when(F.col("k").isNotNull(), F.lit("trailer")).otherwise(F.lit("column"))
+
+
+def needed_columns(parsed: DataFrame) -> DataFrame:
+    """(spec_id, cols): the distinct column numbers each spec's column and SUM rules read."""
+    rules = rule_list(parsed)
+    cols = F.array_distinct(
+        F.transform(F.filter(rules, lambda r: r["check_type"] != "COUNT"), lambda r: r["column_number"].cast("int"))
     )
+    return parsed.select("spec_id", cols.alias("cols"))

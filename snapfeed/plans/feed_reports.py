@@ -447,3 +447,31 @@ def approx_seen_before_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(
         "file_name", "line_no", (F.struct("delivered_at", "file_name") > F.col("first")).alias("seen")
     )
+
+
+# ---------------------------------------------------------------- full run
+def integrity_run(
+    specs: DataFrame, files: DataFrame, lines: DataFrame, report_table: str
+) -> tuple[DataFrame, DataFrame]:
+    """Validate every delivered file against its spec and its own trailer.
+
+    Writes the report and the list of unusable specs (with the first missing
+    or invalid key) as catalog tables, ``report_table`` and
+    ``report_table + "_spec_errors"``. Returns both, read back.
+    """
+    spark = specs.sparkSession
+    report = checks.integrity_report(specs, files, lines, "trailer")
+    report.write.mode("append").saveAsTable(report_table)
+    errors = spec_validation(specs).where(~F.col("valid")).select("spec_id", "feed_name", "error")
+    errors.write.mode("append").saveAsTable(report_table + "_spec_errors")
+    return spark.table(report_table), spark.table(report_table + "_spec_errors")
+
+
+def feed_integrity_run(spark: SparkSession, data_dir: str, report_table: str | None = None) -> DataFrame:
+    """Integrity report of every delivered file (trailer totals), written as a table."""
+    import uuid
+
+    specs, files, lines = feed_tables(spark, data_dir)
+    name = report_table or f"feed_integrity_{uuid.uuid4().hex[:10]}"
+    report, _errors = integrity_run(specs, files, lines, name)
+    return report

@@ -144,6 +144,7 @@ REPORT_FROM_SPECS_CTES = _report("metric")
 
 VALIDATE_FEED_SQL = REPORT_FROM_SPECS_CTES + "SELECT * EXCLUDE (k) FROM report"
 CHECK_TRAILER_SQL = REPORT_FROM_TRAILERS_CTES + "SELECT * EXCLUDE (k) FROM report WHERE k IS NOT NULL"
+FEED_INTEGRITY_RUN_SQL = REPORT_FROM_TRAILERS_CTES + "SELECT * EXCLUDE (k) FROM report"
 CHECK_COUNT_SQL = REPORT_FROM_SPECS_CTES + (
     "SELECT * EXCLUDE (k) FROM report WHERE feed_name = 'branch_balances' AND check_type = 'COUNT'"
 )

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Most rows a side table may hold before it is broadcast to every executor.
 # Side tables here are narrow (a file name and a few numbers or one person
@@ -46,14 +47,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small derived table that several branches of a plan read.
+
+    Unlike a checkpoint this keeps the lineage, so a lost executor's blocks
+    are recomputed rather than lost.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` and broadcast it only if its row count is within bound.
+    """Persist ``df`` and broadcast it only if its row count is within bound.
 
     Returns the (possibly hinted) frame and whether it was broadcast. Beyond
     the bound the caller's join stays a shuffle join, which adaptive query
     execution can still split when a key is skewed.
     """
-    df = materialize(df)
+    df = keep(df)
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
