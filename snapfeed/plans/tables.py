@@ -3,21 +3,43 @@
 Every job takes the folder that holds the Parquet tables (one ``<name>.parquet``
 per table) and reads only the tables it needs; column pruning and filter
 pushdown happen in the Parquet scan.
+
+A Parquet row group cannot be split, so a small table written as one row
+group scans as one task. When a scan yields fewer partitions than the
+cluster's default parallelism, it is rebalanced round-robin so the per-row
+work (parsing, splitting, map-side aggregation) uses every core. Large inputs
+already scan as many partitions and are left as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if balance:
+        df = rebalance_small(df)
+    return df
+
 
+def rebalance_small(df: DataFrame) -> DataFrame:
+    """Round-robin an under-partitioned scan over the default parallelism.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    The rebalanced copy is persisted (memory, then disk) because jobs read
+    their lines twice: once for per-file facts and once for the body.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(feed_specs, feed_files, feed_lines)."""
     return (
-        read_table(spark, data_dir, "feed_specs"),
-        read_table(spark, data_dir, "feed_files"),
+        read_table(spark, data_dir, "feed_specs", balance=False),
+        read_table(spark, data_dir, "feed_files", balance=False),
         read_table(spark, data_dir, "feed_lines"),
     )

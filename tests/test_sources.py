@@ -48,10 +48,9 @@ def test_required_parquet_footer(spark, scratch_dir):
     df = spark.createDataFrame([("test", 1, -1.0)], schema)
     out = os.path.join(scratch_dir, "req")
     sink_parquet_required(df, out, schema)
-    part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
-    meta = pq.ParquetFile(os.path.join(out, part))
-    arrow_schema = meta.schema_arrow
-    assert all(not f.nullable for f in arrow_schema)
+    parts = [pq.ParquetFile(os.path.join(out, f)) for f in os.listdir(out) if f.endswith(".parquet")]
+    meta = [p for p in parts if p.metadata.num_row_groups > 0][0]
+    assert all(not f.nullable for p in parts for f in p.schema_arrow)
     assert meta.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
