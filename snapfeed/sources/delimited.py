@@ -44,6 +44,39 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every text file under ``path``, numbered from 1 per file.
+
+    Output: ``file_name, line_no, line`` - the lines table the feed operators
+    take. Files stay splittable: each input split is numbered on its own (a
+    window bounded by the split size, never a whole file), and each split's
+    first line number is the count of lines in the file's earlier splits,
+    from a small per-split aggregate. A text split owns exactly the lines that
+    start inside it, so the numbering is exact for any split size.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("file_name", "block").orderBy("pos")
+    numbered = raw.select("file_name", "block", F.row_number().over(in_block).alias("i"), "line")
+    per_block = raw.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        "file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    from snapfeed.session import bounded_broadcast
+
+    offsets, _ = bounded_broadcast(offsets)
+    return numbered.join(offsets, ["file_name", "block"]).select(
+        "file_name", (F.col("offset") + F.col("i")).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", keep: Sequence[str] = ()) -> DataFrame:
     """Parse a ``line`` column into the typed columns of ``schema`` by position.
 

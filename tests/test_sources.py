@@ -63,3 +63,26 @@ def test_external_table_keeps_files_and_sees_partitions(spark, scratch_dir):
     spark.createDataFrame([("b", 2, "m", "y", 2, "2")], schema).write.mode("append").partitionBy("as_of_date").parquet(root)
     df = external_table(spark, name, root, schema, "parquet", ["as_of_date"])
     assert sorted(r.as_of_date for r in df.collect()) == ["1", "2"]
+
+
+def test_read_lines_numbers_exactly_with_tiny_splits(spark, scratch_dir):
+    from snapfeed.sources.delimited import read_lines
+
+    path = os.path.join(scratch_dir, "feed")
+    os.makedirs(path)
+    want = {}
+    for k, (n, crlf) in enumerate([(500, False), (37, True), (1, False)]):
+        lines = [f"{k},{i}," + "x" * (i % 17) for i in range(1, n + 1)]
+        name = os.path.join(path, f"f{k}.txt")
+        with open(name, "w", newline="") as fh:
+            fh.write(("\r\n" if crlf else "\n").join(lines) + "\n")
+        want.update({(f"f{k}.txt", i + 1): line for i, line in enumerate(lines)})
+    open(os.path.join(path, "empty.txt"), "w").close()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = read_lines(spark, path)
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want
