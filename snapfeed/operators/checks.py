@@ -41,7 +41,7 @@ from snapfeed.functions.text import (
 )
 from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary
 from snapfeed.operators.specs import needed_columns, parse_specs, spec_rules
-from snapfeed.session import keep
+from snapfeed.session import materialize
 
 DEC = "decimal(38,6)"
 
@@ -179,16 +179,16 @@ def integrity_report(
     lines table. ``rule_filter`` and ``feed_filter`` optionally restrict the
     rules (a Column over check_type/column_number/source) and feeds.
     """
-    # Specs are configuration (a row per feed): parse them once and keep the
-    # result, so the large parsing expressions are not re-planned per branch.
+    # Specs are configuration (a row per feed): parse them once into a checkpoint, so the
+    # large parsing expressions are not re-planned in every branch.
     parsed = parse_specs(specs)
     if feed_filter is not None:
         parsed = parsed.where(feed_filter)
-    parsed = keep(parsed)
+    parsed = materialize(parsed)
     rules = spec_rules(parsed.where("valid"))
     if rule_filter is not None:
         rules = rules.where(rule_filter)
-    rules = keep(rules)
+    rules = materialize(rules)
     # Columns to profile per spec, computed within each spec row (no shuffle).
     needed = needed_columns(parsed.where("valid")) if rule_filter is None else None
     cleaned = clean_lines(lines)

@@ -57,13 +57,16 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``df`` and broadcast it only if its row count is within bound.
-
-    Returns the (possibly hinted) frame and whether it was broadcast. Beyond
-    the bound the caller's join stays a shuffle join, which adaptive query
-    execution can still split when a key is skewed.
+    """Checkpoint ``df`` and broadcast it only if its row count is within bound.
+
+    The checkpoint is an immutable copy, so the size that was checked is the
+    data that is joined, even when the source files change later in the
+    session (a cached plan could be matched to newer files). Returns the
+    (possibly hinted) frame and whether it was broadcast. Beyond the bound the
+    caller's join stays a shuffle join, which adaptive query execution can
+    still split when a key is skewed.
     """
-    df = keep(df)
+    df = materialize(df)
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
