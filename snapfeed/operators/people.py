@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfeed.session import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def name_counts(df: DataFrame) -> DataFrame:
     """Rows per exact non-NULL name."""
@@ -59,46 +63,64 @@ def heavy_hitters(df: DataFrame, fraction: float = 0.01) -> DataFrame:
     )
 
 
-def phone_clusters(df: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected groups of names linked by a shared phone number.
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Connected groups of nodes in a bipartite node-key graph.
 
-    Label propagation on the bipartite name-phone graph: every name starts
-    with itself as label; each round a phone takes the smallest label among
-    its names, a name the smallest label among its phones, followed by one
-    pointer-jumping step (label of the label). Each round is checkpointed, so
-    lineage stays short and an executor loss costs one round. The loop stops
-    when no label changes.
+    ``edges`` holds (node, key) pairs; two nodes are connected when they share
+    a key. Label propagation: every node starts with itself as label; each
+    round a key takes the smallest label among its nodes, a node the smallest
+    label among its keys, then one pointer-jumping step (label of the label)
+    shortens long chains. Each round is checkpointed, so lineage stays short
+    and an executor loss costs one round. No pairs of nodes are ever built:
+    a key shared by many nodes is one group in an aggregation. Stops when no
+    label changes; ``max_rounds``, if given, raises rather than return an
+    unfinished labelling.
 
-    Output: name, cluster (the smallest name of its cluster), size.
+    Output: node, label (the smallest node of its group). Nodes without keys
+    are not in ``edges``; callers add them as their own groups.
     """
-    names = df.where(F.col("name").isNotNull()).select("name").distinct()
-    edges = materialize(
-        df.where(F.col("name").isNotNull() & F.col("phone_num").isNotNull())
-        .select("name", "phone_num")
-        .distinct()
-    )
-    labels = materialize(names.select("name", F.col("name").alias("label")))
-    for _ in range(max_rounds):
-        phone_min = edges.join(labels, "name").groupBy("phone_num").agg(F.min("label").alias("plabel"))
-        name_min = edges.join(phone_min, "phone_num").groupBy("name").agg(F.min("plabel").alias("nlabel"))
-        step = labels.join(name_min, "name", "left").select(
-            "name", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+    edges = materialize(edges.select("node", "key").distinct())
+    labels = materialize(edges.select("node").distinct().select("node", F.col("node").alias("label")))
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
+        node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
+        step = labels.join(node_min, "node", "left").select(
+            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
-        hop = step.select(F.col("name").alias("label"), F.col("label").alias("hop"))
+        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label", "left").select(
-            "name", F.least("label", F.coalesce("hop", "label")).alias("label")
+            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
         )
         new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "name").where(
+        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         )
         labels = new_labels
         if changed.isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "name", F.col("label").alias("cluster"), F.col("size").cast("bigint").alias("size")
+    _log.info("connected components converged in %d rounds", rounds)
+    return labels
+
+
+def phone_clusters(df: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Connected groups of names linked by a shared phone number.
+
+    Output: name, cluster (the smallest name of its cluster), size.
+    """
+    names = df.where(F.col("name").isNotNull()).select(F.col("name").alias("node")).distinct()
+    edges = df.where(F.col("name").isNotNull() & F.col("phone_num").isNotNull()).select(
+        F.col("name").alias("node"), F.col("phone_num").cast("string").alias("key")
+    )
+    linked = connected_components(edges, max_rounds)
+    labels = names.join(linked, "node", "left").select(
+        F.col("node").alias("name"), F.coalesce("label", "node").alias("cluster")
     )
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("name", "cluster", F.col("size").cast("bigint").alias("size"))
 
 
 def version_summary(df: DataFrame) -> DataFrame:

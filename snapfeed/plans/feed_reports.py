@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.functions.text import (
@@ -44,6 +44,7 @@ AMOUNT_COLUMNS = {"people_full": 7, "people_delta": 5, "branch_balances": 3, "le
 PEOPLE_FEEDS = ("people_full", "people_delta")
 # Every feed expected to deliver a file each business day.
 DAILY_FEEDS = ("people_full", "people_delta", "phone_book", "branch_balances", "legacy_extract")
+STANDARD_FEEDS = DAILY_FEEDS
 
 
 def _lines(spark, data_dir):
@@ -475,3 +476,117 @@ def feed_integrity_run(spark: SparkSession, data_dir: str, report_table: str | N
     name = report_table or f"feed_integrity_{uuid.uuid4().hex[:10]}"
     report, _errors = integrity_run(specs, files, lines, name)
     return report
+
+
+# ------------------------------------------------------------- anomalies
+# A file deviates when a measure lies more than this many robust standard
+# deviations (1.4826 x median absolute deviation) from its feed's median.
+ANOMALY_THRESHOLD = 3.5
+
+
+def feed_volume_anomaly(spark: SparkSession, data_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Files whose size, body lines or amount total deviate from their feed's norm.
+
+    The norm of each feed is learned from all its delivered files: the median
+    and the median absolute deviation (MAD) of byte size, body lines and
+    amount total (exact medians via ``percentile``; per-feed groups hold one
+    row per file). A measure is anomalous when its robust z-score
+    ``|x - median| / (1.4826 * MAD)`` exceeds ``threshold``, or when the MAD
+    is 0 and the value differs from the median. Zero-byte files are always
+    flagged. One row per delivered file with its scores, ``anomalous`` and
+    the list of ``reasons``.
+    """
+    files = read_table(spark, data_dir, "feed_files").select("file_name", "feed_name", "delivered_at", "byte_size")
+    info, body = _standard(spark, data_dir, feeds=tuple(STANDARD_FEEDS))
+    amount = field(F.col("fields"), amount_column(AMOUNT_COLUMNS))
+    per_file = body.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("body_lines"),
+        F.sum(parse_decimal(amount, "decimal(38,6)")).cast("double").alias("amount_total"),
+    )
+    measures = files.join(per_file, "file_name", "left").select(
+        "feed_name",
+        "file_name",
+        "delivered_at",
+        F.col("byte_size").cast("double").alias("byte_size"),
+        F.coalesce("body_lines", F.lit(0)).cast("double").alias("body_lines"),
+        "amount_total",
+    )
+    names = ["byte_size", "body_lines", "amount_total"]
+    med = measures.groupBy("feed_name").agg(*[F.percentile(m, 0.5).alias(f"{m}_median") for m in names])
+    dev = measures.join(med, "feed_name")
+    mad = dev.groupBy("feed_name").agg(
+        *[F.percentile(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5).alias(f"{m}_mad") for m in names]
+    )
+    scored = dev.join(mad, "feed_name")
+    reasons = []
+    out_cols = []
+    for m in names:
+        x, mid, spread = F.col(m), F.col(f"{m}_median"), F.col(f"{m}_mad") * 1.4826
+        z = F.when(spread > 0, F.abs(x - mid) / spread).when(x != mid, F.lit(float("inf"))).otherwise(F.lit(0.0))
+        out_cols.append(z.alias(f"{m}_score"))
+        reasons.append(F.when(z > threshold, F.lit(m)))
+    reasons.append(F.when(F.col("byte_size") == 0, F.lit("empty_file")))
+    why = F.filter(F.array(*reasons), lambda r: r.isNotNull())
+    return scored.select(
+        "feed_name",
+        "file_name",
+        "delivered_at",
+        F.col("byte_size").cast("bigint").alias("byte_size"),
+        F.col("body_lines").cast("bigint").alias("body_lines"),
+        "amount_total",
+        *out_cols,
+        (F.size(why) > 0).alias("anomalous"),
+        why.alias("reasons"),
+    )
+
+
+# ---------------------------------------------------------------- linkage
+# Where each people feed keeps name, phone and address (1-based fields).
+PERSON_FIELDS = {
+    "people_full": {"name": 2, "phone": 6, "address": 5},
+    "people_delta": {"name": 2, "phone": 4, "address": 3},
+    "phone_book": {"name": 2, "phone": 1, "address": None},
+}
+
+
+def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link latest-snapshot people and people-feed records describing one person.
+
+    Every distinct row of the latest snapshot version and every body record
+    of the people feeds becomes a record; records are grouped into persons by
+    :func:`snapfeed.operators.linkage.link_records`. One row per record:
+    source, record_ref, name, phone, address, entity, entity_records,
+    entity_sources.
+    """
+    from snapfeed.operators.linkage import link_records
+    from snapfeed.plans.people_reports import latest_rows
+
+    snap = latest_rows(read_table(spark, data_dir, "person_snapshot")).select(
+        "name", "age", "gender", "address", "phone_num"
+    ).distinct()
+    snap_records = snap.select(
+        F.lit("snapshot").alias("source"),
+        F.concat(F.lit("snapshot:"), F.sha2(F.to_json(F.struct(*snap.columns)), 256)).alias("record_ref"),
+        "name",
+        F.col("phone_num").cast("string").alias("phone"),
+        "address",
+    )
+    _, body = _standard(spark, data_dir, feeds=tuple(PERSON_FIELDS))
+
+    def pick(kind: str) -> Column:
+        expr = None
+        for feed, where in PERSON_FIELDS.items():
+            n = where[kind]
+            value = present_or_null(field("fields", n)) if n else F.lit(None).cast("string")
+            cond = F.col("feed_name") == feed
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return expr
+
+    feed_records = body.select(
+        F.col("feed_name").alias("source"),
+        F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("record_ref"),
+        pick("name").alias("name"),
+        pick("phone").alias("phone"),
+        pick("address").alias("address"),
+    )
+    return link_records(snap_records.unionByName(feed_records))

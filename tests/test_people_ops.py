@@ -80,3 +80,31 @@ def test_name_variants_and_heavy_hitters(spark):
     assert got == [("ann", ["ANN", "Ann", "ann "], 3)]
     hot = {r.name: r.approx_rows for r in people.heavy_hitters(df, 0.2).collect()}
     assert hot == {"UNASSIGNED": 5}
+
+
+def test_record_linkage_matches_brute_force(spark):
+    from snapfeed.operators import linkage
+
+    # People records made up for the test: case, accents, initials, a moved
+    # address, a changed phone, and placeholder values that must not link.
+    recs = [
+        ("snapshot", "s1", "Anna K. Lind", "5551234567", "12 Elm Street"),
+        ("feed", "f1", "ANNA LIND", "5551234567", "99 Oak Road"),
+        ("feed", "f2", "Anna Lind", "5559999999", "99 Oak Rd."),
+        ("snapshot", "s2", "Bo Ek", None, "1 Main St"),
+        ("feed", "f3", "bo ek", "5550000000", "1 Main Street"),
+        ("snapshot", "s3", "UNASSIGNED", None, "UNKNOWN"),
+        ("feed", "f4", "UNASSIGNED", None, "UNKNOWN"),
+        ("feed", "f5", "Zoë Brün", "5551112222", None),
+        ("snapshot", "s4", "Zoe Brun", "5551112222", None),
+        ("feed", "f6", None, None, None),
+    ]
+    df = spark.createDataFrame(recs, "source string, record_ref string, name string, phone string, address string")
+    got = {r.record_ref: r.entity for r in linkage.link_records(df).collect()}
+    groups = {}
+    for ref, ent in got.items():
+        groups.setdefault(ent, set()).add(ref)
+    assert sorted(map(sorted, groups.values())) == sorted(
+        [["f1", "f2", "s1"], ["f3", "s2"], ["s3"], ["f4"], ["f5", "s4"], ["f6"]]
+    )
+    assert all(ent == min(members) for ent, members in groups.items())

@@ -76,3 +76,17 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     job, sql = CASES[name]
     problem = diff(job(spark, odd).toPandas(), duck_frame(odd, sql))
     assert problem is None, problem
+
+
+def test_volume_anomaly_flags_outliers_and_empty_files(spark, sf001):
+    from snapfeed.plans.feed_reports import feed_volume_anomaly
+
+    rows = feed_volume_anomaly(spark, sf001).collect()
+    files = duck_frame(sf001, "SELECT file_name, byte_size FROM feed_files")
+    assert sorted(r.file_name for r in rows) == sorted(files["file_name"])
+    for r in rows:
+        assert r.anomalous == (len(r.reasons) > 0)
+        if r.byte_size == 0:
+            assert "empty_file" in r.reasons
+        if r.body_lines_score is not None and r.body_lines_score > 3.5:
+            assert "body_lines" in r.reasons
