@@ -1,0 +1,33 @@
+"""Synthetic people rows for trying the library without real extracts.
+
+Not a data source for reports: every generated row carries the same
+attributes, and names repeat ``copies`` times, which is the shape the
+versioned-table jobs were first exercised with.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def generate_people(
+    spark: SparkSession,
+    n: int = 1000,
+    copies: int = 100,
+    address: str = "123 random street",
+    age: int = 28,
+    gender: str = "male",
+    phone_num: int = 1234567,
+) -> DataFrame:
+    """``n`` people named ``john0`` .. ``john<n-1>``, each repeated ``copies`` times.
+
+    Built from ``spark.range`` so the rows are generated in parallel tasks.
+    """
+    return spark.range(n * copies).select(
+        F.concat(F.lit("john"), (F.col("id") % n).cast("string")).alias("name"),
+        F.lit(age).cast("int").alias("age"),
+        F.lit(gender).alias("gender"),
+        F.lit(address).alias("address"),
+        F.lit(phone_num).cast("bigint").alias("phone_num"),
+    )

@@ -86,3 +86,13 @@ def test_read_lines_numbers_exactly_with_tiny_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == want
+
+
+def test_generate_people_shape(spark):
+    from snapfeed.sources.generate import generate_people
+
+    df = generate_people(spark, n=10, copies=3)
+    rows = df.collect()
+    assert len(rows) == 30
+    assert {r.name for r in rows} == {f"john{i}" for i in range(10)}
+    assert {(r.age, r.gender, r.address, r.phone_num) for r in rows} == {(28, "male", "123 random street", 1234567)}
