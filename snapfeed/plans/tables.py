@@ -5,21 +5,28 @@ per table) and reads only the tables it needs; column pruning and filter
 pushdown happen in the Parquet scan.
 
 A Parquet row group cannot be split, so a small table written as one row
-group scans as one task. When a scan yields fewer partitions than the
-cluster's default parallelism, it is rebalanced round-robin so the per-row
-work (parsing, splitting, map-side aggregation) uses every core. Large inputs
-already scan as many partitions and are left as they are.
+group scans as one task. The raw line tables (``feed_lines``,
+``person_csv_lines``) carry heavy per-row work (splitting and parsing every
+line) and every job reads all three of their columns, so when such a scan
+yields fewer partitions than the cluster's default parallelism it is
+rebalanced round-robin over the cores. Large inputs already scan as many
+partitions and are left as they are; other tables are always scanned
+directly, keeping column pruning and filter pushdown in the Parquet scan.
 """
 
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
+# Tables whose scan is rebalanced when it yields too few partitions.
+LINE_TABLES = ("feed_lines", "person_csv_lines")
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool | None = None) -> DataFrame:
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if balance:
+    if balance if balance is not None else name in LINE_TABLES:
         df = rebalance_small(df)
     return df
 
@@ -39,7 +46,7 @@ def rebalance_small(df: DataFrame) -> DataFrame:
 def feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(feed_specs, feed_files, feed_lines)."""
     return (
-        read_table(spark, data_dir, "feed_specs", balance=False),
-        read_table(spark, data_dir, "feed_files", balance=False),
+        read_table(spark, data_dir, "feed_specs"),
+        read_table(spark, data_dir, "feed_files"),
         read_table(spark, data_dir, "feed_lines"),
     )
