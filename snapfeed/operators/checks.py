@@ -40,7 +40,7 @@ from snapfeed.functions.text import (
     split_literal,
 )
 from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary
-from snapfeed.operators.specs import needed_columns, parse_specs, spec_rules
+from snapfeed.operators.specs import needed_columns, parsed_specs, spec_rules
 from snapfeed.session import materialize
 
 DEC = "decimal(38,6)"
@@ -65,9 +65,9 @@ def _prefixes(path_col: str) -> F.Column:
     )
 
 
-def spec_files(parsed_specs: DataFrame, files: DataFrame) -> DataFrame:
+def spec_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Listed files matched to each valid spec whose location their name starts with."""
-    specs = parsed_specs.where("valid").select(
+    specs = parsed.where("valid").select(
         "spec_id",
         "feed_name",
         "feed_location",
@@ -81,10 +81,10 @@ def spec_files(parsed_specs: DataFrame, files: DataFrame) -> DataFrame:
     return candidates.join(F.broadcast(specs), "feed_location").drop("feed_location")
 
 
-def feed_file_info(parsed_specs: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def feed_file_info(parsed: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: its spec's layout, line stats (NULL if no lines) and summary."""
     stats = file_stats(lines)
-    return file_summary(spec_files(parsed_specs, files).join(stats, "file_name", "left"))
+    return file_summary(spec_files(parsed, files).join(stats, "file_name", "left"))
 
 
 def column_stats(body: DataFrame, rules: DataFrame, needed: DataFrame | None = None) -> DataFrame:
@@ -179,15 +179,13 @@ def integrity_report(
     lines table. ``rule_filter`` and ``feed_filter`` optionally restrict the
     rules (a Column over check_type/column_number/source) and feeds.
     """
-    # Specs are configuration (a row per feed): parse them once into a checkpoint, so the
-    # large parsing expressions are not re-planned in every branch.
-    parsed = parse_specs(specs)
+    parsed = parsed_specs(specs)
     if feed_filter is not None:
         parsed = parsed.where(feed_filter)
-    parsed = materialize(parsed)
     rules = spec_rules(parsed.where("valid"))
     if rule_filter is not None:
         rules = rules.where(rule_filter)
+    # Rules are configuration too: keep the small derived table as one copy.
     rules = materialize(rules)
     # Columns to profile per spec, computed within each spec row (no shuffle).
     needed = needed_columns(parsed.where("valid")) if rule_filter is None else None

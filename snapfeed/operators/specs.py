@@ -149,6 +149,18 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     )
 
 
+def parsed_specs(specs: DataFrame) -> DataFrame:
+    """:func:`parse_specs`, evaluated once into a checkpoint.
+
+    Specs are configuration (one row per feed); jobs read the parsed table in
+    several branches, and a checkpoint keeps the large parsing expressions
+    from being planned and compiled again in each of them.
+    """
+    from snapfeed.session import materialize
+
+    return materialize(parse_specs(specs))
+
+
 def spec_validation(specs: DataFrame) -> DataFrame:
     """One row per spec: whether it is usable, and the first problem if not."""
     return parse_specs(specs).select("spec_id", "feed_name", "valid", "error")

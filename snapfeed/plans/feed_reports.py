@@ -34,7 +34,7 @@ from snapfeed.operators.feeds import (
     body_lines,
     amount_column,
 )
-from snapfeed.operators.specs import parse_specs, spec_validation
+from snapfeed.operators.specs import parsed_specs, spec_validation
 from snapfeed.plans.tables import feed_tables, read_table
 from snapfeed.session import bounded_broadcast
 
@@ -68,14 +68,14 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     specs, _, lines = feed_tables(spark, data_dir)
     cleaned = clean_lines(lines)
     listed = cleaned.select("file_name").distinct()
-    info = checks.feed_file_info(parse_specs(specs), listed, cleaned)
+    info = checks.feed_file_info(parsed_specs(specs), listed, cleaned)
     return body_lines(cleaned, info).select("file_name", "line_no", "fields")
 
 
 def feed_header_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business date in each listed file's header, at its spec's offset."""
     specs, files, lines = feed_tables(spark, data_dir)
-    info = checks.feed_file_info(parse_specs(specs), files, clean_lines(lines))
+    info = checks.feed_file_info(parsed_specs(specs), files, clean_lines(lines))
     return info.select("file_name", "header_date")
 
 
@@ -231,7 +231,9 @@ def redelivered_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     cand_b, _ = bounded_broadcast(candidates)
     # Verify: every line of the candidate equals the original's line at the same position.
     mine = lines.join(cand_b.select("file_name", "original_file"), "file_name")
-    theirs = lines.select(
+    # Only the originals' lines are needed on the other side.
+    originals_b = cand_b.select(F.col("original_file").alias("file_name")).distinct()
+    theirs = lines.join(originals_b, "file_name", "left_semi").select(
         F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("orig_line")
     )
     matched = (
@@ -365,7 +367,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     hot value is counted map-side and never collected into one group.
     """
     specs, _, lines = feed_tables(spark, data_dir)
-    parsed = parse_specs(specs)
+    parsed = parsed_specs(specs)
     cleaned = clean_lines(lines)
     info = checks.feed_file_info(parsed, cleaned.select("file_name").distinct(), cleaned)
     body = body_lines(cleaned, info)

@@ -19,7 +19,7 @@ from snapfeed.operators import checks
 from snapfeed.operators.changes import apply_corrections
 from snapfeed.operators.feeds import body_lines, clean_lines
 from snapfeed.operators.snapshots import PEOPLE_SCHEMA, VERSION_COLUMN, VersionedTable, VersionError
-from snapfeed.operators.specs import parse_specs
+from snapfeed.operators.specs import parsed_specs
 from snapfeed.sources.catalog import append_query_result, external_table
 from snapfeed.sources.delimited import parse_delimited, read_text_lines, sink_delimited, to_delimited_line
 from snapfeed.sources.parquet import complete_rows, incomplete_rows, sink_parquet_required
@@ -264,7 +264,7 @@ def gated_feed_load(
     report = checks.integrity_report(specs, files, lines, "trailer", feed_filter=F.col("feed_name") == feed)
     held = checks.failed_files(report)
     passing = report.groupBy("file_name").agg(F.min(F.col("passed").cast("int")).alias("ok")).where("ok = 1")
-    parsed = parse_specs(specs).where(F.col("feed_name") == feed)
+    parsed = parsed_specs(specs).where(F.col("feed_name") == feed)
     cleaned = clean_lines(lines)
     info = checks.feed_file_info(parsed, files, cleaned).join(passing.select("file_name"), "file_name")
     body = body_lines(cleaned, info)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-# Most rows a side table may hold before it is broadcast to every executor.
-# Side tables here are narrow (a file name and a few numbers or one person
-# record), so this bound keeps a broadcast well under a hundred megabytes.
+# Most rows, and most bytes of values, a side table may hold before it is
+# broadcast to every executor; beyond either bound the join shuffles.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,8 +56,19 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df`` and broadcast it only if its row count is within bound.
+def value_bytes(df: DataFrame):
+    """Column expression: bytes of a row's values, as text (a size estimate)."""
+    parts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> tuple[DataFrame, bool]:
+    """Checkpoint ``df`` and broadcast it only if its rows and bytes are within bound.
 
     The checkpoint is an immutable copy, so the size that was checked is the
     data that is joined, even when the source files change later in the
@@ -67,7 +78,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tupl
     still split when a key is skewed.
     """
     df = materialize(df)
-    n = df.count()
-    if n <= max_rows:
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(value_bytes(df)), F.lit(0))).first()
+    if n <= max_rows and size <= max_bytes:
         return F.broadcast(df), True
     return df, False

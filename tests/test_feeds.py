@@ -128,3 +128,38 @@ def test_plan_has_no_python_udf(spark):
     df = checks.integrity_report(specs, files, lines, "trailer")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_redelivered_files_are_verified_line_by_line(spark, tmp_path):
+    from snapfeed.plans.feed_reports import redelivered_feed_files
+
+    # Deliveries made up for the test: an exact resend, a resend with one
+    # changed line, a resend of a CRLF file and a file in another feed.
+    files = [
+        ("/l/a/one.txt", "a", dt.datetime(2025, 1, 1), 10),
+        ("/l/a/one_resend.txt", "a", dt.datetime(2025, 1, 3), 10),
+        ("/l/a/one_again.txt", "a", dt.datetime(2025, 1, 2), 10),
+        ("/l/a/one_changed.txt", "a", dt.datetime(2025, 1, 4), 10),
+        ("/l/b/one.txt", "b", dt.datetime(2025, 1, 1), 10),
+        ("/l/a/crlf.txt", "a", dt.datetime(2025, 1, 1), 10),
+        ("/l/a/crlf_resend.txt", "a", dt.datetime(2025, 1, 2), 10),
+        ("/l/a/empty.txt", "a", dt.datetime(2025, 1, 1), 0),
+        ("/l/a/empty2.txt", "a", dt.datetime(2025, 1, 2), 0),
+    ]
+    body = ["H,20250101", "1,x", "2,y", "T,2"]
+    lines = []
+    for name in ("/l/a/one.txt", "/l/a/one_resend.txt", "/l/a/one_again.txt", "/l/b/one.txt"):
+        lines += [(name, i + 1, t) for i, t in enumerate(body)]
+    lines += [("/l/a/one_changed.txt", i + 1, t if i != 2 else "2,z") for i, t in enumerate(body)]
+    lines += [(n, i + 1, t + "\r") for n in ("/l/a/crlf.txt", "/l/a/crlf_resend.txt") for i, t in enumerate(body)]
+    d = tmp_path / "data"
+    d.mkdir()
+    spark.createDataFrame(files, "file_name string, feed_name string, delivered_at timestamp, byte_size long") \
+        .write.parquet(str(d / "feed_files.parquet"))
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(str(d / "feed_lines.parquet"))
+    got = sorted(tuple(r) for r in redelivered_feed_files(spark, str(d)).collect())
+    assert got == [
+        ("a", "/l/a/crlf_resend.txt", "/l/a/crlf.txt"),
+        ("a", "/l/a/one_again.txt", "/l/a/one.txt"),
+        ("a", "/l/a/one_resend.txt", "/l/a/one.txt"),
+    ]
