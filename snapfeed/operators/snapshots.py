@@ -157,9 +157,13 @@ class VersionedTable:
         self._write(df, version, "overwrite")
         return version
 
-    def next_version(self, version: str | None = None) -> str:
-        """Validate (or choose) a version that is greater than the latest."""
-        latest = self.latest_version()
+    def next_version(self, version: str | None = None, latest: str | None = None) -> str:
+        """Validate (or choose) a version that is greater than the latest.
+
+        ``latest`` may be passed when the caller has just looked it up.
+        """
+        if latest is None:
+            latest = self.latest_version()
         if version is None:
             version = str(int(time.time() * 1000))
             if latest is not None and int(version) <= int(latest):
@@ -180,11 +184,11 @@ class VersionedTable:
     # ------------------------------------------------------------ operations
     def append(self, rows: DataFrame, version: str | None = None) -> str:
         """New version = ``rows`` UNION ALL the latest version (duplicates kept)."""
-        version = self.next_version(version)
         latest = self.latest_version()
+        version = self.next_version(version, latest)
         new = self._conform(rows)
         if latest is not None:
-            new = new.unionByName(self.read(latest))
+            new = new.unionByName(self.read_with_version(latest).select(*self.columns))
         return self.overwrite(new, version)
 
     def update(
@@ -193,22 +197,30 @@ class VersionedTable:
         version: str | None = None,
         keys: Sequence[str] = ("name",),
         base_version: str | None = None,
+        collapse_copies: bool = False,
     ) -> str:
         """Copy-on-write upsert of keyed corrections as a new version.
 
         See :func:`snapfeed.operators.changes.apply_corrections` for the
-        semantics. Repeated non-NULL correction keys are rejected.
+        semantics. Repeated non-NULL correction keys are rejected; with
+        ``collapse_copies`` exact duplicate correction rows (one correction
+        delivered twice) count once and only conflicting repeats are rejected.
         """
         from snapfeed.operators.changes import apply_corrections, assert_unique_keys
 
-        version = self.next_version(version)
+        latest = self.latest_version()
+        version = self.next_version(version, latest)
         corrections = self._conform(corrections)
+        if collapse_copies:
+            corrections = corrections.distinct()
         assert_unique_keys(corrections, keys)
-        base_v = base_version or self.latest_version()
-        if base_v is None:
-            result = corrections
+        if base_version is not None:
+            base = self.read(base_version)
+        elif latest is not None:
+            base = self.read_with_version(latest).select(*self.columns)
         else:
-            result = apply_corrections(self.read(base_v), corrections, keys)
+            base = None
+        result = corrections if base is None else apply_corrections(base, corrections, keys)
         return self.overwrite(result, version)
 
     def rollback(self, source_version: str, version: str | None = None) -> str:
@@ -218,8 +230,11 @@ class VersionedTable:
 
     def dedup(self, version: str | None = None) -> str:
         """New version = the latest with exact duplicate rows removed."""
-        version = self.next_version(version)
-        return self.overwrite(self.read().distinct(), version)
+        latest = self.latest_version()
+        version = self.next_version(version, latest)
+        if latest is None:
+            raise VersionError(f"table at {self.root} has no versions")
+        return self.overwrite(self.read_with_version(latest).select(*self.columns).distinct(), version)
 
     def as_of(self, moment_ms: int) -> DataFrame:
         """Rows of the newest version not later than ``moment_ms`` (none if none)."""

@@ -104,15 +104,22 @@ def load_batches(table: VersionedTable, staged: DataFrame, version: str, batch_c
 def append_version(table: VersionedTable, rows: DataFrame, version: str) -> DataFrame:
     """Latest version plus ``rows`` (duplicates kept) as new version ``version``."""
     latest = table.latest_version()
+    table.next_version(version, latest)
     expected = rows.count() + (table.count_version(latest) if latest else 0)
     table.append(rows.select(*table.columns), version)
     audit_count(table, version, expected)
     return table.read_with_version(version)
 
 
-def update_version(table: VersionedTable, corrections: DataFrame, version: str) -> DataFrame:
-    """Latest version with keyed corrections applied, as new version ``version``."""
-    table.update(corrections.select(*table.columns), version)
+def update_version(
+    table: VersionedTable, corrections: DataFrame, version: str, collapse_copies: bool = False
+) -> DataFrame:
+    """Latest version with keyed corrections applied, as new version ``version``.
+
+    Any repeated correction name fails the job; with ``collapse_copies`` exact
+    copies of a correction count once and only conflicting repeats fail.
+    """
+    table.update(corrections.select(*table.columns), version, collapse_copies=collapse_copies)
     table.count_version(version)
     return table.read_with_version(version)
 
@@ -126,7 +133,7 @@ def change_run(
 ) -> DataFrame:
     """Append one addition batch, then apply one correction batch on top."""
     append_version(table, batch_rows(additions, add_version), add_version)
-    update_version(table, batch_rows(corrections, fix_version), fix_version)
+    update_version(table, batch_rows(corrections, fix_version), fix_version, collapse_copies=True)
     v = F.col(VERSION_COLUMN)
     return table.scan().where(v.isin(add_version, fix_version))
 
@@ -159,7 +166,7 @@ def replay_batches(table: VersionedTable, additions: DataFrame, corrections: Dat
         if b.kind == "add":
             append_version(table, batch_rows(additions, b.version), b.version)
         else:
-            update_version(table, batch_rows(corrections, b.version), b.version)
+            update_version(table, batch_rows(corrections, b.version), b.version, collapse_copies=True)
     return table.read_with_version(table.latest_version())
 
 

@@ -8,7 +8,8 @@ touched onwards is rebuilt in version order from the log:
 
 * an addition batch appends its rows to the previous version;
 * a correction batch patches the previous version by name
-  (:func:`snapfeed.operators.changes.apply_corrections`).
+  (:func:`snapfeed.operators.changes.apply_corrections`); exact copies of a
+  correction count once, conflicting corrections for one name fail.
 
 So a late row rewrites its batch's version and every later version, and a
 restart resumes from the stream checkpoint without losing or repeating rows.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.operators.changes import apply_corrections
+from snapfeed.operators.changes import apply_corrections, assert_unique_keys
 from snapfeed.operators.snapshots import PEOPLE_SCHEMA, VersionedTable
 
 CHANGE_SCHEMA = T.StructType(
@@ -63,7 +64,9 @@ class ChangeApplier:
                 if kinds[v] == "add":
                     new = base.unionByName(rows)
                 else:
-                    new = apply_corrections(base, rows, ["name"])
+                    fixes = rows.distinct()
+                    assert_unique_keys(fixes, ["name"])
+                    new = apply_corrections(base, fixes, ["name"])
                 self.table.overwrite(new, v)
             prev = v
 
