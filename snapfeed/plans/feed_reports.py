@@ -362,44 +362,58 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body record with the column rules it fails (NOT NULL, DUP).
 
     A record fails NOT NULL on a missing column and DUP when its value occurs
-    more than once in that column of the same file (every copy fails). Value
-    counts come from an aggregation joined back on (file, column, value), so a
-    hot value is counted map-side and never collected into one group.
+    more than once in that column of the same file (every copy fails).
+
+    NOT NULL failures are computed within each line from array expressions
+    (no shuffle). Only the DUP columns are exploded: their values are counted
+    per (file, column, value), combining map-side so a hot value never
+    reaches one task as raw rows, and only lines holding a repeated value are
+    regrouped and joined back to the body.
     """
     specs, _, lines = feed_tables(spark, data_dir)
     parsed = parsed_specs(specs)
     cleaned = clean_lines(lines)
     info = checks.feed_file_info(parsed, cleaned.select("file_name").distinct(), cleaned)
     body = body_lines(cleaned, info)
-    rules = parsed.where("valid").select("spec_id", F.explode("column_rules").alias("r")).select(
-        "spec_id", F.col("r.check_type").alias("check_type"), F.col("r.column_number").alias("c")
-    ).where(F.col("check_type").isin("NOT NULL", "DUP")).distinct()
-    cells = body.join(F.broadcast(rules), "spec_id").select(
-        "file_name", "line_no", "check_type", "c", present_or_null(field("fields", F.col("c"))).alias("value")
-    )
-    dup_values = (
-        cells.where((F.col("check_type") == "DUP") & F.col("value").isNotNull())
-        .groupBy("file_name", "c", "value")
+
+    def cols_of(kind: str):
+        picked = F.filter(F.col("column_rules"), lambda r: r["check_type"] == kind)
+        return F.array_distinct(F.transform(picked, lambda r: r["column_number"]))
+
+    per_spec = parsed.where("valid").select(
+        "spec_id", cols_of("NOT NULL").alias("nn_cols"), cols_of("DUP").alias("dup_cols")
+    )
+    body = body.join(F.broadcast(per_spec), "spec_id")
+    not_null = F.filter(
+        F.transform(
+            F.col("nn_cols"),
+            lambda c: F.when(
+                present_or_null(F.try_element_at(F.col("fields"), c)).isNull(),
+                F.concat(F.lit("NOT NULL:"), c.cast("string")),
+            ),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    cells = body.select(
+        "file_name", "line_no", F.explode("dup_cols").alias("c"), "fields"
+    ).select("file_name", "line_no", "c", present_or_null(field("fields", F.col("c"))).alias("value")).where(
+        F.col("value").isNotNull()
+    )
+    repeated = (
+        cells.groupBy("file_name", "c", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("file_name", "c", "value", F.lit(True).alias("is_dup"))
-    )
-    flagged = cells.join(dup_values, ["file_name", "c", "value"], "left")
-    failed = F.when(
-        (F.col("check_type") == "NOT NULL") & F.col("value").isNull(),
-        F.concat(F.lit("NOT NULL:"), F.col("c").cast("string")),
-    ).when(
-        (F.col("check_type") == "DUP") & F.coalesce(F.col("is_dup"), F.lit(False)),
-        F.concat(F.lit("DUP:"), F.col("c").cast("string")),
-    )
-    reasons = (
-        flagged.select("file_name", "line_no", failed.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .drop("n")
+    )
+    dup_reasons = (
+        cells.join(repeated, ["file_name", "c", "value"], "left_semi")
         .groupBy("file_name", "line_no")
-        .agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+        .agg(F.collect_set(F.concat(F.lit("DUP:"), F.col("c").cast("string"))).alias("dups"))
+    )
+    out = body.select("file_name", "line_no", "fields", not_null.alias("nn")).join(
+        dup_reasons, ["file_name", "line_no"], "left"
     )
-    out = body.select("file_name", "line_no", "fields").join(reasons, ["file_name", "line_no"], "left")
-    rs = F.coalesce(F.col("reasons"), F.array().cast("array<string>"))
+    rs = F.array_sort(F.array_distinct(F.concat("nn", F.coalesce("dups", F.array().cast("array<string>")))))
     return out.select("file_name", "line_no", "fields", (F.size(rs) > 0).alias("quarantined"), rs.alias("reasons"))
 
 

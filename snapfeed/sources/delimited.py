@@ -37,6 +37,35 @@ from snapfeed.functions.text import (
 _INT_TYPES = {"int": T.IntegerType(), "bigint": T.LongType()}
 
 
+def normalized_path(c) -> F.Column:
+    """A file URI as a plain decoded path, so listings and scans agree.
+
+    Scans report ``file:///a/b%20c.txt`` while other sources report
+    ``file:/a/b c.txt``; both become ``/a/b c.txt`` (for object stores the
+    bucket stays as the first path segment).
+    """
+    return F.regexp_replace(F.url_decode(c), r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` with its size, zero-byte files included.
+
+    The names come from Spark's file index (the listing every scan plans
+    with); sizes come from the ``binaryFile`` source reading only its
+    ``path`` and ``length`` columns, which skips empty files - those get 0.
+    """
+    names = spark.read.text(path).inputFiles()
+    listed = spark.createDataFrame([(n,) for n in names], "uri string").select(
+        normalized_path(F.col("uri")).alias("file_name")
+    )
+    sizes = spark.read.format("binaryFile").load(path).select(
+        normalized_path(F.col("path")).alias("file_name"), F.col("length").alias("byte_size")
+    )
+    return listed.join(sizes, "file_name", "left").select(
+        "file_name", F.coalesce("byte_size", F.lit(0)).cast("bigint").alias("byte_size")
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` with the file they came from."""
     return spark.read.text(path).select(
@@ -57,7 +86,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import Window
 
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        normalized_path(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),

@@ -96,3 +96,22 @@ def test_generate_people_shape(spark):
     assert len(rows) == 30
     assert {r.name for r in rows} == {f"john{i}" for i in range(10)}
     assert {(r.age, r.gender, r.address, r.phone_num) for r in rows} == {(28, "male", "123 random street", 1234567)}
+
+
+def test_listing_and_lines_agree_on_names_and_keep_empty_files(spark, scratch_dir):
+    from snapfeed.operators.feeds import line_counts, trailers
+    from snapfeed.sources.delimited import list_files, read_lines
+
+    path = os.path.join(scratch_dir, "landing")
+    os.makedirs(path)
+    with open(os.path.join(path, "with space.txt"), "w") as fh:
+        fh.write("H,20240131\n1,5\nT,1\n")
+    open(os.path.join(path, "zero.txt"), "w").close()
+    files = list_files(spark, path)
+    lines = read_lines(spark, path)
+    sizes = {r.file_name.rsplit("/", 1)[1]: r.byte_size for r in files.collect()}
+    assert sizes == {"with space.txt": 19, "zero.txt": 0}
+    counts = {r.file_name.rsplit("/", 1)[1]: r.n_lines for r in line_counts(files, lines).collect()}
+    assert counts == {"with space.txt": 3, "zero.txt": 0}
+    last = {r.file_name.rsplit("/", 1)[1]: r.trailer for r in trailers(files, lines).collect()}
+    assert last == {"with space.txt": "T,1", "zero.txt": None}
