@@ -122,8 +122,3 @@ def parent_dir_name(path: Column | str) -> Column:
 
 def base_name(path: Column | str) -> Column:
     return F.regexp_extract(col_(path), r"([^/]*)$", 1)
-
-
-def row_value_hash(*cols: Column | str) -> Column:
-    """64-bit hash of a row value; NULLs hash consistently."""
-    return F.xxhash64(*[col_(c) for c in cols])

@@ -163,9 +163,6 @@ def trailers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.select("file_name").join(last, "file_name", "left")
 
 
-def header_dates(file_info: DataFrame) -> DataFrame:
-    return file_info.select("file_name", "header_date")
-
 
 def amount_column(amount_columns: Mapping[str, int]) -> Column:
     """Per-row amount column number, looked up by ``feed_name``."""

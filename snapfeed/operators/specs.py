@@ -20,22 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Top-level keys, in the order they are checked.
-SPEC_KEYS = (
-    "feedType",
-    "feedFormat",
-    "feedLocation",
-    "hasHeader",
-    "hasTrailer",
-    "headerDateStartIndex",
-    "delimiter",
-    "trailerCheckConfig",
-    "columnCheckConfig",
-)
-
 # Rule types, matched case-insensitively and reported upper-cased.
 CHECK_TYPES = ("COUNT", "SUM", "NOT NULL", "DUP")
-TRAILER_CHECKS = ("COUNT", "SUM")
 
 _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -166,9 +152,6 @@ def spec_validation(specs: DataFrame) -> DataFrame:
     return parse_specs(specs).select("spec_id", "feed_name", "valid", "error")
 
 
-def valid_specs(specs: DataFrame) -> DataFrame:
-    return parse_specs(specs).where("valid")
-
 
 def _same_rule(a: Column, b: Column) -> Column:
     return (a["check_type"] == b["check_type"]) & (

@@ -358,7 +358,7 @@ def feed_record_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select("record_id", "r.file_name", "r.line_no", "r.line")
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body record with the column rules it fails (NOT NULL, DUP).
 
     A record fails NOT NULL on a missing column and DUP when its value occurs
@@ -417,6 +417,22 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("file_name", "line_no", "fields", (F.size(rs) > 0).alias("quarantined"), rs.alias("reasons"))
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str, table_prefix: str | None = None) -> DataFrame:
+    """Split feed body records into clean and quarantined catalog tables.
+
+    Records come from :func:`quarantine_records`; clean ones are written to
+    ``<prefix>_clean`` and failing ones, with their reasons, to
+    ``<prefix>_quarantined``. Returns both tables read back, as one frame.
+    """
+    import uuid
+
+    prefix = table_prefix or f"feed_quarantine_{uuid.uuid4().hex[:10]}"
+    records = quarantine_records(spark, data_dir)
+    records.where(~F.col("quarantined")).write.mode("append").saveAsTable(prefix + "_clean")
+    records.where(F.col("quarantined")).write.mode("append").saveAsTable(prefix + "_quarantined")
+    return spark.table(prefix + "_clean").unionByName(spark.table(prefix + "_quarantined"))
+
+
 # ------------------------------------------------------------ approximate
 def approx_feed_field_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct non-missing values per feed column (HyperLogLog++)."""

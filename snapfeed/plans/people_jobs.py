@@ -21,7 +21,7 @@ from snapfeed.operators.feeds import body_lines, clean_lines
 from snapfeed.operators.snapshots import PEOPLE_SCHEMA, VERSION_COLUMN, VersionedTable, VersionError
 from snapfeed.operators.specs import parsed_specs
 from snapfeed.sources.catalog import append_query_result, external_table
-from snapfeed.sources.delimited import parse_delimited, read_text_lines, sink_delimited, to_delimited_line
+from snapfeed.sources.delimited import parse_delimited, read_text_lines, sink_delimited
 from snapfeed.sources.parquet import complete_rows, incomplete_rows, sink_parquet_required
 
 DATA_COLUMNS = [f.name for f in PEOPLE_SCHEMA.fields]
@@ -262,14 +262,19 @@ def gated_feed_load(
     lines: DataFrame,
     version: str,
     feed: str = "people_full",
+    held_table: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Load people records only from files that pass every integrity rule.
 
     Returns (rows of the new version, held-back files with their failed
-    rules). The new version is the latest version plus the records.
+    rules). The new version is the latest version plus the records. With
+    ``held_table`` the held-back files are also appended to that catalog table.
     """
     report = checks.integrity_report(specs, files, lines, "trailer", feed_filter=F.col("feed_name") == feed)
     held = checks.failed_files(report)
+    if held_table:
+        held.write.mode("append").saveAsTable(held_table)
+        held = table.spark.table(held_table)
     passing = report.groupBy("file_name").agg(F.min(F.col("passed").cast("int")).alias("ok")).where("ok = 1")
     parsed = parsed_specs(specs).where(F.col("feed_name") == feed)
     cleaned = clean_lines(lines)
@@ -340,7 +345,3 @@ def feed_upsert(table: VersionedTable, lines: DataFrame, version: str, feed_dir:
     result = apply_corrections(table.read(), corrections, ["name"])
     table.overwrite(result, version)
     return table.read_with_version(version)
-
-
-def to_lines(df: DataFrame, sep: str = ",") -> DataFrame:
-    return to_delimited_line(df, sep)

@@ -34,9 +34,6 @@ from snapfeed.functions.text import (
     strip_cr,
 )
 
-_INT_TYPES = {"int": T.IntegerType(), "bigint": T.LongType()}
-
-
 def normalized_path(c) -> F.Column:
     """A file URI as a plain decoded path, so listings and scans agree.
 

@@ -24,6 +24,7 @@ CASES = {
     "validate_feed": (fr.validate_feed, fs.VALIDATE_FEED_SQL),
     "feed_rule_matrix": (fr.feed_rule_matrix, fs.FEED_RULE_MATRIX_SQL),
     "feed_quarantine": (fr.feed_quarantine, fs.FEED_QUARANTINE_SQL),
+    "quarantine_records": (fr.quarantine_records, fs.FEED_QUARANTINE_SQL),
     "feed_arrival_stats": (fr.feed_arrival_stats, fs.FEED_ARRIVAL_STATS_SQL),
     "late_feed_files": (fr.late_feed_files, fs.LATE_FEED_FILES_SQL),
     "missing_feed_dates": (fr.missing_feed_dates, fs.MISSING_FEED_DATES_SQL),
