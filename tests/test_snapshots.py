@@ -89,3 +89,21 @@ def test_reading_a_version_prunes_partitions(spark, scratch_dir):
     plan = table.read("1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "as_of_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_shuffle_path_matches_broadcast_path_with_a_hot_key(spark):
+    # A third of the base rows share one key; corrections hit it and others.
+    base_rows = [("hot", i, "p") for i in range(300)] + [(f"k{i}", i, "p") for i in range(600)] + [(None, 1, "n")]
+    upd_rows = [("hot", None, "q"), ("k1", 7, None), ("new", 1, "z"), (None, 9, "x")]
+    base, upd = _df(spark, base_rows), _df(spark, upd_rows)
+    small = apply_corrections(base, upd, ["k"])
+    big = apply_corrections(base, upd, ["k"], max_broadcast_rows=0)
+    plan = big._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan.split("Union")[0] or "SortMergeJoin" in plan
+    from collections import Counter
+
+    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, big.collect()))
+    got = [tuple(r) for r in big.collect()]
+    assert sum(1 for r in got if r[0] == "hot" and r[2] == "q") == 300
+    assert ("new", 1, "z") in got and (None, 9, "x") in got and (None, 1, "n") in got
+    assert len(got) == len(base_rows) + 2
