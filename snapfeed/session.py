@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 # Most rows, and most bytes of values, a side table may hold before it is
 # broadcast to every executor; beyond either bound the join shuffles.
@@ -47,15 +46,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Persist a small derived table that several branches of a plan read.
-
-    Unlike a checkpoint this keeps the lineage, so a lost executor's blocks
-    are recomputed rather than lost.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def value_bytes(df: DataFrame):
     """Column expression: bytes of a row's values, as text (a size estimate)."""
     parts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
