@@ -46,20 +46,36 @@ def _num(x: Column) -> Column:
     return F.when(_kind(x).rlike(_NUMBER_KINDS), F.try_variant_get(x, "$", "double"))
 
 
-def _key_checks(v: Column) -> list[tuple[str, Column]]:
-    """(key, is-valid expression) for each top-level key, in order."""
+# Top-level keys in the order they are checked, and how each must look.
+KEY_ORDER = (
+    "feedType",
+    "feedFormat",
+    "feedLocation",
+    "hasHeader",
+    "hasTrailer",
+    "headerDateStartIndex",
+    "delimiter",
+    "trailerCheckConfig",
+    "columnCheckConfig",
+)
+
+
+def _key_ok(key: str) -> Column:
+    """Whether the staged key columns (``s_<key>``, ``n_<key>``, ``t_<key>``) hold a valid value."""
+    text, num, kind = F.col(f"s_{key}"), F.col(f"n_{key}"), F.col(f"t_{key}")
     yn = F.array(F.lit("Y"), F.lit("N"))
-    return [
-        ("feedType", _str(_get(v, "feedType")) == "Delimited"),
-        ("feedFormat", _str(_get(v, "feedFormat")) == "Text"),
-        ("feedLocation", _str(_get(v, "feedLocation")).isNotNull()),
-        ("hasHeader", F.array_contains(yn, _str(_get(v, "hasHeader")))),
-        ("hasTrailer", F.array_contains(yn, _str(_get(v, "hasTrailer")))),
-        ("headerDateStartIndex", _num(_get(v, "headerDateStartIndex")) >= 0),
-        ("delimiter", F.length(_str(_get(v, "delimiter"))) > 0),
-        ("trailerCheckConfig", _kind(_get(v, "trailerCheckConfig")).startswith("ARRAY")),
-        ("columnCheckConfig", _kind(_get(v, "columnCheckConfig")).startswith("ARRAY")),
-    ]
+    checks = {
+        "feedType": text == "Delimited",
+        "feedFormat": text == "Text",
+        "feedLocation": text.isNotNull(),
+        "hasHeader": F.array_contains(yn, text),
+        "hasTrailer": F.array_contains(yn, text),
+        "headerDateStartIndex": num >= 0,
+        "delimiter": F.length(text) > 0,
+        "trailerCheckConfig": kind.startswith("ARRAY"),
+        "columnCheckConfig": kind.startswith("ARRAY"),
+    }
+    return F.coalesce(checks[key], F.lit(False))
 
 
 def _rule_error(list_key: str):
@@ -91,19 +107,36 @@ def parse_specs(specs: DataFrame) -> DataFrame:
     has_header, has_trailer, header_date_offset, delimiter, trailer_rules
     (array of k, check_type, column_number, metric) and column_rules (array of
     check_type, column_number).
+
+    Parsing is staged: the JSON is parsed once, each key is extracted once,
+    and the checks read those columns, which keeps the expressions small.
     """
-    v = F.try_parse_json(F.col("spec_json"))
-    obj = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-    error: Column = F.when(~obj, F.lit("invalid JSON"))
-    for key, ok in _key_checks(v):
-        error = error.when(_absent(_get(v, key)), F.lit(f"{key} must be specified"))
-        error = error.when(~F.coalesce(ok, F.lit(False)), F.lit(f"{key} is invalid"))
+    parsed = specs.select("spec_id", "feed_name", F.try_parse_json(F.col("spec_json")).alias("v"))
+    v = F.col("v")
+    keyed = parsed.select(
+        "spec_id",
+        "feed_name",
+        "v",
+        _kind(v).alias("t_spec"),
+        *[_get(v, k).alias(f"k_{k}") for k in KEY_ORDER],
+    )
+    typed = keyed.select(
+        "*",
+        *[_kind(F.col(f"k_{k}")).alias(f"t_{k}") for k in KEY_ORDER],
+        *[_str(F.col(f"k_{k}")).alias(f"s_{k}") for k in KEY_ORDER],
+        *[_num(F.col(f"k_{k}")).alias(f"n_{k}") for k in KEY_ORDER],
+    )
+    error: Column = F.when(~F.coalesce(F.col("t_spec").startswith("OBJECT"), F.lit(False)), F.lit("invalid JSON"))
+    for key in KEY_ORDER:
+        absent = F.col(f"k_{key}").isNull() | (F.col(f"t_{key}") == "VOID")
+        error = error.when(absent, F.lit(f"{key} must be specified"))
+        error = error.when(~_key_ok(key), F.lit(f"{key} is invalid"))
     for list_key in ("trailerCheckConfig", "columnCheckConfig"):
         rule_err = _first_rule_error(v, list_key)
         error = error.when(rule_err.isNotNull(), rule_err)
 
-    trailer = F.try_variant_get(v, "$.trailerCheckConfig", "array<variant>")
-    column = F.try_variant_get(v, "$.columnCheckConfig", "array<variant>")
+    trailer = F.try_variant_get(F.col("k_trailerCheckConfig"), "$", "array<variant>")
+    column = F.try_variant_get(F.col("k_columnCheckConfig"), "$", "array<variant>")
     trailer_rules = F.transform(
         trailer,
         lambda e, i: F.struct(
@@ -120,16 +153,16 @@ def parse_specs(specs: DataFrame) -> DataFrame:
             _num(_get(e, "columnNumber")).cast("int").alias("column_number"),
         ),
     )
-    return specs.select(
+    return typed.select(
         "spec_id",
         "feed_name",
         error.isNull().alias("valid"),
         error.alias("error"),
-        _str(_get(v, "feedLocation")).alias("feed_location"),
-        (_str(_get(v, "hasHeader")) == "Y").alias("has_header"),
-        (_str(_get(v, "hasTrailer")) == "Y").alias("has_trailer"),
-        _num(_get(v, "headerDateStartIndex")).cast("int").alias("header_date_offset"),
-        _str(_get(v, "delimiter")).alias("delimiter"),
+        F.col("s_feedLocation").alias("feed_location"),
+        (F.col("s_hasHeader") == "Y").alias("has_header"),
+        (F.col("s_hasTrailer") == "Y").alias("has_trailer"),
+        F.col("n_headerDateStartIndex").cast("int").alias("header_date_offset"),
+        F.col("s_delimiter").alias("delimiter"),
         trailer_rules.alias("trailer_rules"),
         column_rules.alias("column_rules"),
     )
