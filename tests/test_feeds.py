@@ -163,3 +163,37 @@ def test_redelivered_files_are_verified_line_by_line(spark, tmp_path):
         ("a", "/l/a/one_again.txt", "/l/a/one.txt"),
         ("a", "/l/a/one_resend.txt", "/l/a/one.txt"),
     ]
+
+
+def test_report_from_real_files_does_not_depend_on_split_size(spark, tmp_path):
+    from snapfeed.sources.delimited import list_files, read_lines
+
+    landing = tmp_path / "in" / "f"
+    landing.mkdir(parents=True)
+    for name, content in FILES.items():
+        (landing / f"{name}.csv").write_bytes(content.encode())
+    # A larger file so that small splits cut it into many pieces.
+    big = ["H,20240131"] + [f"{i},{i % 7}" for i in range(1, 400)] + ["T,399,1197"]
+    (landing / "big.csv").write_text("\n".join(big) + "\n")
+    spec = dict(SPEC, feedLocation=str(landing.parent) + "/")
+    specs = spark.createDataFrame([(1, "f", json.dumps(spec))], "spec_id long, feed_name string, spec_json string")
+
+    def report(split_bytes):
+        old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        try:
+            files = list_files(spark, str(landing))
+            lines = read_lines(spark, str(landing))
+            rows = checks.integrity_report(specs, files, lines, "trailer").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        return sorted((r.file_name, r.check_type, r.column_number, r.expected, r.actual, r.n_invalid, r.passed)
+                      for r in rows)
+
+    small, default = report(64), report(128 * 1024 * 1024)
+    assert small == default
+    big_rows = {(r[1], r[2]): r for r in default if r[0].endswith("big.csv")}
+    assert big_rows[("COUNT", None)][4] == 399 and big_rows[("COUNT", None)][6]
+    assert big_rows[("SUM", 2)][4] == 1197 and big_rows[("SUM", 2)][6]
+    zero = [r for r in default if r[0].endswith("zero.csv")]
+    assert zero and all(not r[6] or r[1] != "COUNT" for r in zero)
