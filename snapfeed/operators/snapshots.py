@@ -236,6 +236,24 @@ class VersionedTable:
             raise VersionError(f"table at {self.root} has no versions")
         return self.overwrite(self.read_with_version(latest).select(*self.columns).distinct(), version)
 
+    def compact(self, version: str, files: int) -> str:
+        """Rewrite one version as ``files`` files; its rows do not change.
+
+        The version is first copied to a checkpoint, so the overwrite never
+        reads the files it replaces; rows are spread round-robin over the
+        requested number of files. Other versions keep their files.
+        """
+        from snapfeed.session import materialize
+
+        if version not in self.versions():
+            raise VersionError(f"version {version} does not exist in {self.root}")
+        rows = materialize(self.read_with_version(version).select(*self.columns))
+        return self.overwrite(rows.repartition(files), version)
+
+    def version_files(self, version: str) -> int:
+        """Number of data files holding one version (read with partition pruning)."""
+        return self.read_with_version(version).select(F.col("_metadata.file_path")).distinct().count()
+
     def as_of(self, moment_ms: int) -> DataFrame:
         """Rows of the newest version not later than ``moment_ms`` (none if none)."""
         scan = self.scan()

@@ -107,3 +107,19 @@ def test_shuffle_path_matches_broadcast_path_with_a_hot_key(spark):
     assert sum(1 for r in got if r[0] == "hot" and r[2] == "q") == 300
     assert ("new", 1, "z") in got and (None, 9, "x") in got and (None, 1, "n") in got
     assert len(got) == len(base_rows) + 2
+
+
+def test_compaction_keeps_rows_and_other_versions(spark, scratch_dir):
+    from collections import Counter
+
+    table = VersionedTable(spark, scratch_dir + "/t", KAB)
+    rows = [(f"k{i % 13}", i, None if i % 5 else "x") for i in range(200)]
+    table.write_new_version(_df(spark, rows).repartition(9), "1")
+    table.write_new_version(_df(spark, rows[:10]).repartition(3), "2")
+    before_2 = table.version_files("2")
+    table.compact("1", 2)
+    assert table.version_files("1") == 2
+    assert table.version_files("2") == before_2
+    assert Counter(map(tuple, table.read("1").collect())) == Counter(rows)
+    with pytest.raises(VersionError):
+        table.compact("7", 2)
