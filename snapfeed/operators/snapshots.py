@@ -72,6 +72,9 @@ class VersionedTable:
     root: str
     schema: T.StructType = field(default_factory=lambda: PEOPLE_SCHEMA)
     catalog_name: str | None = None
+    # Versions known to this handle: listed once, then kept up to date by its
+    # own writes (one writer per table).
+    _known: list[str] | None = field(default=None, repr=False, compare=False)
 
     # ----------------------------------------------------------------- reads
     @property
@@ -92,12 +95,18 @@ class VersionedTable:
 
     def versions(self) -> list[str]:
         """All versions in numeric order (read from the partition column only)."""
-        rows = self.scan().select(VERSION_COLUMN).distinct().collect()
-        return sorted((r[0] for r in rows), key=int)
+        if self._known is None:
+            rows = self.scan().select(VERSION_COLUMN).distinct().collect()
+            self._known = sorted((r[0] for r in rows), key=int)
+        return list(self._known)
+
+    def refresh(self) -> None:
+        """Forget the known versions (after another process wrote the table)."""
+        self._known = None
 
     def latest_version(self) -> str | None:
-        row = latest_version_of(self.scan()).first()
-        return None if row is None else row[0]
+        known = self.versions()
+        return known[-1] if known else None
 
     def read(self, version: str | None = None) -> DataFrame:
         """Data columns of one version, the latest by default.
@@ -135,6 +144,8 @@ class VersionedTable:
             # Replace only the partitions present in ``out`` (never the whole table).
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root)
+        if self._known is not None and version not in self._known:
+            self._known = sorted(self._known + [version], key=int)
         if self.catalog_name:
             self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
