@@ -46,3 +46,28 @@ def test_late_rows_rewrite_their_version_and_later_ones(spark, scratch_dir):
         ("cy", 20, "m", "c st", 3), ("dee", 50, "f", None, None),
     ])
     assert Counter(tuple(r) for r in table.read("5").collect()) == Counter([("ann", 30, "f", "a st", 1), ("bob", 40, "m", "b st", 2)])
+
+
+def test_incremental_ingest_loads_each_file_once(spark, scratch_dir):
+    from snapfeed.streaming import ingest
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table = VersionedTable(spark, os.path.join(scratch_dir, "people"), ingest.PEOPLE_WITH_SOURCE)
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    # Extract files made up for the test.
+    with open(os.path.join(landing, "a.csv"), "w") as fh:
+        fh.write("ann,30,f,a st,1\nbob,x,m,,2\n\n")
+    first = ingest.ingest_new_files(spark, landing, table, ckpt)
+    with open(os.path.join(landing, "b.csv"), "w") as fh:
+        fh.write("cy,20,m,c st,3\r\n")
+    second = ingest.ingest_new_files(spark, landing, table, ckpt)
+    third = ingest.ingest_new_files(spark, landing, table, ckpt)
+    assert len(first) == 1 and len(second) == 1 and third == []
+    rows = table.scan().collect()
+    by_file = Counter((r.source_file.rsplit("/", 1)[1], r.as_of_date) for r in rows)
+    assert by_file == Counter({("a.csv", first[0]): 2, ("b.csv", second[0]): 1})
+    assert sorted((r.name, r.age, r.address) for r in rows) == [("ann", 30, "a st"), ("bob", None, None), ("cy", 20, "c st")]
+    # A replayed micro-batch finds the version that already holds its files.
+    again = table.scan().where("source_file like '%a.csv'").drop("as_of_date")
+    assert ingest._version_already_holding(table, again) == first[0]
