@@ -1,0 +1 @@
+"""Column expressions for raw delimited text (parsing, splitting, missing values)."""

@@ -1,0 +1 @@
+"""DataFrame operators: versioned tables, corrections, feed structure and checks, history, profiles."""
