@@ -94,10 +94,19 @@ class VersionedTable:
             raise
 
     def versions(self) -> list[str]:
-        """All versions in numeric order (read from the partition column only)."""
+        """All versions in numeric order.
+
+        A catalog-registered table lists its partitions from the catalog
+        (metadata only); otherwise the partition column is read, which touches
+        only file footers.
+        """
         if self._known is None:
-            rows = self.scan().select(VERSION_COLUMN).distinct().collect()
-            self._known = sorted((r[0] for r in rows), key=int)
+            if self.catalog_name:
+                parts = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:t)", args={"t": self.catalog_name}).collect()
+                found = [r[0].split("=", 1)[1] for r in parts]
+            else:
+                found = [r[0] for r in self.scan().select(VERSION_COLUMN).distinct().collect()]
+            self._known = sorted(found, key=int)
         return list(self._known)
 
     def refresh(self) -> None:

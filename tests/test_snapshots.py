@@ -123,3 +123,18 @@ def test_compaction_keeps_rows_and_other_versions(spark, scratch_dir):
     assert Counter(map(tuple, table.read("1").collect())) == Counter(rows)
     with pytest.raises(VersionError):
         table.compact("7", 2)
+
+
+def test_catalog_registered_table_lists_versions_from_partitions(spark, scratch_dir):
+    from snapfeed.plans.people_jobs import register_versioned
+
+    table = VersionedTable(spark, scratch_dir + "/t", KAB)
+    table.write_new_version(_df(spark, [("a", 1, "x")]), "999")
+    table.write_new_version(_df(spark, [("b", 2, "y")]), "1700000000000")
+    register_versioned(table, "snapfeed_test_db.versions_t")
+    fresh = VersionedTable(spark, table.root, KAB, catalog_name="snapfeed_test_db.versions_t")
+    assert fresh.versions() == ["999", "1700000000000"]
+    fresh.append(_df(spark, [("c", 3, "z")]), "1800000000000")
+    again = VersionedTable(spark, table.root, KAB, catalog_name="snapfeed_test_db.versions_t")
+    assert again.latest_version() == "1800000000000"
+    assert _rows(again.read()) == [("b", 2, "y"), ("c", 3, "z")]
