@@ -91,3 +91,11 @@ def test_volume_anomaly_flags_outliers_and_empty_files(spark, sf001):
             assert "empty_file" in r.reasons
         if r.body_lines_score is not None and r.body_lines_score > 3.5:
             assert "body_lines" in r.reasons
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_plan_has_no_pair_joins_or_python(spark, sf001, name):
+    job, _ = CASES[name]
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, f"{name} plans {node}"
