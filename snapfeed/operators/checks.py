@@ -41,7 +41,6 @@ from snapfeed.functions.text import (
 )
 from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary
 from snapfeed.operators.specs import needed_columns, parsed_specs, spec_rules
-from snapfeed.session import materialize
 
 DEC = "decimal(38,6)"
 
@@ -185,8 +184,6 @@ def integrity_report(
     rules = spec_rules(parsed.where("valid"))
     if rule_filter is not None:
         rules = rules.where(rule_filter)
-    # Rules are configuration too: keep the small derived table as one copy.
-    rules = materialize(rules)
     # Columns to profile per spec, computed within each spec row (no shuffle).
     needed = needed_columns(parsed.where("valid")) if rule_filter is None else None
     cleaned = clean_lines(lines)
