@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfeed.functions.text import (
     base_name,
@@ -420,17 +421,24 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str, table_prefix: str | None = None) -> DataFrame:
     """Split feed body records into clean and quarantined catalog tables.
 
-    Records come from :func:`quarantine_records`; clean ones are written to
-    ``<prefix>_clean`` and failing ones, with their reasons, to
-    ``<prefix>_quarantined``. Returns both tables read back, as one frame.
+    Records come from :func:`quarantine_records` and are computed and written
+    once, as Parquet partitioned by ``quarantined``; the two partitions are
+    registered as the tables ``<prefix>_clean`` and ``<prefix>_quarantined``
+    (with their reasons). Returns both tables read back, as one frame.
     """
     import uuid
 
+    from snapfeed.session import new_work_path
+    from snapfeed.sources.catalog import external_table
+
     prefix = table_prefix or f"feed_quarantine_{uuid.uuid4().hex[:10]}"
+    root = new_work_path(spark, "feed-quarantine")
     records = quarantine_records(spark, data_dir)
-    records.where(~F.col("quarantined")).write.mode("append").saveAsTable(prefix + "_clean")
-    records.where(F.col("quarantined")).write.mode("append").saveAsTable(prefix + "_quarantined")
-    return spark.table(prefix + "_clean").unionByName(spark.table(prefix + "_quarantined"))
+    records.write.partitionBy("quarantined").parquet(root)
+    schema = T.StructType([f for f in records.schema.fields if f.name != "quarantined"])
+    clean = external_table(spark, prefix + "_clean", root + "/quarantined=false", schema)
+    held = external_table(spark, prefix + "_quarantined", root + "/quarantined=true", schema)
+    return clean.withColumn("quarantined", F.lit(False)).unionByName(held.withColumn("quarantined", F.lit(True)))
 
 
 # ------------------------------------------------------------ approximate
