@@ -135,6 +135,7 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report_from_trailers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of every valid spec over every file, totals from each file's trailer."""
     specs, files, lines = feed_tables(spark, data_dir)
     return checks.integrity_report(specs, files, lines, "trailer")
 
