@@ -7,6 +7,8 @@ the written rows by reading the new partition back.
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +28,8 @@ from snapfeed.sources.parquet import complete_rows, incomplete_rows, sink_parque
 
 DATA_COLUMNS = [f.name for f in PEOPLE_SCHEMA.fields]
 
+_log = logging.getLogger(__name__)
+
 # The three leading fields of a people line.
 PEOPLE_HEAD_SCHEMA = T.StructType(
     [
@@ -222,6 +226,7 @@ def export_required(df: DataFrame, path: str, schema: T.StructType) -> tuple[Dat
     cols = [f.name for f in schema.fields]
     left_out = incomplete_rows(df, cols).count()
     sink_parquet_required(complete_rows(df, cols), path, schema, "snappy")
+    _log.info("required export to %s left out %d rows with a NULL in %s", path, left_out, ", ".join(cols))
     return df.sparkSession.read.parquet(path), left_out
 
 
