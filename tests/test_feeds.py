@@ -197,3 +197,24 @@ def test_report_from_real_files_does_not_depend_on_split_size(spark, tmp_path):
     assert big_rows[("SUM", 2)][4] == 1197 and big_rows[("SUM", 2)][6]
     zero = [r for r in default if r[0].endswith("zero.csv")]
     assert zero and all(not r[6] or r[1] != "COUNT" for r in zero)
+
+
+def test_feed_without_header_counts_every_line_but_the_trailer(spark):
+    from snapfeed.operators.feeds import clean_lines
+    from snapfeed.operators.specs import parse_specs
+
+    spec = dict(SPEC, hasHeader="N")
+    specs = spark.createDataFrame([(1, "f", json.dumps(spec))], "spec_id long, feed_name string, spec_json string")
+    files = spark.createDataFrame(
+        [("/in/f/a.csv", "f", dt.datetime(2024, 2, 1), 9)],
+        "file_name string, feed_name string, delivered_at timestamp, byte_size long",
+    )
+    lines = spark.createDataFrame(
+        [("/in/f/a.csv", 1, "1,5"), ("/in/f/a.csv", 2, "2,6"), ("/in/f/a.csv", 3, "T,2,11")],
+        "file_name string, line_no long, line string",
+    )
+    info = checks.feed_file_info(parse_specs(specs), files, clean_lines(lines)).first()
+    assert info.n_body == 2 and info.header_date is None
+    rep = {(r.check_type, r.column_number): r for r in checks.integrity_report(specs, files, lines, "trailer").collect()}
+    assert rep[("COUNT", None)].actual == 2 and rep[("COUNT", None)].passed
+    assert rep[("SUM", 2)].actual == 11 and rep[("SUM", 2)].passed
