@@ -33,7 +33,9 @@ BYTE_COST = -20.0
 #: the first edge of the state it leads to (-1 at the word's end), and its piece.
 EDGE = np.dtype([("until", "f4"), ("chance", "f4"), ("to", "i4"), ("piece", "i4")])
 #: Lattice edges kept before the store of solved words starts afresh.
-KEPT_EDGES = 8_000_000
+KEPT_EDGES = 3_000_000
+#: Texts whose new words are solved together.
+TOGETHER = 200
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -276,8 +278,8 @@ def sample_segmentations(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattices = Lattices(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.iloc[start : start + TOGETHER]
                 texts = [split_words(t or "") for t in part["text"]]
                 lattices.add(set().union(*texts))
                 rows = [
