@@ -173,12 +173,13 @@ def drop_repeated_lines(
             rows.append((b"\n".join(kept).decode(errors="replace"), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "lines", "dropped"])
 
-    lost = repeated_lines(docs, id_col, text_col, min_chars, filter_bits).select(
-        F.struct("id", "keys").alias("_lost")
-    )
-    joined = docs.join(lost, docs[id_col].eqNullSafe(F.col("_lost.id")), "left")
-    done = joined.withColumn("_kept", keep(docs[text_col].cast("binary"), F.col("_lost.keys")))
-    columns = [F.col("_kept.text").alias(c) if c == text_col else docs[c] for c in docs.columns]
+    lost = repeated_lines(docs, id_col, text_col, min_chars, filter_bits)
+    # The document travels as one column, so that its own columns may have any name.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    doc = F.col("doc")
+    joined = whole.join(lost, doc[id_col].eqNullSafe(F.col("id")), "left")
+    done = joined.select("doc", keep(doc[text_col].cast("binary"), F.col("keys")).alias("kept"))
+    columns = [F.col("kept.text").alias(c) if c == text_col else doc[c].alias(c) for c in docs.columns]
     if counts_col:
-        columns.append(F.struct("_kept.lines", "_kept.dropped").alias(counts_col))
+        columns.append(F.struct("kept.lines", "kept.dropped").alias(counts_col))
     return done.select(columns)

@@ -109,20 +109,20 @@ def mix_sources(
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     starts = starts.join(plan, starts["source"].eqNullSafe(plan["source"])).select(
-        F.struct(starts["source"], "part", "start", "share", "period", "slots", "end").alias("_plan")
+        starts["source"], F.col("part").alias("of_part"), "start", "share", "period", "slots", "end"
     )
 
-    own = Window.partitionBy(source_col, "_part").orderBy(F.xxhash64(F.col(id_col)), F.col(id_col))
-    ranked = docs.withColumn("_part", part).withColumn("_rank", F.row_number().over(own) - 1)
-    placed = ranked.join(
-        starts, F.col(source_col).eqNullSafe(F.col("_plan.source")) & (F.col("_part") == F.col("_plan.part"))
-    ).withColumn("_rank", F.col("_rank") + F.col("_plan.start"))
+    # The document travels as one column, so that its own columns may have any name.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), part.alias("part"))
+    key, name = F.col("doc")[id_col], F.col("doc")[source_col]
+    own = Window.partitionBy(name, "part").orderBy(F.xxhash64(key), key)
+    ranked = whole.withColumn("rank", F.row_number().over(own) - 1)
+    placed = ranked.join(starts, name.eqNullSafe(F.col("source")) & (F.col("part") == F.col("of_part")))
+    placed = placed.withColumn("rank", F.col("rank") + F.col("start")).withColumn("block", F.expr(f"rank div {block_docs}"))
+    placed = placed.withColumn("slot", F.expr("(block div share) * period + slots[cast(block % share as int)]"))
     place = F.expr(f"""
-        transform(array(_rank div {block_docs}), block -> transform(
-          array((block div _plan.share) * _plan.period + _plan.slots[cast(block % _plan.share as int)]),
-          slot -> named_struct(
-            'position', slot * {block_docs} + _rank % {block_docs}, 'slot', slot, 'block', block,
-            'release', (block * _plan.period) div _plan.share,
-            'deadline', ((block + 1) * _plan.period + _plan.share - 1) div _plan.share,
-            'share', _plan.share, 'period', _plan.period, 'complete', slot < _plan.end))[0])[0]""")
-    return placed.select(*[docs[c] for c in docs.columns], place.alias(place_col))
+        named_struct(
+          'position', slot * {block_docs} + rank % {block_docs}, 'slot', slot, 'block', block,
+          'release', (block * period) div share, 'deadline', ((block + 1) * period + share - 1) div share,
+          'share', share, 'period', period, 'complete', slot < end)""")
+    return placed.select(*[F.col("doc")[c].alias(c) for c in docs.columns], place.alias(place_col))
