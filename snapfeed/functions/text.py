@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 NULL_TOKEN = "\\N"
 
 # An optional minus sign followed by ASCII digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A signed decimal number: digits with an optional fractional part.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Eight ASCII digits, the shape of a yyyyMMdd date.
-DATE8_PATTERN = r"^[0-9]{8}$"
+DATE8_PATTERN = r"^[0-9]{8}\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapfeed.session import BROADCAST_MAX_ROWS, bounded_broadcast
@@ -72,13 +72,24 @@ def apply_corrections(
     corrections: DataFrame,
     keys: Sequence[str] = ("name",),
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    collapse_copies: bool = False,
+    inserted: Observation | None = None,
 ) -> DataFrame:
-    """The complete patched table: every base row (patched where matched) plus new rows."""
+    """The complete patched table: every base row (patched where matched) plus new rows.
+
+    With ``collapse_copies`` exact copies of a correction patch a base row once;
+    corrections that match nothing are inserted with every copy all the same.
+    ``inserted`` observes the number of inserted ``rows`` while the result is written.
+    """
     keys = list(keys)
     columns = base.columns
     corr, _ = _prepare(corrections.select(*columns), keys, max_broadcast_rows)
-    patched = base.join(corr, keys, "left").select(*_patched_columns(columns, keys))
-    return patched.unionByName(_inserts(base, corr, keys, columns))
+    once = corr.distinct() if collapse_copies else corr
+    patched = base.join(once, keys, "left").select(*_patched_columns(columns, keys))
+    new = _inserts(base, corr, keys, columns)
+    if inserted is not None:
+        new = new.observe(inserted, F.count(F.lit(1)).alias("rows"))
+    return patched.unionByName(new)
 
 
 def patch_rows(

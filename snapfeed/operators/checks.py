@@ -1,14 +1,11 @@
 """Integrity checks of feed files, evaluated as per-file aggregations.
 
 Rules (from a spec) are data, not code: each file of a feed is paired with
-its feed's rules, and every rule reads one shared set of per-(file, column)
-statistics. The statistics come from two aggregations over the body lines
-exploded to the columns the rules need:
-
-1. group by (file, column, value) - repeated values collapse map-side, so a
-   hot value never reaches a single task as raw rows;
-2. group by (file, column) - missing, present and distinct counts, the exact
-   decimal total and the count of non-numeric values.
+its feed's rules, and every rule reads one shared set of statistics per spec,
+file and column: missing values, the exact decimal total and the values that
+cannot be summed. They combine within each task. Only the columns with a DUP
+rule are grouped by value too, where repeated values collapse map-side, so a hot
+value never reaches a single task as raw rows.
 
 The report has one row per file and rule::
 
@@ -17,7 +14,7 @@ The report has one row per file and rule::
 
 * COUNT: actual = body lines (blank ones included); column_number is NULL.
 * SUM: exact total of the non-missing values, 0 if none; values that are
-  not signed decimal numbers are skipped and counted in ``n_invalid``.
+  not signed decimal numbers, or too long for one, are skipped and counted in ``n_invalid``.
 * NOT NULL: body lines whose field is missing (absent, blank, or ``\\N``).
 * DUP: non-missing values minus distinct ones, compared as raw text.
 
@@ -29,18 +26,17 @@ the k-th trailer rule reads trailer field k + 1). Column rules expect 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfeed.functions.text import (
     field,
-    is_decimal_text,
     parse_decimal,
     present_or_null,
     split_literal,
 )
-from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary
-from snapfeed.operators.specs import needed_columns, parsed_specs, spec_rules
+from snapfeed.operators.feeds import body_lines, clean_lines, file_stats, file_summary, file_texts
+from snapfeed.operators.specs import parsed_specs, spec_rules
 
 DEC = "decimal(38,6)"
 
@@ -56,12 +52,17 @@ REPORT_COLUMNS = [
 ]
 
 
-def _prefixes(path_col: str) -> F.Column:
-    """Every prefix of a path, so a 'starts with' match becomes an equi-join."""
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(F.col(path_col)), F.lit(1))),
-        lambda n: F.substring(F.col(path_col), 1, n),
-    )
+def spec_locations(parsed: DataFrame) -> list[str]:
+    """Where the files of each valid spec lie. Specs are configuration, so the list is short."""
+    return sorted({r[0] for r in parsed.where("valid").select("feed_location").collect()})
+
+
+def _located(locations: list[str]) -> Column:
+    """Names that start with one of the locations; a filter that reaches the scan."""
+    found = F.lit(False)
+    for location in locations:
+        found = found | F.col("file_name").startswith(location)
+    return found
 
 
 def spec_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -75,47 +76,55 @@ def spec_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
         "header_date_offset",
         "delimiter",
     )
-    candidates = files.select("file_name", F.explode(_prefixes("file_name")).alias("feed_location"))
+    locations = spec_locations(parsed)
+    starts = F.array(*[F.substring("file_name", 1, n) for n in sorted({len(x) for x in locations})]).cast("array<string>")
+    candidates = files.where(_located(locations)).select(
+        "file_name", F.explode(F.array_distinct(starts)).alias("feed_location")
+    )
     # Specs are configuration (one row per feed), so the broadcast is bounded.
     return candidates.join(F.broadcast(specs), "feed_location").drop("feed_location")
 
 
-def feed_file_info(parsed: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: its spec's layout, line stats (NULL if no lines) and summary."""
-    stats = file_stats(lines)
+def feed_file_info(parsed: DataFrame, files: DataFrame, lines: DataFrame, texts: bool = True) -> DataFrame:
+    """Per listed file: its spec's layout, line stats (NULL if no lines) and summary.
+
+    Without ``texts`` the header and trailer are not looked up and stay NULL.
+    """
+    lines = lines.where(_located(spec_locations(parsed)))
+    if texts:
+        stats = file_texts(lines)
+    else:
+        nothing = F.lit(None).cast("string")
+        stats = file_stats(lines).withColumns({"first_line": nothing, "last_line": nothing})
     return file_summary(spec_files(parsed, files).join(stats, "file_name", "left"))
 
 
-def column_stats(body: DataFrame, rules: DataFrame, needed: DataFrame | None = None) -> DataFrame:
-    """Per (file, column): missing, present, distinct, exact total, invalid numbers.
+def column_stats(body: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per (spec, file, column): missing, present and repeated values, exact total, invalid numbers.
 
-    ``needed`` (spec_id, cols) lists the columns to profile per spec; by
-    default it is derived from ``rules``.
+    Counts and totals combine within each task. Only columns with a DUP rule are
+    grouped by value as well. A number too long for an exact total is invalid.
     """
-    if needed is None:
-        needed = rules.where(F.col("check_type") != "COUNT").select("spec_id", "column_number").distinct()
-        needed = needed.groupBy("spec_id").agg(F.collect_list("column_number").alias("cols"))
-    exploded = body.join(F.broadcast(needed), "spec_id").select(
-        "file_name",
-        F.explode("cols").alias("column_number"),
-        "fields",
-    ).select(
-        "file_name",
-        "column_number",
-        present_or_null(field(F.col("fields"), F.col("column_number"))).alias("value"),
+    per_spec = rules.where(F.col("check_type") != "COUNT").groupBy("spec_id").agg(
+        F.collect_set("column_number").alias("cols"),
+        F.collect_set(F.when(F.col("check_type") == "DUP", F.col("column_number"))).alias("dup_cols"),
     )
-    per_value = exploded.groupBy("file_name", "column_number", "value").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum(parse_decimal("value", DEC)).alias("total"),
+    keys = ["spec_id", "file_name", "column_number"]
+    cells = body.join(F.broadcast(per_spec), "spec_id").select(
+        "spec_id", "file_name", F.explode("cols").alias("column_number"), "dup_cols", "fields"
+    ).withColumn("value", present_or_null(field(F.col("fields"), F.col("column_number"))))
+    v, number = F.col("value"), parse_decimal("value", DEC)
+    stats = cells.groupBy(*keys).agg(
+        F.count_if(v.isNull()).alias("n_missing"),
+        F.count(number).alias("n_numbers"),
+        F.try_sum(number).alias("total"),
+        F.count_if(v.isNotNull() & number.isNull()).alias("n_invalid"),
     )
-    v = F.col("value")
-    return per_value.groupBy("file_name", "column_number").agg(
-        F.sum(F.when(v.isNull(), F.col("cnt")).otherwise(0)).alias("n_missing"),
-        F.sum(F.when(v.isNotNull(), F.col("cnt")).otherwise(0)).alias("n_present"),
-        F.count(v).alias("n_distinct"),
-        F.sum("total").alias("total"),
-        F.sum(F.when(v.isNotNull() & ~is_decimal_text(v), F.col("cnt")).otherwise(0)).alias("n_invalid"),
+    checked = cells.where(v.isNotNull() & F.array_contains("dup_cols", F.col("column_number")))
+    repeats = (
+        checked.groupBy(*keys, "value").agg((F.count(F.lit(1)) - 1).alias("more")).groupBy(*keys).agg(F.sum("more").alias("n_repeated"))
     )
+    return stats.join(repeats, keys, "left")
 
 
 def evaluate_rules(
@@ -123,23 +132,22 @@ def evaluate_rules(
     body: DataFrame,
     rules: DataFrame,
     totals_from: str = "spec",
-    needed: DataFrame | None = None,
 ) -> DataFrame:
     """The integrity report for every file in ``file_info`` and its feed's rules."""
     if totals_from not in ("spec", "trailer"):
         raise ValueError("totals_from must be 'spec' or 'trailer'")
-    stats = column_stats(body, rules, needed)
+    stats = column_stats(body, rules)
     file_rules = file_info.select(
         "spec_id", "feed_name", "file_name", "n_body", "trailer_line", "delimiter", "has_trailer"
     ).join(F.broadcast(rules), "spec_id")
-    j = file_rules.join(stats, ["file_name", "column_number"], "left")
+    j = file_rules.join(stats, ["spec_id", "file_name", "column_number"], "left")
     ct = F.col("check_type")
     n_body = F.col("n_body").cast(DEC)
     actual = (
         F.when(ct == "COUNT", n_body)
-        .when(ct == "SUM", F.coalesce(F.col("total"), F.lit(0).cast(DEC)))
+        .when(ct == "SUM", F.when(F.coalesce("n_numbers", F.lit(0)) == 0, F.lit(0).cast(DEC)).otherwise(F.col("total")))
         .when(ct == "NOT NULL", F.coalesce(F.col("n_missing"), F.lit(0)).cast(DEC))
-        .when(ct == "DUP", F.coalesce(F.col("n_present") - F.col("n_distinct"), F.lit(0)).cast(DEC))
+        .when(ct == "DUP", F.coalesce(F.col("n_repeated"), F.lit(0)).cast(DEC))
     )
     n_invalid = F.when(ct == "SUM", F.coalesce(F.col("n_invalid"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     if totals_from == "spec":
@@ -184,12 +192,10 @@ def integrity_report(
     rules = spec_rules(parsed.where("valid"))
     if rule_filter is not None:
         rules = rules.where(rule_filter)
-    # Columns to profile per spec, computed within each spec row (no shuffle).
-    needed = needed_columns(parsed.where("valid")) if rule_filter is None else None
     cleaned = clean_lines(lines)
-    info = feed_file_info(parsed, files, cleaned)
-    body = body_lines(cleaned, info, skip_blank=False)
-    return evaluate_rules(info, body, rules, totals_from, needed).select(*REPORT_COLUMNS)
+    info = feed_file_info(parsed, files, cleaned, texts=totals_from == "trailer")
+    body = body_lines(cleaned.where(_located(spec_locations(parsed))), info, skip_blank=False)
+    return evaluate_rules(info, body, rules, totals_from).select(*REPORT_COLUMNS)
 
 
 def _single(specs, files, lines, feed: str, check_type: str, column_number: int | None, totals_from="spec"):

@@ -74,21 +74,34 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_stats(lines: DataFrame) -> DataFrame:
-    """Per file: line count, first/last line number, header and trailer text."""
+    """Per file: line count and first/last line number; the lines' text is not read."""
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("line_no").alias("first_no"),
         F.max("line_no").alias("last_no"),
-        F.min_by("line", "line_no").alias("first_line"),
-        F.max_by("line", "line_no").alias("last_line"),
+    )
+
+
+def file_texts(lines: DataFrame) -> DataFrame:
+    """:func:`file_stats` with the text of each file's first and last line."""
+    stats, _ = bounded_broadcast(file_stats(lines))
+    ends = lines.join(stats, "file_name").where(F.col("line_no").isin(F.col("first_no"), F.col("last_no")))
+    return ends.groupBy("file_name", "n_lines", "first_no", "last_no").agg(
+        F.max(F.when(F.col("line_no") == F.col("first_no"), F.col("line"))).alias("first_line"),
+        F.max(F.when(F.col("line_no") == F.col("last_no"), F.col("line"))).alias("last_line"),
     )
 
 
 def with_layout(stats: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Attach a feed layout to per-file stats by the file's directory name."""
-    return stats.withColumn("feed_name", parent_dir_name("file_name")).join(
-        F.broadcast(layouts), "feed_name"
+    """Attach a feed layout to per-file stats by the file's directory name.
+
+    A file of a feed without a layout fails the job instead of going missing.
+    """
+    found = stats.withColumn("feed_name", parent_dir_name("file_name")).join(
+        F.broadcast(layouts.withColumn("known", F.lit(True))), "feed_name", "left"
     )
+    unknown = F.raise_error(F.concat(F.lit("no layout for the feed of "), F.col("file_name"))).cast("boolean")
+    return found.where(F.coalesce("known", unknown)).drop("known")
 
 
 def file_summary(file_info: DataFrame) -> DataFrame:
@@ -140,7 +153,7 @@ def body_lines(lines: DataFrame, file_info: DataFrame, skip_blank: bool = False)
 
 def standard_file_info(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per-file stats with the standard layout of each file's feed."""
-    return file_summary(with_layout(file_stats(lines), layouts))
+    return file_summary(with_layout(file_texts(lines), layouts))
 
 
 def standard_body(lines: DataFrame, layouts: DataFrame, skip_blank: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -159,11 +172,9 @@ def line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def trailers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The last line of every listed file (final CR removed); NULL if it has none."""
-    last = clean_lines(lines).groupBy("file_name").agg(F.max_by("line", "line_no").alias("trailer"))
+    last = file_texts(clean_lines(lines)).select("file_name", F.col("last_line").alias("trailer"))
     return files.select("file_name").join(last, "file_name", "left")
 
-
-
 def amount_column(amount_columns: Mapping[str, int]) -> Column:
     """Per-row amount column number, looked up by ``feed_name``."""
     expr = None

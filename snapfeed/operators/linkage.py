@@ -64,13 +64,19 @@ def phone_digits(c: Column) -> Column:
     return F.when(F.length(d) >= 7, d)
 
 
+def sounds_like(name: Column) -> Column:
+    """The Soundex codes of a name's parts in fixed order: equal for most misspellings of one name."""
+    return F.array_join(F.array_sort(F.transform(F.split(name, " "), F.soundex)), " ")
+
+
 def link_keys(records: DataFrame) -> DataFrame:
     """(node, key) pairs of each record: two agreeing attributes make a key."""
     n, p, a = F.col("n_name"), F.col("n_phone"), F.col("n_address")
     keys = F.array(
         F.when(n.isNotNull() & p.isNotNull(), F.concat_ws("|", F.lit("np"), n, p)),
         F.when(n.isNotNull() & a.isNotNull(), F.concat_ws("|", F.lit("na"), n, a)),
-        F.when(p.isNotNull() & a.isNotNull(), F.concat_ws("|", F.lit("pa"), p, a)),
+        # People who share a home share phone and address: their names must sound alike too.
+        F.when(n.isNotNull() & p.isNotNull() & a.isNotNull(), F.concat_ws("|", F.lit("pa"), sounds_like(n), p, a)),
     )
     return records.select(F.col("record_ref").alias("node"), F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("key"))
 

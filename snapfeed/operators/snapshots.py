@@ -20,7 +20,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,10 @@ PEOPLE_SCHEMA = T.StructType(
 )
 
 
+class AuditError(RuntimeError):
+    """A written version does not hold the rows it should."""
+
+
 class VersionError(ValueError):
     """A version is missing, out of order, or would be written empty."""
 
@@ -146,18 +150,25 @@ class VersionedTable:
             )
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _write(self, df: DataFrame, version: str, mode: str) -> None:
+    def _write(self, df: DataFrame, version: str, mode: str) -> int:
+        """Write one version's rows and return their number, counted on the way."""
+        written = Observation()
         out = self._conform(df).withColumn(VERSION_COLUMN, F.lit(version))
+        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode(mode).partitionBy(VERSION_COLUMN)
         if mode == "overwrite":
             # Replace only the partitions present in ``out`` (never the whole table).
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root)
+        rows = written.get["rows"]
+        if rows == 0:
+            return rows
         if self._known is not None and version not in self._known:
             self._known = sorted(self._known + [version], key=int)
         if self.catalog_name:
             self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
+        return rows
 
     def load(self, df: DataFrame, version: str) -> str:
         """Append rows to one version partition, keeping what it already holds."""
@@ -168,13 +179,12 @@ class VersionedTable:
     def overwrite(self, df: DataFrame, version: str) -> str:
         """Replace one version; every other version is left as it was.
 
-        An empty replacement raises, because a dynamic overwrite with no rows
-        would silently keep the old partition.
+        The input runs once. An empty replacement raises; a dynamic overwrite
+        with no rows leaves the old partition as it was.
         """
         version = check_version_text(version)
-        if df.isEmpty():
+        if self._write(df, version, "overwrite") == 0:
             raise VersionError(f"refusing to write an empty version {version}")
-        self._write(df, version, "overwrite")
         return version
 
     def next_version(self, version: str | None = None, latest: str | None = None) -> str:
@@ -201,15 +211,25 @@ class VersionedTable:
     def count_version(self, version: str) -> int:
         return self.read_with_version(version).count()
 
+    def audit(self, version: str, expected: int) -> int:
+        """Count a written version again from its files; raise unless it holds ``expected`` rows."""
+        got = self.count_version(version)
+        if got != expected:
+            raise AuditError(f"version {version} holds {got} rows, expected {expected}")
+        return got
+
     # ------------------------------------------------------------ operations
     def append(self, rows: DataFrame, version: str | None = None) -> str:
         """New version = ``rows`` UNION ALL the latest version (duplicates kept)."""
         latest = self.latest_version()
         version = self.next_version(version, latest)
-        new = self._conform(rows)
+        added = Observation()
+        new = self._conform(rows).observe(added, F.count(F.lit(1)).alias("rows"))
         if latest is not None:
             new = new.unionByName(self.read_with_version(latest).select(*self.columns))
-        return self.overwrite(new, version)
+        self.overwrite(new, version)
+        self.audit(version, added.get["rows"] + (self.count_version(latest) if latest is not None else 0))
+        return version
 
     def update(
         self,
@@ -223,25 +243,27 @@ class VersionedTable:
 
         See :func:`snapfeed.operators.changes.apply_corrections` for the
         semantics. Repeated non-NULL correction keys are rejected; with
-        ``collapse_copies`` exact duplicate correction rows (one correction
-        delivered twice) count once and only conflicting repeats are rejected.
+        ``collapse_copies`` only conflicting repeats are. The written version
+        must hold the base rows and the inserted ones.
         """
         from snapfeed.operators.changes import apply_corrections, assert_unique_keys
 
         latest = self.latest_version()
         version = self.next_version(version, latest)
         corrections = self._conform(corrections)
-        if collapse_copies:
-            corrections = corrections.distinct()
-        assert_unique_keys(corrections, keys)
+        assert_unique_keys(corrections.distinct() if collapse_copies else corrections, keys)
         if base_version is not None:
             base = self.read(base_version)
         elif latest is not None:
             base = self.read_with_version(latest).select(*self.columns)
         else:
             base = None
-        result = corrections if base is None else apply_corrections(base, corrections, keys)
-        return self.overwrite(result, version)
+        if base is None:
+            return self.overwrite(corrections, version)
+        inserted = Observation()
+        self.overwrite(apply_corrections(base, corrections, keys, collapse_copies=collapse_copies, inserted=inserted), version)
+        self.audit(version, base.count() + inserted.get["rows"])
+        return version
 
     def rollback(self, source_version: str, version: str | None = None) -> str:
         """Write a copy of an earlier version as the new latest version."""

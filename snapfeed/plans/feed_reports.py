@@ -13,8 +13,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from snapfeed.functions.text import (
+    parent_dir_name,
     base_name,
     field,
     is_decimal_text,
@@ -53,10 +55,11 @@ def _lines(spark, data_dir):
 
 
 def _standard(spark, data_dir, skip_blank=True, feeds=None):
-    layouts = layouts_frame(spark)
+    layouts, lines = layouts_frame(spark), _lines(spark, data_dir)
     if feeds is not None:
         layouts = layouts.where(F.col("feed_name").isin(list(feeds)))
-    return standard_body(_lines(spark, data_dir), layouts, skip_blank=skip_blank)
+        lines = lines.where(parent_dir_name("file_name").isin(list(feeds)))
+    return standard_body(lines, layouts, skip_blank=skip_blank)
 
 
 # ---------------------------------------------------------------- structure
@@ -305,19 +308,22 @@ def branch_balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and column: present, missing, distinct values, longest value."""
     _, body = _standard(spark, data_dir)
+    body_lines_of = body.groupBy("feed_name").agg(F.count(F.lit(1)).alias("body_lines"))
     cells = body.select("feed_name", F.posexplode("fields").alias("pos", "value"))
     per_value = cells.groupBy("feed_name", "pos", "value").agg(F.count(F.lit(1)).alias("cnt"))
     miss = is_missing("value")
-    return per_value.groupBy("feed_name", "pos").agg(
+    per_column = per_value.groupBy("feed_name", "pos").agg(
         F.sum("cnt").alias("present"),
-        F.sum(F.when(miss, F.col("cnt")).otherwise(0)).alias("missing"),
+        F.sum(F.when(~miss, F.col("cnt")).otherwise(0)).alias("filled"),
         F.count_if(~miss).alias("distinct_values"),
         F.max(F.when(~miss, F.length("value"))).alias("max_length"),
-    ).select(
+    )
+    # A field that a short line lacks is missing too.
+    return per_column.join(body_lines_of, "feed_name").select(
         "feed_name",
         (F.col("pos") + 1).cast("int").alias("column_number"),
         F.col("present").cast("bigint").alias("present"),
-        F.col("missing").cast("bigint").alias("missing"),
+        (F.col("body_lines") - F.col("filled")).cast("bigint").alias("missing"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.col("max_length").cast("int").alias("max_length"),
     )
@@ -525,62 +531,60 @@ def feed_integrity_run(spark: SparkSession, data_dir: str, report_table: str | N
 ANOMALY_THRESHOLD = 3.5
 
 
-def feed_volume_anomaly(spark: SparkSession, data_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Files whose size, body lines or amount total deviate from their feed's norm.
-
-    The norm of each feed is learned from all its delivered files: the median
-    and the median absolute deviation (MAD) of byte size, body lines and
-    amount total (exact medians via ``percentile``; per-feed groups hold one
-    row per file). A measure is anomalous when its robust z-score
-    ``|x - median| / (1.4826 * MAD)`` exceeds ``threshold``, or when the MAD
-    is 0 and the value differs from the median. Zero-byte files are always
-    flagged. One row per delivered file with its scores, ``anomalous`` and
-    the list of ``reasons``.
+def volume_scores(deliveries: DataFrame, threshold: float = ANOMALY_THRESHOLD, least_history: int = 5) -> DataFrame:
+    """Judge each delivered file by the earlier deliveries of its feed.
+
+    ``deliveries`` has feed_name, file_name, delivered_at, byte_size, body_lines
+    and amount_total. A measure's score is its distance from the median of the
+    earlier files over their spread (interquartile range / 1.349, at least 5% of
+    the median, so that a very regular feed may vary a little). It is anomalous
+    above ``threshold``. Files with fewer than ``least_history`` predecessors have
+    no scores. Empty files are always anomalous.
     """
-    files = read_table(spark, data_dir, "feed_files").select("file_name", "feed_name", "delivered_at", "byte_size")
-    info, body = _standard(spark, data_dir, feeds=tuple(STANDARD_FEEDS))
-    amount = field(F.col("fields"), amount_column(AMOUNT_COLUMNS))
-    per_file = body.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("body_lines"),
-        F.sum(parse_decimal(amount, "decimal(38,6)")).cast("double").alias("amount_total"),
-    )
-    measures = files.join(per_file, "file_name", "left").select(
-        "feed_name",
-        "file_name",
-        "delivered_at",
-        F.col("byte_size").cast("double").alias("byte_size"),
-        F.coalesce("body_lines", F.lit(0)).cast("double").alias("body_lines"),
-        "amount_total",
-    )
+    earlier = Window.partitionBy("feed_name").orderBy("delivered_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     names = ["byte_size", "body_lines", "amount_total"]
-    med = measures.groupBy("feed_name").agg(*[F.percentile(m, 0.5).alias(f"{m}_median") for m in names])
-    dev = measures.join(med, "feed_name")
-    mad = dev.groupBy("feed_name").agg(
-        *[F.percentile(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5).alias(f"{m}_mad") for m in names]
-    )
-    scored = dev.join(mad, "feed_name")
-    reasons = []
-    out_cols = []
+    known = deliveries.withColumns(
+        {f"{m}_q": F.percentile_approx(F.col(m).cast("double"), [0.25, 0.5, 0.75], 1000).over(earlier) for m in names}
+        | {"history": F.count(F.lit(1)).over(earlier)}
+    )
+    scores = {}
     for m in names:
-        x, mid, spread = F.col(m), F.col(f"{m}_median"), F.col(f"{m}_mad") * 1.4826
-        z = F.when(spread > 0, F.abs(x - mid) / spread).when(x != mid, F.lit(float("inf"))).otherwise(F.lit(0.0))
-        out_cols.append(z.alias(f"{m}_score"))
-        reasons.append(F.when(z > threshold, F.lit(m)))
-    reasons.append(F.when(F.col("byte_size") == 0, F.lit("empty_file")))
-    why = F.filter(F.array(*reasons), lambda r: r.isNotNull())
-    return scored.select(
+        low, mid, high = (F.col(f"{m}_q")[i] for i in range(3))
+        spread = F.greatest((high - low) / 1.349, F.abs(mid) * 0.05, F.lit(1e-9))
+        scores[m] = F.when(F.col("history") >= least_history, F.abs(F.col(m).cast("double") - mid) / spread)
+    why = F.filter(
+        F.array(*[F.when(score > threshold, F.lit(m)) for m, score in scores.items()], F.when(F.col("byte_size") == 0, F.lit("empty_file"))),
+        lambda r: r.isNotNull(),
+    )
+    return known.select(
         "feed_name",
         "file_name",
         "delivered_at",
         F.col("byte_size").cast("bigint").alias("byte_size"),
         F.col("body_lines").cast("bigint").alias("body_lines"),
-        "amount_total",
-        *out_cols,
+        F.col("amount_total").cast("double").alias("amount_total"),
+        *[score.alias(f"{m}_score") for m, score in scores.items()],
         (F.size(why) > 0).alias("anomalous"),
         why.alias("reasons"),
     )
 
 
+def feed_volume_anomaly(spark: SparkSession, data_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Files whose size, body lines or amount total deviate from earlier files of their feed.
+
+    One row per delivered file with its scores (see :func:`volume_scores`).
+    """
+    files = read_table(spark, data_dir, "feed_files").select("file_name", "feed_name", "delivered_at", "byte_size")
+    _, body = _standard(spark, data_dir, feeds=tuple(STANDARD_FEEDS))
+    amount = field(F.col("fields"), amount_column(AMOUNT_COLUMNS))
+    per_file = body.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("body_lines"),
+        F.sum(parse_decimal(amount, "decimal(38,6)")).alias("amount_total"),
+    )
+    measures = files.join(per_file, "file_name", "left").withColumn("body_lines", F.coalesce("body_lines", F.lit(0)))
+    return volume_scores(measures, threshold)
+
+
 # ---------------------------------------------------------------- linkage
 # Where each people feed keeps name, phone and address (1-based fields).
 PERSON_FIELDS = {

@@ -309,7 +309,7 @@ FROM b WHERE regexp_matches(v, '^[+-]?[0-9]+(\.[0-9]+)?$') GROUP BY branch, curr
 FEED_FIELD_PROFILE_SQL = STANDARD_CTES + rf"""
 , cells AS (SELECT feed_name, unnest(fields) AS v, generate_subscripts(fields, 1) AS column_number FROM body)
 SELECT feed_name, CAST(column_number AS INTEGER) AS column_number, count(*) AS present,
-       count(*) FILTER (WHERE {_MISSING}) AS missing,
+       (SELECT count(*) FROM body b WHERE b.feed_name = cells.feed_name) - count(*) FILTER (WHERE NOT {_MISSING}) AS missing,
        count(DISTINCT v) FILTER (WHERE NOT {_MISSING}) AS distinct_values,
        CAST(max(length(v)) FILTER (WHERE NOT {_MISSING}) AS INTEGER) AS max_length
 FROM cells GROUP BY feed_name, column_number"""

@@ -40,17 +40,6 @@ PEOPLE_HEAD_SCHEMA = T.StructType(
 )
 
 
-class AuditError(RuntimeError):
-    """A written version does not hold the rows it should."""
-
-
-def audit_count(table: VersionedTable, version: str, expected: int) -> int:
-    got = table.count_version(version)
-    if got != expected:
-        raise AuditError(f"version {version} holds {got} rows, expected {expected}")
-    return got
-
-
 def register_versioned(table: VersionedTable, name: str) -> DataFrame:
     """Register (or re-register) the versioned table and its partitions in the catalog."""
     full = T.StructType(list(table.schema.fields) + [T.StructField(VERSION_COLUMN, T.StringType())])
@@ -79,12 +68,12 @@ def initial_load(
     raw_schema = T.StructType(
         [T.StructField("value", T.StringType())] + [T.StructField(c, T.StringType()) for c in raw_partition_by]
     )
-    raw = external_table(spark, raw_table, raw_path, raw_schema, "text", raw_partition_by)
+    raw = external_table(spark, raw_table, raw_path, raw_schema, "text", raw_partition_by, {"lineSep": "\n"})
     parsed = parse_delimited(raw.select(F.col("value").alias("line")), PEOPLE_SCHEMA)
     table.write_new_version(parsed, version)
     register_versioned(table, versioned_table)
     expected = parsed.count()
-    audit_count(table, version, expected)
+    table.audit(version, expected)
     return spark.table(versioned_table).where(F.col(VERSION_COLUMN) == F.lit(version))
 
 
@@ -92,7 +81,7 @@ def ingest_leading_fields(spark: SparkSession, raw_path: str, table: VersionedTa
     """Load the first three fields of every raw line as one new version (one write)."""
     parsed = parse_delimited(read_text_lines(spark, raw_path), table.schema)
     table.write_new_version(parsed, version)
-    audit_count(table, version, parsed.count())
+    table.audit(version, parsed.count())
     return table.read_with_version(version)
 
 
@@ -107,11 +96,7 @@ def load_batches(table: VersionedTable, staged: DataFrame, version: str, batch_c
 # ------------------------------------------------------------ change sets
 def append_version(table: VersionedTable, rows: DataFrame, version: str) -> DataFrame:
     """Latest version plus ``rows`` (duplicates kept) as new version ``version``."""
-    latest = table.latest_version()
-    table.next_version(version, latest)
-    expected = rows.count() + (table.count_version(latest) if latest else 0)
     table.append(rows.select(*table.columns), version)
-    audit_count(table, version, expected)
     return table.read_with_version(version)
 
 
@@ -120,11 +105,10 @@ def update_version(
 ) -> DataFrame:
     """Latest version with keyed corrections applied, as new version ``version``.
 
-    Any repeated correction name fails the job; with ``collapse_copies`` exact
-    copies of a correction count once and only conflicting repeats fail.
+    Any repeated correction name fails the job; with ``collapse_copies`` only
+    conflicting repeats do, and exact copies patch a row once.
     """
     table.update(corrections.select(*table.columns), version, collapse_copies=collapse_copies)
-    table.count_version(version)
     return table.read_with_version(version)
 
 
@@ -233,7 +217,7 @@ def export_required(df: DataFrame, path: str, schema: T.StructType) -> tuple[Dat
 def export_delimited(df: DataFrame, path: str, sep: str = "\t", files: int = 8) -> DataFrame:
     """Write rows as headerless, unquoted delimited files; return the lines read back."""
     sink_delimited(df, path, sep, files)
-    return df.sparkSession.read.text(path).select(F.col("value").alias("line"))
+    return df.sparkSession.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def csv_to_required(spark: SparkSession, raw_path: str, out_path: str, quarantine_table: str) -> DataFrame:
@@ -309,10 +293,10 @@ def feed_upsert(table: VersionedTable, lines: DataFrame, version: str, feed_dir:
     Corrections carry address and phone only, so age and gender are kept.
     """
     from snapfeed.functions.text import parse_date8
-    from snapfeed.operators.feeds import file_stats
+    from snapfeed.operators.feeds import file_texts
 
     cleaned = clean_lines(lines).where(F.col("file_name").contains(f"/{feed_dir}/"))
-    stats = file_stats(cleaned).select(
+    stats = file_texts(cleaned).select(
         "file_name", "first_no", "last_no", parse_date8(F.substring("first_line", 3, 8)).alias("header_date")
     )
     info = stats.select(

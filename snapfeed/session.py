@@ -1,8 +1,8 @@
 """Session-level helpers: shared storage locations and size-checked broadcasts.
 
 The library never changes a caller's SQL settings. It only reads where the
-cluster keeps shared files (``spark.checkpoint.dir``, else the warehouse
-directory) and, when no checkpoint directory has been set at all, points the
+cluster keeps shared files (``spark.checkpoint.dir``; with a local master the
+warehouse directory will do) and, when no checkpoint directory has been set at all, points the
 SparkContext at one inside that shared location.
 """
 
@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     conf = spark.conf
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return root.rstrip("/")
 

@@ -17,7 +17,7 @@ COUNT_QUERY = "SELECT :source AS source_table, count(*) AS row_count FROM IDENTI
 
 
 def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
 
 def _ddl_columns(schema: T.StructType) -> str:

@@ -65,13 +65,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` with the file they came from."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every text file under ``path``, numbered from 1 per file.
+    """Every line of every text file under ``path``, without a CRLF's CR, numbered from 1 per file.
 
     Output: ``file_name, line_no, line`` - the lines table the feed operators
     take. Files stay splittable: each input split is numbered on its own (a
@@ -82,11 +82,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         normalized_path(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
-        F.col("value").alias("line"),
+        strip_cr("value").alias("line"),
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("pos")
     numbered = raw.select("file_name", "block", F.row_number().over(in_block).alias("i"), "line")

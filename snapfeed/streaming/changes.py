@@ -64,9 +64,8 @@ class ChangeApplier:
                 if kinds[v] == "add":
                     new = base.unionByName(rows)
                 else:
-                    fixes = rows.distinct()
-                    assert_unique_keys(fixes, ["name"])
-                    new = apply_corrections(base, fixes, ["name"])
+                    assert_unique_keys(rows.distinct(), ["name"])
+                    new = apply_corrections(base, rows, ["name"], collapse_copies=True)
                 self.table.overwrite(new, v)
             prev = v
 

@@ -5,15 +5,17 @@ checkpoint, which files it has read. Each run uses the ``availableNow``
 trigger: it reads every file that arrived since the last run and stops. The
 run's files become one new version of the versioned table (written from
 ``foreachBatch``), with ``source_file`` naming the file each row came from.
-Re-running after a failure replays the unfinished micro-batch; its version is
-written with a dynamic partition overwrite, so the replay replaces, never
-duplicates.
+A small log beside the checkpoint holds the version of each micro-batch, noted
+before it is written. Re-running after a failure replays the unfinished
+micro-batch into the noted version with a dynamic partition overwrite, so the
+replay replaces, never duplicates, and no earlier version is read.
 """
 
 from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,16 +43,20 @@ def ingest_new_files(
     if source_column:
         fields.append(T.StructField(source_column, T.StringType()))
     schema = T.StructType(fields)
-    stream = spark.readStream.schema(schema).text(landing)
+    stream = spark.readStream.schema(schema).text(landing, lineSep="\n")
     src = F.col(source_column) if source_column else F.col("_metadata.file_path")
     lines = stream.select(F.col("value").alias("line"), src.alias("source_file"))
     written: list[str] = []
+    log = checkpoint.rstrip("/") + "_versions"
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_delimited(batch, PEOPLE_SCHEMA, keep=["source_file"])
         if parsed.isEmpty():
             return
-        version = _version_already_holding(table, parsed) or table.next_version(str(int(time.time() * 1000)))
+        version = _noted_version(spark, log, epoch_id)
+        if version is None:
+            version = table.next_version(str(int(time.time() * 1000)))
+            spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(f"{log}/epoch={epoch_id}")
         table.overwrite(parsed, version)
         written.append(version)
 
@@ -59,19 +65,10 @@ def ingest_new_files(
     return written
 
 
-def _version_already_holding(table: VersionedTable, rows: DataFrame) -> str | None:
-    """The version a replayed micro-batch wrote before a stop, if any.
-
-    Each source file lands in exactly one version, so a version that already
-    holds one of the batch's files is the one to replace.
-    """
-    files = rows.select("source_file").distinct()
-    held = (
-        table.scan()
-        .select("source_file", "as_of_date")
-        .join(files, "source_file", "left_semi")
-        .select("as_of_date")
-        .distinct()
-        .collect()
-    )
-    return held[0][0] if held else None
+def _noted_version(spark: SparkSession, log: str, epoch_id: int) -> str | None:
+    """The version that a micro-batch was given before a stop, if any."""
+    try:
+        noted = spark.read.schema("version string").parquet(f"{log}/epoch={epoch_id}").first()
+    except AnalysisException:  # no such folder: a new micro-batch
+        return None
+    return noted["version"] if noted else None

@@ -79,18 +79,17 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     assert problem is None, problem
 
 
-def test_volume_anomaly_flags_outliers_and_empty_files(spark, sf001):
-    from snapfeed.plans.feed_reports import feed_volume_anomaly
+def test_volume_anomaly_judges_by_earlier_files_only(spark):
+    from snapfeed.plans.feed_reports import volume_scores
 
-    rows = feed_volume_anomaly(spark, sf001).collect()
-    files = duck_frame(sf001, "SELECT file_name, byte_size FROM feed_files")
-    assert sorted(r.file_name for r in rows) == sorted(files["file_name"])
-    for r in rows:
-        assert r.anomalous == (len(r.reasons) > 0)
-        if r.byte_size == 0:
-            assert "empty_file" in r.reasons
-        if r.body_lines_score is not None and r.body_lines_score > 3.5:
-            assert "body_lines" in r.reasons
+    # Ten regular days, an outlier, a regular day, an empty file; a young feed is not judged yet.
+    sizes = [1000 + 10 * (i % 3) for i in range(10)] + [9000, 1010, 0]
+    rows = [("a", f"a{i:02}", i, n, n // 10, float(n)) for i, n in enumerate(sizes)] + [("b", "b00", 0, 9000, 900, 9000.0)]
+    columns = "feed_name string, file_name string, day int, byte_size long, body_lines long, amount_total double"
+    df = spark.createDataFrame(rows, columns).selectExpr("*", "timestamp_seconds(day * 86400) AS delivered_at")
+    got = {r.file_name: r.reasons for r in volume_scores(df).collect() if r.anomalous}
+    measures = ["byte_size", "body_lines", "amount_total"]
+    assert got == {"a10": measures, "a12": [*measures, "empty_file"]}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

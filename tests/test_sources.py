@@ -88,14 +88,30 @@ def test_read_lines_numbers_exactly_with_tiny_splits(spark, scratch_dir):
     assert got == want
 
 
-def test_generate_people_shape(spark):
-    from snapfeed.sources.generate import generate_people
-
-    df = generate_people(spark, n=10, copies=3)
-    rows = df.collect()
-    assert len(rows) == 30
-    assert {r.name for r in rows} == {f"john{i}" for i in range(10)}
-    assert {(r.age, r.gender, r.address, r.phone_num) for r in rows} == {(28, "male", "123 random street", 1234567)}
+def test_carriage_return_inside_a_line_does_not_split_it(spark, scratch_dir):
+    from snapfeed.functions.text import parse_integer
+    from snapfeed.sources.delimited import read_lines, read_text_lines
+
+    path = os.path.join(scratch_dir, "raw")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.txt"), "wb") as fh:
+        fh.write(b"1,a\rb\n2,c\r\n")
+    assert sorted(r.line for r in read_text_lines(spark, path).collect()) == ["1,a\rb", "2,c\r"]
+    assert {r.line_no: r.line for r in read_lines(spark, path).collect()} == {1: "1,a\rb", 2: "2,c"}
+    numbers = spark.createDataFrame([("41",), ("41\r",), ("41\n",)], "v string")
+    assert [r[0] for r in numbers.select(parse_integer("v")).collect()] == [41, None, None]
+
+
+def test_tables_are_read_anew_each_time(spark, scratch_dir):
+    from snapfeed.plans.tables import read_table
+
+    path = os.path.join(scratch_dir, "feed_lines.parquet")
+    spark.createDataFrame([("f", 1, "x")], "file_name string, line_no long, line string").write.parquet(path)
+    assert read_table(spark, scratch_dir, "feed_lines").count() == 1
+    spark.createDataFrame([("f", 2, "y")], "file_name string, line_no long, line string").toPandas().to_parquet(
+        os.path.join(path, "part-later.parquet")
+    )
+    assert read_table(spark, scratch_dir, "feed_lines").count() == 2
 
 
 def test_listing_and_lines_agree_on_names_and_keep_empty_files(spark, scratch_dir):

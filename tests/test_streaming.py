@@ -68,6 +68,8 @@ def test_incremental_ingest_loads_each_file_once(spark, scratch_dir):
     by_file = Counter((r.source_file.rsplit("/", 1)[1], r.as_of_date) for r in rows)
     assert by_file == Counter({("a.csv", first[0]): 2, ("b.csv", second[0]): 1})
     assert sorted((r.name, r.age, r.address) for r in rows) == [("ann", 30, "a st"), ("bob", None, None), ("cy", 20, "c st")]
-    # A replayed micro-batch finds the version that already holds its files.
-    again = table.scan().where("source_file like '%a.csv'").drop("as_of_date")
-    assert ingest._version_already_holding(table, again) == first[0]
+    # A stop before the last micro-batch was committed: its replay replaces its own version.
+    os.remove(os.path.join(ckpt, "commits", "1"))
+    os.remove(os.path.join(ckpt, "commits", ".1.crc"))
+    assert ingest.ingest_new_files(spark, landing, table, ckpt) == second
+    assert sorted(table.scan().collect()) == sorted(rows)
