@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import zstandard
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +121,24 @@ def _with_next(docs: DataFrame, id_col: str, columns: list[str], together: int =
     return dealt.withColumn("following", F.lead(F.struct(*columns)).over(order)).where("not _at.guest").drop("_id", "_range", "_at")
 
 
+def _packed(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor()
+        return texts.map(packer.compress)
+
+    return pack(text.cast("binary"))
+
+
+def _unpacked(packed: Column) -> Column:
+    @F.pandas_udf("string")
+    def unpack(texts: pd.Series) -> pd.Series:
+        opener = zstandard.ZstdDecompressor()
+        return texts.map(lambda x: opener.decompress(x).decode(errors="replace"))
+
+    return unpack(packed)
+
+
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's digest, its likeness to the next document and to an edited copy of itself.
 
@@ -126,7 +146,12 @@ def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranks = digests.rarity(digests.entropy_counts(docs))
-    pairs = _with_next(digests.add_digests(docs, ranks), "doc_id", ["text", "digest"])
+    # Texts are sorted by id once; packed, they take half the room on the way.
+    packed = digests.add_digests(docs, ranks).select("doc_id", _packed(F.col("text")).alias("packed"), "digest")
+    pairs = _with_next(packed, "doc_id", ["packed", "digest"]).select(
+        "doc_id", _unpacked(F.col("packed")).alias("text"), "digest",
+        F.struct(_unpacked(F.col("following.packed")).alias("text"), F.col("following.digest").alias("digest")).alias("following"),
+    )
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("following.text", F.lit(1), quarter))
