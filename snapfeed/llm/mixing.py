@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Documents ranked together in one task; a larger source is ranked in several parts.
-PART_ROWS = 20_000
+PART_ROWS = 2_000
 
 
 def source_shares(
