@@ -33,9 +33,9 @@ BYTE_COST = -20.0
 #: the first edge of the state it leads to (-1 at the word's end), and its piece.
 EDGE = np.dtype([("until", "f4"), ("chance", "f4"), ("to", "i4"), ("piece", "i4")])
 #: Lattice edges kept before the store of solved words starts afresh.
-KEPT_EDGES = 5_000_000
+KEPT_EDGES = 1_200_000
 #: Texts whose new words are solved together.
-TOGETHER = 400
+TOGETHER = 100
 
 
 def load_model(path: str | None = None) -> bytes:
