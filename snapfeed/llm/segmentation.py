@@ -16,7 +16,8 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,7 @@ SPACE = "▁"  # how the vocabulary writes a space
 _WORDS = re.compile(f" *[^ \\n{SPACE}]+| +|\\n|{SPACE}")
 #: Log-probability of a piece that stands for a single byte.
 BYTE_COST = -20.0
-#: An edge: summed probability of its state's edges up to this one (2 for the last), its own log-probability,
-#: the first edge of the state it leads to (-1 at the word's end), and its piece.
-EDGE = np.dtype([("until", "f4"), ("chance", "f4"), ("to", "i4"), ("piece", "i4")])
-#: Lattice edges kept before the store of solved words starts afresh.
+#: Lattice edges kept. Beyond, only the words met first stay, up to half as many edges: common words come early.
 KEPT_EDGES = 1_200_000
 #: Texts whose new words are solved together.
 TOGETHER = 100
@@ -48,7 +46,10 @@ class Lattices:
     """The solved lattices of all words met so far, as flat arrays.
 
     A state is a place within a word. Its edges are pieces, likeliest first, with
-    the probability of continuing that way given the state.
+    the probability of continuing that way given the state. An edge has the
+    summed probability of its state's edges up to this one (``until``, 2 for the
+    last), its own log-probability (``chance``), the first edge of the state it
+    leads to (``to``, -1 at the word's end), and its ``piece``.
     """
 
     def __init__(self, model: bytes):
@@ -69,7 +70,10 @@ class Lattices:
         for size, found in sorted(known.items()):
             hashes, costs, ids = zip(*((h, *found[h]) for h in sorted(found)))
             self.beginnings[size] = np.array(hashes, np.uint64), np.array(costs), np.array(ids, np.int32)
-        self.clear()
+        self.words: dict[str, int] = {}  # a word's first edge
+        self.until, self.chance = np.zeros(0, np.float32), np.zeros(0, np.float32)
+        self.to, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.lasting = 0
 
     @staticmethod
     def _hashes(piece: bytes) -> Iterator[int]:
@@ -79,16 +83,14 @@ class Lattices:
             h = (h * 0x100000001B3 + c + 1) % (1 << 64)
             yield h
 
-    def clear(self) -> None:
-        self.words: dict[str, int] = {}  # a word's first edge
-        self.edges = np.zeros(0, EDGE)
-
     def add(self, words: set[str]) -> None:
         """Solve the lattices of words that aren't known yet."""
-        if len(self.edges) > KEPT_EDGES:
-            self.clear()
-        else:
-            words = words - self.words.keys()
+        if len(self.to) > KEPT_EDGES:
+            self.words = {word: edge for word, edge in self.words.items() if edge < self.lasting}
+            self.until, self.chance, self.to, self.piece = (
+                a[: self.lasting] for a in (self.until, self.chance, self.to, self.piece)
+            )
+        words = words - self.words.keys()
         if not words:
             return
         order = list(words)
@@ -109,7 +111,7 @@ class Lattices:
             alive = hashes[found] == rolled  # some piece begins like this
             at, rolled, found = at[alive], rolled[alive], found[alive]
             whole = ids[found] >= 0
-            edges.append((at[whole], np.full(whole.sum(), size), costs[found[whole]], ids[found[whole]]))
+            edges.append((at[whole], size, costs[found[whole]], ids[found[whole]]))
             alone = at[whole][width[at[whole]] == size]
             for i in range(size if len(alone) else 0):
                 covered[alone + i] = True
@@ -118,17 +120,24 @@ class Lattices:
             if not len(at):
                 break
         single = np.flatnonzero((left > 0) & ~covered)
-        edges.append((single, np.ones(len(single), np.int64), np.full(len(single), BYTE_COST), self.byte_ids[x[single].astype(np.int64)]))
-        # Longest pieces first, as they are the likeliest; states in order of their distance to the word's end.
-        source, size, cost, piece = map(np.concatenate, zip(*reversed(edges)))
-        state = np.argsort(left, kind="stable")
+        edges.append((single, 1, BYTE_COST, self.byte_ids[x[single].astype(np.int64)]))
+        # States in order of their distance to the word's end; small numbers sort faster.
+        state = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
         place = np.empty(len(x), np.int64)
         place[state] = np.arange(len(x))
-        source, target = place[source], place[source + size]
-        by_state = np.argsort(source, kind="stable")
-        source, target, cost, piece = source[by_state], target[by_state], cost[by_state], piece[by_state]
-        counts = np.bincount(source, minlength=len(x))
+        counts = np.zeros(len(x), np.int64)
+        for source, *_ in edges:
+            counts[place[source]] += 1
         first = np.cumsum(counts) - counts
+        # Each state's longest pieces first, as they are the likeliest.
+        free = first.copy()
+        source, target = np.empty(counts.sum(), np.int64), np.empty(counts.sum(), np.int64)
+        cost, piece = np.empty(len(source)), np.empty(len(source), np.int32)
+        for start, size, costs, ids in reversed(edges):
+            leaves = place[start]
+            edge = free[leaves]
+            free[leaves] += 1
+            source[edge], target[edge], cost[edge], piece[edge] = leaves, place[start + size], costs, ids
 
         # Backwards: the log-sum over all ways from a state to its word's end.
         rest = np.zeros(len(x))
@@ -143,49 +152,52 @@ class Lattices:
         total = np.cumsum(mass)
         until = total - (total - mass)[first[source]]
         until[(first + counts)[counts > 0] - 1] = 2.0
-        known = len(self.edges)
+        known = len(self.to)
         self.words.update(zip(order, (first[place[starts]] + known).tolist()))
-        new = np.empty(len(piece), EDGE)
-        new["until"], new["chance"], new["piece"] = until, chance, piece
-        new["to"] = np.where(counts[target] > 0, first[target] + known, -1)
-        self.edges = np.concatenate([self.edges, new])
+        to = np.where(counts[target] > 0, first[target] + known, -1)
+        self.until = np.concatenate([self.until, until], dtype=np.float32, casting="same_kind")
+        self.chance = np.concatenate([self.chance, chance], dtype=np.float32, casting="same_kind")
+        self.to = np.concatenate([self.to, to], dtype=np.int32, casting="same_kind")
+        self.piece = np.concatenate([self.piece, piece])
+        if len(self.to) <= KEPT_EDGES // 2:
+            self.lasting = len(self.to)
 
     def siblings(self, edge: int) -> np.ndarray:
         """All edges of the state that this one leaves."""
         a = b = edge
-        while a and self.edges["until"][a - 1] < 2:
+        while a and self.until[a - 1] < 2:
             a -= 1
-        while self.edges["until"][b] < 2:
+        while self.until[b] < 2:
             b += 1
         return np.arange(a, b + 1)
 
-    def walk(self, edges: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A random way from each state to its word's end: (index of the state, edge number, edge), in reading order.
+    def walk(self, edges: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random way from each state to its word's end: all edges in reading order, and each way's length.
 
-        States are given by their first edge; -1 is a word's end.
+        States are given by their first edge; -1 is a word's end. A way depends on
+        its state and its 64-bit seed alone.
         """
         who = np.flatnonzero(edges >= 0)
-        number = edges[who]
+        number, random = edges[who], seeds[who]
+        lengths = np.zeros(len(edges), np.int64)
         steps = []
         while len(who):
-            drawn = random.random(len(who), np.float32)
-            edge = self.edges.take(number)
-            late = np.flatnonzero(drawn >= edge["until"])
+            random = random * np.uint64(0x5851F42D4C957F2D) + np.uint64(0x14057B7EF767814F)
+            drawn = (random >> np.uint64(40)).astype(np.float32) * np.float32(2**-24)
+            late = np.flatnonzero(drawn >= self.until[number])
             while len(late):
-                further = number[late] + 1
-                number[late] = further
-                tried = self.edges.take(further)
-                edge[late] = tried
-                late = late[drawn[late] >= tried["until"]]
-            steps.append((who, number, edge))
-            number = edge["to"]
+                number[late] += 1
+                late = late[drawn[late] >= self.until[number[late]]]
+            steps.append((who, number))
+            lengths[who] += 1
+            number = self.to[number]
             more = np.flatnonzero(number >= 0)
-            who, number = who[more], number[more]
-        if not steps:
-            return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, EDGE)
-        all_who, numbers, taken = map(np.concatenate, zip(*steps))
-        order = np.argsort(all_who.astype(np.int32), kind="stable")
-        return all_who[order], numbers[order], taken[order]
+            who, number, random = who[more], number[more], random[more]
+        first = np.cumsum(lengths) - lengths
+        path = np.empty(lengths.sum(), np.int32)
+        for i, (who, number) in enumerate(steps):
+            path[first[who] + i] = number
+        return path, lengths
 
 
 def split_words(text: str) -> list[str]:
@@ -199,63 +211,61 @@ def _below(places: np.ndarray, bound: float, random: np.random.Generator) -> np.
         return places - np.log(np.exp(places - bound) - np.log(random.random(len(places))))
 
 
-def sample(lattices: Lattices, words: list[str], k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to k different segmentations, drawn without replacement: (piece ids, log-probability, log-inclusion).
+def _search(lattices: Lattices, starts: np.ndarray, k: int, seed: int) -> Generator[tuple, tuple, list[tuple]]:
+    """The search over one text, whose words begin at the edges ``starts``.
 
-    ``words`` are the split words of a text, all known to ``lattices``. The last
-    value is the log-probability that the segmentation is among the drawn ones,
-    given the first perturbed value that wasn't; weighting by probability over
-    inclusion makes averages over the sample unbiased. A text with fewer
-    segmentations gives them all, an empty text its one empty one.
+    Yields the arguments of each walk through the lattices that it needs and is
+    sent the outcome, so that many searches can share a walk.
     """
     random = np.random.default_rng(seed)
-    starts = np.fromiter(map(lattices.words.__getitem__, words), np.int32, len(words))
-    first = -np.log(-np.log(random.random()))
+    bound = -np.log(-np.log(random.random()))
+    seeds = lambda n: random.integers(1 << 64, size=n, dtype=np.uint64)
+    path, lengths = yield starts, seeds(len(starts))
+    fresh, before = 0, 0.0
     # A node holds all segmentations that share `path` before `at` and take none of the edges `taken` there.
-    nothing = np.zeros(0, np.int32)
-    queue: list[tuple] = [(-first, 0, nothing, nothing, np.zeros(0, EDGE), 0, ())]
+    queue: list[tuple] = []
     found, count = [], 0
-    while queue and len(found) < k:
-        bound, _, whose, path, edges, at, taken = heapq.heappop(queue)
-        bound = -bound
-        if taken:
-            word, before = whose[at], float(edges["chance"][:at].sum(dtype=np.float64))
-            others = np.array([e for e in lattices.siblings(path[at]) if e not in taken])
-            weights = np.exp(lattices.edges["chance"][others].astype(np.float64))
-            edge = random.choice(others, p=weights / weights.sum())
-            if len(others) > 1:
-                count += 1
-                value = _below(np.array([before + np.log(weights[others != edge].sum())]), bound, random)[0]
-                heapq.heappush(queue, (-value, count, whose, path, edges, at, (*taken, edge)))
-            other = lattices.edges[edge : edge + 1]
-            more_whose, more, more_edges = lattices.walk(np.append(other["to"], starts[word + 1 :]), random)
-            whose = np.concatenate([whose[:at], [word], more_whose + word])
-            path = np.concatenate([path[:at], [edge], more])
-            edges = np.concatenate([edges[:at], other, more_edges])
-            fresh = at + 1
-        else:
-            whose, path, edges = lattices.walk(starts, random)
-            fresh = 0
-        chances = edges["chance"].astype(np.float64)
-        reached = np.cumsum(chances)
-        found.append((edges["piece"], float(reached[-1]) if len(path) else 0.0))
+    while True:
+        chances = lattices.chance[path[fresh:]].astype(np.float64)
+        reached = before + np.cumsum(chances)
+        found.append((lattices.piece[path], float(reached[-1]) if len(reached) else before))
         # Random numbers have 53 bits, so no value lies over 37 above its place: leaving the path
         # later than this can neither be drawn next nor set the threshold.
         wanted = k - len(found) + 1
-        stop = fresh
+        stop = 0
         values = np.zeros(0)
-        while stop < len(path):
+        while stop < len(chances):
             part = slice(stop, stop + 128)
             with np.errstate(divide="ignore"):
                 left = reached[part] - chances[part] + np.log(-np.expm1(chances[part]))
             values = np.concatenate([values, np.where(left > -np.inf, _below(left, bound, random), -np.inf)])
             stop = part.stop
-            if len(values) >= wanted and np.partition(values, -wanted)[-wanted] > reached[min(stop, len(path)) - 1] + 37:
+            if len(values) >= wanted and np.partition(values, -wanted)[-wanted] > reached[min(stop, len(chances)) - 1] + 37:
                 break
-        for i in np.argsort(-values, kind="stable")[:wanted]:
+        for i in np.argsort(-values, kind="stable")[:wanted].tolist():
             if values[i] > -np.inf:
                 count += 1
-                heapq.heappush(queue, (-values[i], count, whose, path, edges, int(i) + fresh, (path[int(i) + fresh],)))
+                start = float(reached[i] - chances[i])
+                heapq.heappush(queue, (-values[i], count, path, lengths, fresh + i, start, (path[fresh + i],)))
+        if not queue or len(found) == k:
+            break
+
+        value, _, path, lengths, at, before, taken = heapq.heappop(queue)
+        bound = -value
+        others = np.array([e for e in lattices.siblings(path[at]) if e not in taken])
+        weights = np.exp(lattices.chance[others].astype(np.float64))
+        edge = random.choice(others, p=weights / weights.sum())
+        if len(others) > 1:
+            count += 1
+            value = _below(np.array([before + np.log(weights[others != edge].sum())]), bound, random)[0]
+            heapq.heappush(queue, (-value, count, path, lengths, at, before, (*taken, edge)))
+        ends = np.cumsum(lengths)
+        word = int(np.searchsorted(ends, at, side="right"))
+        rest = np.append(lattices.to[edge], starts[word + 1 :])
+        more, more_lengths = yield rest, seeds(len(rest))
+        more_lengths[0] += at + 1 - (ends[word] - lengths[word])
+        path, lengths = np.concatenate([path[:at], [edge], more]), np.concatenate([lengths[:word], more_lengths])
+        fresh, before = at + 1, before + float(lattices.chance[edge])
     threshold = -queue[0][0] if queue else -np.inf
     out = []
     for ids, chance in found:
@@ -264,6 +274,37 @@ def sample(lattices: Lattices, words: list[str], k: int, seed: int) -> list[tupl
     return out
 
 
+def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, up to k different segmentations, drawn without replacement: (piece ids, log-probability, log-inclusion).
+
+    A text is given as its split words, all known to ``lattices``, and its draw
+    depends on its own seed alone. The last value is the log-probability that the
+    segmentation is among the drawn ones, given the first perturbed value that
+    wasn't; weighting by probability over inclusion makes averages over the
+    sample unbiased. A text with fewer segmentations gives them all, an empty
+    text its one empty one.
+    """
+    sizes = [len(words) for words in texts]
+    starts = np.fromiter(map(lattices.words.__getitem__, chain.from_iterable(texts)), np.int32, sum(sizes))
+    starts = np.split(starts, np.cumsum(sizes)[:-1])
+    searches = [_search(lattices, own, k, seed) for own, seed in zip(starts, seeds)]
+    out: list[list[tuple]] = [[] for _ in texts]
+    asked = {i: next(search) for i, search in enumerate(searches)}
+    while asked:
+        path, lengths = lattices.walk(*map(np.concatenate, zip(*asked.values())))
+        ends = np.append(0, np.cumsum(lengths))
+        a, again = 0, {}
+        for i, (states, _) in asked.items():
+            b = a + len(states)
+            try:
+                again[i] = searches[i].send((path[ends[a] : ends[b]], lengths[a:b]))
+            except StopIteration as done:
+                out[i] = done.value
+            a = b
+        asked = again
+    return out
+
+
 def sample_segmentations(
     docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", k: int = 2, seed: int = 0
 ) -> DataFrame:
@@ -282,11 +323,8 @@ def sample_segmentations(
                 part = batch.iloc[start : start + TOGETHER]
                 texts = [split_words(t or "") for t in part["text"]]
                 lattices.add(set().union(*texts))
-                rows = [
-                    (row, number, *drawn)
-                    for row, words in zip(part["row"], texts)
-                    for number, drawn in enumerate(sample(lattices, words, k, xxh64_intdigest(str(row), seed)), 1)
-                ]
+                samples = sample(lattices, texts, k, [xxh64_intdigest(str(row), seed) for row in part["row"]])
+                rows = [(row, n, *drawn) for row, drawns in zip(part["row"], samples) for n, drawn in enumerate(drawns, 1)]
                 yield pd.DataFrame(rows, columns=["row", "sample", "pieces", "log_probability", "log_inclusion"])
 
     kind = docs.schema[id_col].dataType

@@ -248,7 +248,7 @@ def test_sampled_encodings_spell_the_text(docs, model):
     for text in odd:
         words = segmentation.split_words(text)
         lattices.add(set(words))
-        assert {lattices.pieces.decode(ids.tolist()) for ids, *_ in segmentation.sample(lattices, words, 4, 1)} == {text}
+        assert {lattices.pieces.decode(ids.tolist()) for ids, *_ in segmentation.sample(lattices, [words], 4, [1])[0]} == {text}
 
 
 def test_samples_follow_the_lattice(model):
@@ -259,14 +259,17 @@ def test_samples_follow_the_lattice(model):
     def ways(edge: int) -> list[tuple[tuple, float]]:
         if edge < 0:
             return [((), 0.0)]
-        rows = lattices.edges[lattices.siblings(edge)]
-        return [((int(e["piece"]), *rest), float(e["chance"]) + p) for e in rows for rest, p in ways(e["to"])]
+        return [
+            ((int(lattices.piece[e]), *rest), float(lattices.chance[e]) + p)
+            for e in lattices.siblings(edge)
+            for rest, p in ways(lattices.to[e])
+        ]
 
     chance = {a + b: math.exp(p + q) for a, p in ways(lattices.words[words[0]]) for b, q in ways(lattices.words[words[1]])}
     assert abs(sum(chance.values()) - 1) < 1e-5
     n, first, second, length = 6000, Counter(), Counter(), 0.0
     for seed in range(n):
-        drawn = segmentation.sample(lattices, words, 2, seed)
+        drawn = segmentation.sample(lattices, [words], 2, [seed])[0]
         a, b = (tuple(ids.tolist()) for ids, *_ in drawn)
         assert a != b
         first[a] += 1
@@ -278,6 +281,19 @@ def test_samples_follow_the_lattice(model):
     assert abs(length / n - sum(len(way) * p for way, p in chance.items())) < 0.1
 
 
+def test_samples_stay_the_same_in_other_company(model, monkeypatch):
+    texts = [segmentation.split_words(t or "") for _, t, *_ in documents()]
+    lattices = segmentation.Lattices(model)
+    lattices.add(set().union(*texts))
+    together = segmentation.sample(lattices, texts, 3, list(range(len(texts))))
+    monkeypatch.setattr(segmentation, "KEPT_EDGES", 2000)  # solved words are dropped and solved again
+    lattices = segmentation.Lattices(model)
+    for seed, words in enumerate(texts):
+        lattices.add(set(words))
+        alone = segmentation.sample(lattices, [words], 3, [seed])[0]
+        assert [(ids.tolist(), *rest) for ids, *rest in alone] == [(ids.tolist(), *rest) for ids, *rest in together[seed]]
+
+
 def test_main_text():
     # A page made up for the test.
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href=/>Home</a></nav>
