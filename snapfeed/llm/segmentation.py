@@ -17,6 +17,7 @@ import heapq
 import os
 import re
 from collections.abc import Generator, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -108,14 +109,16 @@ class Lattices:
         for size, (hashes, costs, ids) in self.beginnings.items():
             rolled = rolled * np.uint64(0x100000001B3) + x[at + (size - 1)] + np.uint64(1)
             found = np.minimum(np.searchsorted(hashes, rolled), len(hashes) - 1)
-            alive = hashes[found] == rolled  # some piece begins like this
+            alive = np.flatnonzero(hashes[found] == rolled)  # some piece begins like this
             at, rolled, found = at[alive], rolled[alive], found[alive]
-            whole = ids[found] >= 0
-            edges.append((at[whole], size, costs[found[whole]], ids[found[whole]]))
-            alone = at[whole][width[at[whole]] == size]
-            for i in range(size if len(alone) else 0):
-                covered[alone + i] = True
-            longer = left[at] > size
+            whole = np.flatnonzero(ids[found] >= 0)
+            start, found = at[whole], found[whole]
+            edges.append((start, size, costs[found], ids[found]))
+            if size <= 4:
+                alone = start[width[start] == size]
+                for i in range(size):
+                    covered[alone + i] = True
+            longer = np.flatnonzero(left[at] > size)
             at, rolled = at[longer], rolled[longer]
             if not len(at):
                 break
@@ -200,6 +203,12 @@ class Lattices:
         return path, lengths
 
 
+@lru_cache(maxsize=1)
+def _lattices(model: bytes) -> Lattices:
+    """The solved words of this Python process, kept from one task to the next."""
+    return Lattices(model)
+
+
 def split_words(text: str) -> list[str]:
     """The parts of a text that no piece reaches across; the vocabulary puts a space before a text."""
     return _WORDS.findall(" " + text) if text else []
@@ -207,8 +216,7 @@ def split_words(text: str) -> list[str]:
 
 def _below(places: np.ndarray, bound: float, random: np.random.Generator) -> np.ndarray:
     """Gumbel values with these locations, given that none exceeds ``bound``."""
-    with np.errstate(over="ignore", divide="ignore"):
-        return places - np.log(np.exp(places - bound) - np.log(random.random(len(places))))
+    return places - np.log(np.exp(places - bound) - np.log(random.random(len(places))))
 
 
 def _search(lattices: Lattices, starts: np.ndarray, k: int, seed: int) -> Generator[tuple, tuple, list[tuple]]:
@@ -235,14 +243,14 @@ def _search(lattices: Lattices, starts: np.ndarray, k: int, seed: int) -> Genera
         stop = 0
         values = np.zeros(0)
         while stop < len(chances):
-            part = slice(stop, stop + 128)
-            with np.errstate(divide="ignore"):
-                left = reached[part] - chances[part] + np.log(-np.expm1(chances[part]))
+            part = slice(stop, stop + 400)
+            left = reached[part] - chances[part] + np.log(-np.expm1(chances[part]))
             values = np.concatenate([values, np.where(left > -np.inf, _below(left, bound, random), -np.inf)])
             stop = part.stop
             if len(values) >= wanted and np.partition(values, -wanted)[-wanted] > reached[min(stop, len(chances)) - 1] + 37:
                 break
-        for i in np.argsort(-values, kind="stable")[:wanted].tolist():
+        likely = np.argpartition(values, -wanted)[-wanted:] if len(values) > wanted else np.arange(len(values))
+        for i in likely.tolist():
             if values[i] > -np.inf:
                 count += 1
                 start = float(reached[i] - chances[i])
@@ -254,7 +262,8 @@ def _search(lattices: Lattices, starts: np.ndarray, k: int, seed: int) -> Genera
         bound = -value
         others = np.array([e for e in lattices.siblings(path[at]) if e not in taken])
         weights = np.exp(lattices.chance[others].astype(np.float64))
-        edge = random.choice(others, p=weights / weights.sum())
+        until = np.cumsum(weights)
+        edge = others[min(np.searchsorted(until, random.random() * until[-1], side="right"), len(others) - 1)]
         if len(others) > 1:
             count += 1
             value = _below(np.array([before + np.log(weights[others != edge].sum())]), bound, random)[0]
@@ -294,13 +303,14 @@ def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int])
         path, lengths = lattices.walk(*map(np.concatenate, zip(*asked.values())))
         ends = np.append(0, np.cumsum(lengths))
         a, again = 0, {}
-        for i, (states, _) in asked.items():
-            b = a + len(states)
-            try:
-                again[i] = searches[i].send((path[ends[a] : ends[b]], lengths[a:b]))
-            except StopIteration as done:
-                out[i] = done.value
-            a = b
+        with np.errstate(over="ignore", divide="ignore"):  # impossible ways lie at minus infinity
+            for i, (states, _) in asked.items():
+                b = a + len(states)
+                try:
+                    again[i] = searches[i].send((path[ends[a] : ends[b]], lengths[a:b]))
+                except StopIteration as done:
+                    out[i] = done.value
+                a = b
         asked = again
     return out
 
@@ -317,7 +327,7 @@ def sample_segmentations(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattices = Lattices(shared.value)
+        lattices = _lattices(shared.value)
         for batch in batches:
             for start in range(0, len(batch), TOGETHER):
                 part = batch.iloc[start : start + TOGETHER]
