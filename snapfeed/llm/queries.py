@@ -56,7 +56,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(url_rules.path_of(F.col("url")), "/([0-9]+)", 1).try_cast("long")
     blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", blocked.alias("blocked"))
-    rules = url_rules.mine_rules(labelled, min_support=0.002, min_confidence=0.6)
+    rules = url_rules.mine_rules(labelled, min_pages=5, min_confidence=0.6)
     return url_rules.judge_urls(pages, HOST_RULES, rules)
 
 

@@ -1,21 +1,21 @@
 """Judge URLs by fixed host rules and by rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that go with a block label. Rules
-are pruned by support and confidence, and a rule is dropped when a part of its
-tokens already decides as surely. What remains is matched through an inverted
-index from token to rules.
+FP-growth finds the combinations of URL tokens that go with a block label. A rule
+needs a fixed number of blocked pages, the same for any number of labelled ones,
+and is dropped when a part of its tokens already decides as surely. What remains
+is matched by a join on each rule's rarest token.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfeed.session import bounded_broadcast, materialize
+
 BLOCKED = "label=block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -49,25 +49,39 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.coalesce(tokens, F.array().cast("array<string>")), lambda t: ~t.endswith("=")))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6
-) -> list[tuple[frozenset[str], float]]:
-    """Token combinations that go with ``blocked`` in rows (url, blocked): [(tokens, confidence)].
+def _held_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(tokens, rule, confidence) for each rule whose tokens are all among the ``tokens`` of a row of ``sets``.
+
+    Each rule is looked up by the token that the fewest rows hold, so that a
+    common token meets only rules made of common tokens.
+    """
+    held = sets.select("tokens", F.explode("tokens").alias("token"))
+    common = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    spread = rules.select(F.col("tokens").alias("rule"), "confidence", F.explode("tokens").alias("token"))
+    keyed = spread.join(common, "token").groupBy("rule", "confidence").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
+    keyed, _ = bounded_broadcast(keyed)
+    return held.join(keyed, "token").where(F.size(F.array_except("rule", "tokens")) == 0).select("tokens", "rule", "confidence")
+
+
+def mine_rules(labelled: DataFrame, min_pages: int = 5, min_confidence: float = 0.6) -> DataFrame:
+    """Token combinations that go with ``blocked`` in rows (url, blocked): (tokens, confidence).
 
-    All rows count; rows with a null label are left out. ``min_support`` is a
-    share of the rows, so the number of rules doesn't grow with them.
+    All rows count; rows with a null label are left out. A rule rests on at least
+    ``min_pages`` blocked rows, however many rows there are, so the same evidence
+    gives the same rule in a small table and in a large one.
     """
-    baskets = labelled.where("blocked is not null").select(
+    baskets = materialize(labelled.where("blocked is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items")
-    )
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.array_contains("consequent", BLOCKED)).select("antecedent", "confidence")
-    rules: list[tuple[frozenset[str], float]] = []
-    for row in sorted(found.toLocalIterator(), key=lambda r: (len(r["antecedent"]), sorted(r["antecedent"]))):
-        tokens = frozenset(row["antecedent"])
-        if not any(shorter <= tokens and sure >= row["confidence"] for shorter, sure in rules):
-            rules.append((tokens, row["confidence"]))
-    return rules
+    ))
+    total = baskets.count()
+    if total < min_pages:
+        return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+    # The share is rounded up to whole rows; half a row less keeps it from passing min_pages.
+    model = FPGrowth(minSupport=(min_pages - 0.5) / total, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.array_contains("consequent", BLOCKED))
+    rules = materialize(found.select(F.array_sort("antecedent").alias("tokens"), "confidence"))
+    shorter = _held_rules(rules, rules).where("rule <> tokens").groupBy("tokens").agg(F.max("confidence").alias("sure"))
+    return rules.join(shorter, "tokens", "left").where("sure is null or sure < confidence").select("tokens", "confidence")
 
 
 def fixed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -87,36 +101,22 @@ def fixed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
 def judge_urls(
     pages: DataFrame,
     fixed: Sequence[tuple[str, str]],
-    mined: Sequence[tuple[frozenset[str], float]],
+    mined: DataFrame,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
     """(id, host, path, rule, verdict, confidence) for each row of ``pages``.
 
     A fixed rule decides where one fits. Elsewhere the URL is blocked if it holds
-    all tokens of a mined rule, whose confidence is given, and allowed if not;
-    a null URL fits no rule and is allowed.
+    all tokens of a mined rule (tokens, confidence), whose confidence is given, and
+    allowed if not; a null URL fits no rule and is allowed.
     """
-    index = defaultdict(list)
-    for number, (tokens, _) in enumerate(mined):
-        for token in tokens:
-            index[token].append(number)
-    index = dict(index)
-    sizes = [(len(tokens), sure) for tokens, sure in mined]
-
-    @F.pandas_udf("double")
-    def surest(urls: pd.Series) -> pd.Series:
-        def best(tokens) -> float | None:
-            hits = Counter(rule for token in tokens for rule in index.get(token, ()))
-            return max((sizes[rule][1] for rule, n in hits.items() if n == sizes[rule][0]), default=None)
-
-        return urls.map(best).astype("float64")
-
     url = F.col(url_col)
-    judged = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), surest(url_tokens(url)).alias("confidence"))
-    rule = fixed_rule(F.col("host"), F.col("path"), fixed)
-    mined_verdict = F.when(F.isnotnull("confidence") & ~F.isnan("confidence"), "block").otherwise("allow")
-    return judged.withColumn("fixed", rule).select(
+    parts = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), url_tokens(url).alias("tokens"))
+    surest = _held_rules(parts.select("tokens").distinct(), mined).groupBy("tokens").agg(F.max("confidence").alias("confidence"))
+    judged = parts.join(surest, "tokens", "left").withColumn("fixed", fixed_rule(F.col("host"), F.col("path"), fixed))
+    mined_verdict = F.when(F.isnotnull("confidence"), "block").otherwise("allow")
+    return judged.select(
         F.col("id").alias(id_col), "host", "path", F.col("fixed.rule").alias("rule"),
-        F.coalesce("fixed.verdict", mined_verdict).alias("verdict"), F.nanvl("confidence", F.lit(None).cast("double")).alias("confidence"),
+        F.coalesce("fixed.verdict", mined_verdict).alias("verdict"), "confidence",
     )

@@ -141,8 +141,8 @@ def test_fixed_url_rules_and_mined_ones(spark):
             "http://spam.net/buy/1", "http://spam.net/ok/1?a=1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     seen = [("http://spam.net/buy/%d" % i, True) for i in range(30)] + [("http://spam.net/ok/%d" % i, False) for i in range(30)]
-    rules = url_rules.mine_rules(spark.createDataFrame([*seen, (None, None)], "url string, blocked boolean"), 0.1, 0.9)
-    assert [tokens for tokens, _ in rules] == [frozenset({"dir=buy"})]
+    rules = url_rules.mine_rules(spark.createDataFrame([*seen, (None, None)], "url string, blocked boolean"), 7, 0.9)
+    assert [r.tokens for r in rules.collect()] == [["dir=buy"]]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(pages, fixed, rules).collect()}
     assert got == {
         0: ("example.com", "/en/1", "example.com/en/", "block"), 1: ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
@@ -151,6 +151,20 @@ def test_fixed_url_rules_and_mined_ones(spark):
     }
 
 
+@pytest.mark.parametrize("others", [20, 5000])
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_bad_host_is_blocked_on_the_same_evidence_at_any_size(spark, monkeypatch, others, fits):
+    if not fits:
+        monkeypatch.setattr(url_rules, "bounded_broadcast", lambda rules: (rules, False))
+    # Made-up hosts: one with five blocked pages, one with four, and many allowed pages elsewhere.
+    seen = [(f"http://bad.org/{i}", True) for i in range(5)] + [(f"http://rare.net/{i}", True) for i in range(4)]
+    seen += [(f"http://good{i % 7}.com/{i}", False) for i in range(others)]
+    rules = url_rules.mine_rules(spark.createDataFrame(seen, "url string, blocked boolean"), min_pages=5)
+    pages = spark.createDataFrame([(1, "http://bad.org/77"), (2, "http://rare.net/77"), (3, "http://good1.com/77"), (3, None)], "page_id long, url string")
+    got = sorted((r.page_id, r.verdict, r.confidence) for r in url_rules.judge_urls(pages, [], rules).collect())
+    assert got[0] == (1, "block", 1.0) and [g[:2] for g in got[1:]] == [(2, "allow"), (3, "allow"), (3, "allow")]
+
+
 def test_personal_data_equals_patterns_on_random_texts():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
