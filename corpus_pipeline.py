@@ -31,11 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id, once.
 
-    Documents without an id can't be told apart by it and stay.
+    Different texts with the same id are documents of their own. Documents
+    without an id can't be told apart by it and stay.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, id_col="_key", shingle_words=4, max_bits=4)
+    later = groups.where("_key <> component_id").select("_key").distinct()
+    named = keyed.where("_key is not null").join(later, "_key", "left_anti").dropDuplicates(["_key"])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -323,6 +323,17 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<nav>x</nav>")] == ["", "", "", ""]
 
 
+def test_different_texts_with_one_id_stay(spark):
+    import corpus_pipeline
+
+    rnd = random.Random(4)
+    first, second, third = (" ".join(rnd.choices(WORDS, k=200)) for _ in range(3))
+    rows = [(1, first), (2, first), (2, second), (3, second + " end"), (3, third), (3, third), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (2, second), (3, third), (None, first)])
+
+
 def test_queries_and_pipeline_on_odd_tables(spark, data_root):
     import corpus_pipeline
     from snapfeed.llm import queries
