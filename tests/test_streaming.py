@@ -48,6 +48,25 @@ def test_late_rows_rewrite_their_version_and_later_ones(spark, scratch_dir):
     assert Counter(tuple(r) for r in table.read("5").collect()) == Counter([("ann", 30, "f", "a st", 1), ("bob", 40, "m", "b st", 2)])
 
 
+def test_files_without_a_delivery_time_are_read(spark, scratch_dir):
+    from snapfeed.streaming import feeds
+
+    spec = """{"feedType": "Delimited", "feedFormat": "Text", "feedLocation": "/f/", "hasHeader": "Y", "hasTrailer": "Y",
+      "headerDateStartIndex": 2, "delimiter": "|", "trailerCheckConfig": [{"checkType": "COUNT", "columnNumber": 1, "metricValue": 0}],
+      "columnCheckConfig": [{"checkType": "NOT NULL", "columnNumber": 1}]}"""
+    specs = spark.createDataFrame([(1, "f", spec)], "spec_id long, feed_name string, spec_json string")
+    day = dt.datetime(2025, 3, 1, 12)
+    files = spark.createDataFrame([("/f/a", "f", day, 9), ("/f/b", "f", None, 9)], feeds.FILES_SCHEMA)
+    # Feed lines made up for the test.
+    texts = ["H|20250301", "x|1", "y|2", "T|2"]
+    rows = [(name, i, text, at) for name, at in (("/f/a", day.date()), ("/f/b", None)) for i, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, f"file_name string, line_no long, line string, {feeds.DAY_COLUMN} date")
+    report = os.path.join(scratch_dir, "report")
+    feeds.FileValidator(specs, lines, report)(files, 0)
+    counts = {r.file_name: int(r.actual) for r in feeds.read_report(spark, report).where("check_type = 'COUNT'").collect()}
+    assert counts == {"/f/a": 2, "/f/b": 2}
+
+
 def test_incremental_ingest_loads_each_file_once(spark, scratch_dir):
     from snapfeed.streaming import ingest
 
