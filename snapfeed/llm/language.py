@@ -3,8 +3,10 @@
 A text is the average of the embeddings of its byte n-grams, and a linear
 softmax reads the language from it. Embeddings and classifier are trained
 together by stochastic gradient descent in numpy on a bounded sample of labelled
-rows. Scores are calibrated, and a text whose score stays below what nearly all
-correctly labelled texts reach is rejected.
+rows. Scores are calibrated, but they only weigh the learned languages against
+each other: a text in any other language still gets a high one. So a text is
+rejected by how common its n-grams are in the language found, when they are
+rarer than in nearly all correctly labelled texts.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 SIZES = (2, 3, 4)
 DIMENSIONS = 16
+#: How far the mean over one n-gram may lie off by chance; over n of them, by the square root of n less.
+CHANCE = 5.0
 #: A text without any letter, or none at all.
 UNDETERMINED = "und"
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -42,18 +46,28 @@ def subwords(text: bytes) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Calibrated scores by n-gram bucket; ``rejects_below`` is the least score of an accepted text."""
+    """Calibrated scores by n-gram bucket; ``rejects_below`` is the least familiarity of an accepted text."""
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     rejects_below: float
+    #: Logarithm of each bucket's share of a language's n-grams.
+    common: np.ndarray
 
-    def scores(self, text: bytes) -> np.ndarray:
+    def judge(self, text: bytes) -> tuple[str, float, float]:
+        """The likeliest language, its score and the text's familiarity in it."""
         grams = subwords(text)
         logits = self.bias + (self.weights[grams].mean(0) if len(grams) else 0)
         e = np.exp(logits - logits.max())
-        return e / e.sum()
+        best = int(e.argmax())
+        known = familiarity(self.common[grams, best].mean(), len(grams)) if len(grams) else 0.0
+        return self.languages[best], float(e[best] / e.sum()), float(known)
+
+
+def familiarity(common: float, grams: int) -> float:
+    """Mean logarithm of the n-grams' shares, with an allowance for chance in short texts."""
+    return common + CHANCE / grams**0.5
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -64,7 +78,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate: float = 1.0, seed: int = 7, lost: float = 0.001) -> LanguageModel:
     """Train on (language, buckets, their shares of the text). ``lost``: share of right texts that may be rejected.
 
-    A fifth of the rows is kept from training to calibrate the scores.
+    A fifth of the rows is kept from training to calibrate the scores and the limit of rejection.
     """
     languages = sorted({r[0] for r in rows})
     truth = np.array([languages.index(r[0]) for r in rows], np.int64)
@@ -96,16 +110,24 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate: f
             # A bucket holds a small share of a text, so its embedding takes larger steps.
             embedding -= step * 200 * (x.T @ back)
     weights = embedding @ output
-    rejects_below = 0.0
+    seen = np.full((BUCKETS, len(languages)), 0.01 / BUCKETS)
+    for r in learned:
+        seen[rows[r][1], truth[r]] += rows[r][2] / max(1, (truth[learned] == truth[r]).sum())
+    common = np.log(seen / seen.sum(0)).astype(np.float32)
+    rejects_below = -np.inf
     if len(kept):
         logits = np.concatenate([dense(kept[i : i + 256]) @ weights for i in range(0, len(kept), 256)]) + bias
         right = np.arange(len(kept)), truth[kept]
         scale = min(np.geomspace(0.05, 4, 40), key=lambda s: -np.log(_softmax(logits * s)[right] + 1e-12).mean())
         weights, bias = weights * scale, bias * scale
         scores = _softmax(logits * scale)
-        sure = scores.max(1)[scores.argmax(1) == truth[kept]]
-        rejects_below = float(np.quantile(sure, lost)) * 0.6 if len(sure) else 0.0
-    return LanguageModel(languages, weights.astype(np.float32), bias, rejects_below)
+        known = [
+            familiarity(rows[r][2] @ common[rows[r][1], truth[r]], 1 / rows[r][2].min())
+            for r in kept[scores.argmax(1) == truth[kept]]
+        ]
+        # A small sample lacks the rarest texts: the limit lies four deviations below the mean at least.
+        rejects_below = float(min(np.quantile(known, lost), np.mean(known) - 4 * np.std(known))) if known else -np.inf
+    return LanguageModel(languages, weights.astype(np.float32), bias, rejects_below, common)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample_rows: int = 4000) -> LanguageModel:
@@ -134,7 +156,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
     rows = columns.mapInPandas(shares, "lang string, buckets binary, shares binary").collect()
     found = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in rows)
     if not found:
-        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), 0.0)
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), -np.inf, np.zeros((BUCKETS, 1), np.float32))
     return fit([(lang, np.frombuffer(b, "<i4"), np.frombuffer(s, "<f4")) for lang, b, s in found])
 
 
@@ -142,16 +164,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_
     """All rows and columns, with a struct (lang, score, rejected) of that name.
 
     Whole texts are read. Null texts and texts without a letter are ``und`` with
-    score 0, and rejected.
+    score 0, and rejected. So are texts in a language that the model has not learned.
     """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiarity double")
     def best(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            scores = model.scores(text or b"")
-            rows.append((model.languages[int(scores.argmax())], float(scores.max())))
-        return pd.DataFrame(rows, columns=["lang", "score"])
+        return pd.DataFrame([model.judge(text or b"") for text in texts], columns=["lang", "score", "familiarity"])
 
     known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     marked = docs.withColumn(out_col, F.struct(known.alias("known"), best(F.col(text_col).cast("binary")).alias("best")))
@@ -162,6 +180,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_
         F.struct(
             F.when(found["known"], found["best"]["lang"]).otherwise(UNDETERMINED).alias("lang"),
             score.alias("score"),
-            (~found["known"] | (score < model.rejects_below)).alias("rejected"),
+            (~found["known"] | (found["best"]["familiarity"] < model.rejects_below)).alias("rejected"),
         ),
     )

@@ -225,6 +225,9 @@ def test_language_of_held_out_texts(spark):
     assert {r.doc_id for r in got if r.language.lang == "und"} == {900, 901}
     assert all(r.language.rejected and r.language.score == 0 for r in got if r.doc_id in (900, 901))
     assert np.mean([r.language.rejected for r in held_out]) < 0.01
+    # Made-up sentences of a language that the model has not learned.
+    other = [(i, " ".join(rnd.choices("och att det som en på är av för med den till inte har jag".split(), k=40))) for i in range(50)]
+    assert language.identify(spark.createDataFrame(other, "doc_id long, text string"), model).where("not language.rejected").count() == 0
     empty = language.train(docs.limit(0))
     assert language.identify(docs, empty).count() == len(rows)
 
