@@ -45,6 +45,8 @@ BESIDE = re.compile(
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Blocks that end where the next of their kind begins, if not before.
+UNCLOSED = frozenset("dd dt li option p td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SHORT, LONG = 70, 200
 MANY_LINKS, FEW_STOPS, MANY_STOPS = 0.5, 0.1, 0.25
@@ -60,6 +62,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []  # elements: name, beside the article, article
         self.hidden = self.article = self.link = 0
+        self.block = self.around = ""  # the block begun last, and the one that the open link began in
+        self.within: list[str] = []  # blocks begun since, inside the link
         self.text: list[str] = []
         self.linked = 0
 
@@ -68,13 +72,32 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, self.article > 0))
         self.text, self.linked = [], 0
 
+    def begin_block(self, tag: str) -> None:
+        self.flush()
+        if self.link and not self.within and tag == self.around and tag in UNCLOSED:
+            self.link = 0
+        if tag not in VOID:
+            self.within.append(tag)
+            self.block = tag
+
+    def end_block(self, tag: str) -> None:
+        """A link that was never closed ends with the block it began in."""
+        self.flush()
+        if tag in self.within:
+            while self.within.pop() != tag:
+                pass
+        else:
+            self.link = 0
+        self.block = ""
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
-            self.flush()
+            self.begin_block(tag)
         if tag == "br":
             self.text.append(" ")
         if tag == "a":
-            self.link = 1
+            self.link = int(any(k == "href" for k, _ in attrs))  # without one it only marks a place
+            self.around, self.within = self.block, []
         if tag in VOID or tag in ("p", "a", "b", "i", "li"):
             # Often left open; a class still hides what such an element holds if it is closed.
             if tag in VOID or not any(k in ("class", "id") and v and BESIDE.search(v) for k, v in attrs):
@@ -89,7 +112,7 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.flush()
+            self.end_block(tag)
         if tag == "a":
             self.link = 0
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)

@@ -326,6 +326,15 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<nav>x</nav>")] == ["", "", "", ""]
 
 
+def test_links_left_open_end_with_their_block():
+    prose = "The water is hot and the toast is on the plate for all of us to eat in the garden with the others."
+    for start in ('<a name="top">', "<p><a name=top>Top</p>", "<p><a href=x>To the start of the page</p>", "<p><a href=x>To the start of the page"):
+        page = f"<article>{start}<p>{prose}</p><p>{prose}</p></article>"
+        assert main_text.main_text(page).endswith(f"{prose}\n{prose}"), start
+    card = f"<div><a href=x><div>Next</div><p>{prose}</p></a></div><p>{prose}</p>"
+    assert main_text.main_text(card) == prose
+
+
 def test_different_texts_with_one_id_stay(spark):
     import corpus_pipeline
 
