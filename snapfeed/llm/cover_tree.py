@@ -17,6 +17,7 @@ top-level comparison is all against all, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from snapfeed.session import materialize
 
 #: Radii of the levels. Unit vectors in many dimensions lie over 1 apart unless related, so wider nodes would prune nothing.
 RADII = (0.5, 0.25, 0.125)
-#: Most vectors in a block, and vectors looked at to choose the blocks' pivots.
+#: Most vectors in a block, and vectors of a length looked at to choose the blocks' pivots.
 BLOCK = 8192
 PIVOT_SAMPLE = 2048
 #: Node pairs are pruned in single precision, and never when they miss by less than this.
@@ -172,8 +173,8 @@ def near_embeddings(
 
     ``n_links`` counts the other vectors with at least this cosine,
     ``component_id`` is the smallest id reachable by links and ``kept`` marks the
-    row that bears it. Vectors that are null, empty, zero, not finite or of
-    another length than most link with nothing. Equal vectors are compared once
+    row that bears it. Vectors link only with others of their length; null, empty,
+    zero and not finite ones link with nothing. Equal vectors are compared once
     and counted each. Rows with a null id link and are counted, but name no group.
     """
     v = F.col(vector_col)
@@ -181,27 +182,40 @@ def near_embeddings(
         F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0), F.lit(False)
     )
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.when(fit, v).alias("vector"))
-    length = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    if length is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    rows = rows.withColumn("vector", F.when(F.size("vector") == length["n"], F.col("vector")))
     # One row for equal vectors. Its number is the smallest id; those without any take a negative hash.
     number = F.coalesce(F.min("id"), -F.abs(F.xxhash64("vector")) - 1)
     distinct = materialize(
         rows.where("vector is not null").groupBy("vector").agg(number.alias("node"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     )
-    total = distinct.count()
+    totals = {r["n"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("n")).count().collect()}
+    if not totals:
+        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
-    sample = distinct.orderBy(F.xxhash64("node")).select("vector").limit(PIVOT_SAMPLE).collect()
-    points = unit_vectors([r["vector"] for r in sample])
-    pivots = points[:1]
-    while len(pivots) < min(-(-total // BLOCK), 64, len(points)):  # each next pivot as far as possible from the others
-        pivots = np.vstack([pivots, points[_distances(points, pivots).min(1).argmax()]])
+    # Pivots are numbered through all lengths. Vectors that fit one block need only one.
+    size = F.size("vector")
+    large = size.isin([n for n, count in totals.items() if count > BLOCK])
+    spread = F.when(large, F.pmod(F.xxhash64("node"), F.lit(PIVOT_SAMPLE))).otherwise(0)
+    sample = distinct.groupBy(size.alias("n"), spread.alias("k")).agg(F.min_by("vector", "node").alias("vector")).orderBy("n", "k").collect()
+    centres: list[np.ndarray] = []
+    pivots: dict[int, tuple[int, np.ndarray]] = {}
+    for n, some in groupby(sample, key=lambda r: r["n"]):
+        points = unit_vectors([r["vector"] for r in some])
+        own = points[:1]
+        while len(own) < min(-(-totals[n] // BLOCK), 64, len(points)):  # each next pivot as far as possible from the others
+            own = np.vstack([own, points[_distances(points, own).min(1).argmax()]])
+        pivots[n] = len(centres), own
+        centres.extend(own)
 
     @F.pandas_udf("pivot int, away double")
     def nearest(vectors: pd.Series) -> pd.DataFrame:
-        gap = _distances(unit_vectors(list(vectors)), pivots) if len(vectors) else np.zeros((0, 1))
-        return pd.DataFrame({"pivot": gap.argmin(1).astype("int32"), "away": gap.min(1)})
+        lengths = np.array([len(v) for v in vectors], np.int64)
+        pivot, away = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        for n in np.unique(lengths):
+            at = np.flatnonzero(lengths == n)
+            start, own = pivots[int(n)]
+            gap = _distances(unit_vectors([vectors.iloc[i] for i in at]), own)
+            pivot[at], away[at] = start + gap.argmin(1), gap.min(1)
+        return pd.DataFrame({"pivot": pivot, "away": away})
 
     placed = materialize(distinct.withColumn("at", nearest("vector")).select("node", "copies", "vector", "at.*"))
     cells = placed.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).orderBy("pivot").collect()
@@ -212,7 +226,8 @@ def near_embeddings(
         c["pivot"]: [
             first[d["pivot"]] + k
             for d in cells
-            if _distances(pivots[[c["pivot"]]], pivots[[d["pivot"]]])[0, 0] <= c["radius"] + d["radius"] + reach
+            if len(centres[c["pivot"]]) == len(centres[d["pivot"]])
+            and _distances(centres[c["pivot"]][None], centres[d["pivot"]][None])[0, 0] <= c["radius"] + d["radius"] + reach
             for k in range(parts[d["pivot"]])
         ]
         for c in cells

@@ -104,6 +104,22 @@ def test_embedding_links(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == want
 
 
+@pytest.mark.parametrize("block", [8192, 8])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(cover_tree, "BLOCK", block)
+    rnd = np.random.default_rng(6)
+    rows, want = [], {}
+    for n, count in ((16, 30), (8, 20), (3, 1)):
+        for v in rnd.normal(size=(count, n)):
+            first = len(rows)
+            rows += [(first, v.tolist()), (first + 1, v.tolist()), (first + 2, (v * 2 + 1e-3).tolist())]
+    for i, v in rows:
+        near = [j for j, w in rows if len(w) == len(v) and np.dot(v, w) >= 0.999 * np.linalg.norm(v) * np.linalg.norm(w)]
+        want[i] = (len(near) - 1, min(near))
+    got = cover_tree.near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cosine=0.999).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
+
+
 def test_joined_trees_find_every_link():
     rnd = np.random.default_rng(6)
     centres = rnd.normal(size=(6, 8))
