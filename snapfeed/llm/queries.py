@@ -165,8 +165,14 @@ def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two different sampled encodings of every document, with the model that TOKENIZER_DIR holds."""
-    return segmentation.sample_segmentations(_table(spark, data_dir, "documents"), segmentation.load_model(), k=2)
+    """Two different sampled encodings of every document, with the model that TOKENIZER_DIR holds.
+
+    Each is decoded again; ``decoded_sha256`` is the hash of the text that its pieces spell.
+    """
+    model = segmentation.load_model()
+    sampled = segmentation.sample_segmentations(_table(spark, data_dir, "documents"), model, k=2)
+    decoded = segmentation.decode_pieces(sampled, model, out_col="decoded")
+    return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -362,6 +362,16 @@ def test_different_texts_with_one_id_stay(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, first), (2, second), (3, third), (None, first)])
 
 
+def test_sampled_encodings_are_decoded(spark, data_root):
+    from snapfeed.llm import queries
+
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    got = queries.sampled_encodings(spark, folder).collect()
+    assert len(got) >= len(texts)
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in got)
+
+
 def test_queries_and_pipeline_on_odd_tables(spark, data_root):
     import corpus_pipeline
     from snapfeed.llm import queries
