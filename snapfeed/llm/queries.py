@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapfeed.llm import (
-    cover_tree, digests, language, line_dedup, main_text, mixing, personal_data, segmentation, simhash, url_rules,
+    archives, cover_tree, digests, divergence, importance, language, line_dedup, main_text, mixing, personal_data,
+    segmentation, simhash, url_rules,
 )
+from snapfeed.session import new_work_path
 
 #: Host rules that stand above whatever is learned from labels.
 HOST_RULES = (
@@ -179,3 +181,26 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text."""
     pages = main_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of the quarter drawn."""
+    drawn = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25, min_words=20, seed=7)
+    return drawn.withColumnRenamed("features", "n_features")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distances between the sources of each language, and each source's most typical terms."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"), min_docs=10, top_terms=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its capture in freshly written web archives, with its place in the captures' order."""
+    path = new_work_path(spark, "archives")
+    pages = _table(spark, data_dir, "pages")
+    archives.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return archives.capture_history(spark, path).select(
+        F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "url_key", "number",
+    )
