@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfeed.functions.text import parse_integer
 from snapfeed.operators.people import connected_components
 from snapfeed.session import materialize
 
@@ -97,8 +98,9 @@ def link_records(records: DataFrame) -> DataFrame:
 
     ``records`` has source, record_ref (unique), name, phone, address. Output
     adds entity (the smallest record_ref of the group), entity_records and
-    entity_sources (the distinct sources in the group).
+    entity_sources (the distinct sources in the group). Other columns are kept.
     """
+    other = [c for c in records.columns if c not in ("source", "record_ref", "name", "phone", "address")]
     # Records feed the key graph and the final join: build them once.
     norm = materialize(normalize_records(records))
     labels = connected_components(link_keys(norm))
@@ -110,5 +112,34 @@ def link_records(records: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("source")).alias("entity_sources"),
     )
     return tagged.join(sizes, "entity").select(
-        "source", "record_ref", "name", "phone", "address", "entity", "entity_records", "entity_sources"
+        "source", "record_ref", "name", "phone", "address", "entity", "entity_records", "entity_sources", *other
+    )
+
+
+def master_records(linked: DataFrame) -> DataFrame:
+    """One record for each person: the name, phone number and address that most of their records carry.
+
+    ``linked`` is the output of :func:`link_records` with a column ``copies``, how
+    often each record occurs. Equally frequent values go to the smallest. Records
+    without a name, or with a placeholder for one, name nobody and are left out;
+    so is a placeholder address.
+    """
+    said = lambda c: F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    named = linked.where(F.col("name").isNotNull() & ~said("name").isin("", "UNASSIGNED"))
+    number = parse_integer("phone", "bigint")
+    address = F.when(said("address") != "UNKNOWN", F.col("address"))
+    value = lambda kind, text, n: F.struct(F.lit(kind).alias("kind"), n.cast("bigint").alias("number"), text.cast("string").alias("text"))
+    none = F.lit(None)
+    values = F.explode(F.array(value("name", F.col("name"), none), value("phone", none, number), value("address", address, none)))
+    # Equal values of a person collapse first; every record has one name, so names also count the records.
+    votes = named.select("entity", "copies", values.alias("v")).groupBy("entity", "v").agg(F.sum("copies").alias("n"))
+    given = F.coalesce(F.col("v.text"), F.col("v.number").cast("string")).isNotNull()
+    best = lambda kind: F.min_by("v", F.when(given & (F.col("v.kind") == kind), F.struct(-F.col("n"), F.col("v.number"), F.col("v.text"))))
+    chosen = votes.groupBy("entity").agg(
+        best("name").alias("name"), best("phone").alias("phone"), best("address").alias("address"),
+        F.sum(F.when(F.col("v.kind") == "name", F.col("n"))).alias("records"),
+    )
+    return chosen.select(
+        F.col("entity").alias("person"), F.col("name.text").alias("name"), F.col("phone.number").alias("phone_num"),
+        F.col("address.text").alias("address"), "records",
     )

@@ -594,27 +594,22 @@ PERSON_FIELDS = {
 }
 
 
-def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link latest-snapshot people and people-feed records describing one person.
+def person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything noted on people: source, record_ref, name, phone, address and copies.
 
-    Every distinct row of the latest snapshot version and every body record
-    of the people feeds becomes a record; records are grouped into persons by
-    :func:`snapfeed.operators.linkage.link_records`. One row per record:
-    source, record_ref, name, phone, address, entity, entity_records,
-    entity_sources.
+    Rows of the latest snapshot version (equal ones once, with their number as
+    ``copies``), body records of the people feeds, and contacts.
     """
-    from snapfeed.operators.linkage import link_records
     from snapfeed.plans.people_reports import latest_rows
 
-    snap = latest_rows(read_table(spark, data_dir, "person_snapshot")).select(
-        "name", "age", "gender", "address", "phone_num"
-    ).distinct()
-    snap_records = snap.select(
+    snap = latest_rows(read_table(spark, data_dir, "person_snapshot")).groupBy("name", "age", "gender", "address", "phone_num")
+    snap_records = snap.agg(F.count(F.lit(1)).alias("copies")).select(
         F.lit("snapshot").alias("source"),
-        F.concat(F.lit("snapshot:"), F.sha2(F.to_json(F.struct(*snap.columns)), 256)).alias("record_ref"),
+        F.concat(F.lit("snapshot:"), F.sha2(F.to_json(F.struct("name", "age", "gender", "address", "phone_num")), 256)).alias("record_ref"),
         "name",
         F.col("phone_num").cast("string").alias("phone"),
         "address",
+        "copies",
     )
     _, body = _standard(spark, data_dir, feeds=tuple(PERSON_FIELDS))
 
@@ -633,5 +628,22 @@ def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         pick("name").alias("name"),
         pick("phone").alias("phone"),
         pick("address").alias("address"),
+        F.lit(1).cast("bigint").alias("copies"),
+    )
+    contacts = read_table(spark, data_dir, "contact_records").select(
+        F.lit("contacts").alias("source"), F.concat_ws(":", F.lit("contact"), "contact_id").alias("record_ref"), "name",
+        F.col("phone_num").cast("string").alias("phone"), "address", F.lit(1).cast("bigint").alias("copies"),
     )
-    return link_records(snap_records.unionByName(feed_records))
+    return snap_records.unionByName(feed_records).unionByName(contacts)
+
+
+def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link snapshot rows, people-feed records and contacts that describe one person.
+
+    Records are grouped into persons by :func:`snapfeed.operators.linkage.link_records`.
+    One row per record: source, record_ref, name, phone, address, entity,
+    entity_records, entity_sources.
+    """
+    from snapfeed.operators.linkage import link_records
+
+    return link_records(person_records(spark, data_dir).drop("copies"))
