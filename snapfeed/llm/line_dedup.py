@@ -4,42 +4,60 @@ Two Bloom filters are filled from every line in one pass: one for hashes seen
 once, one for hashes seen again. Merging the filters of two tasks also marks
 what both have seen. Only lines found in the second filter are shuffled, to be
 confirmed by their text and traced to the smallest document id; a false alarm
-costs a shuffled row and never changes the result. The filters have a fixed
-size, which bounds what is broadcast: with far more lines than ``filter_bits``
-more lines are suspects, and the exact step does the work.
+costs a shuffled row and never changes the result. The filters grow with the
+number of lines up to ``MOST_BITS``, which bounds what is broadcast: with far
+more lines more of them are suspects, and the exact step does the work.
+
+Spark splits the texts and hashes the lines; Python workers only see hashes.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from snapfeed.session import materialize
 
-#: Bits of each filter: 32 MB, good for some 30 million different lines.
-FILTER_BITS = 1 << 28
+#: Most bits of each filter: 32 MB, good for some 16 million lines.
+MOST_BITS = 1 << 28
+BITS_PER_LINE = 16
 #: Bits of the pieces in which filters travel and are merged.
 SEGMENT_BITS = 1 << 20
+WHITE_SPACE = " \t\n\v\f\r"
+
+
+def lines_of(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def line_key(line: bytes) -> bytes:
+def line_key(line: Column) -> Column:
     """What makes two lines equal: outer ASCII white space off, A-Z in lower case."""
-    return line.strip().lower()
+    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
+
+
+def long_lines(text: Column, min_chars: int) -> Column:
+    """The different lines, without outer white space, that are long enough to matter."""
+    stripped = F.transform(lines_of(text), lambda x: F.btrim(x, F.lit(WHITE_SPACE)))
+    return F.array_distinct(F.filter(stripped, lambda x: F.length(x) >= min_chars))
 
 
-def _long_enough(key: bytes, min_chars: int) -> bool:
-    return len(key) >= min_chars and (key.isascii() or len(key.decode(errors="replace")) >= min_chars)
+def line_hashes(lines: Column) -> Column:
+    """Lines with equal keys have equal hashes: full lower-casing only adds a few false alarms."""
+    return F.transform(lines, lambda x: F.xxhash64(F.lower(x)))
 
 
-def document_keys(text: bytes | None, min_chars: int) -> list[bytes]:
-    """The different keys of a document's lines that are long enough to matter."""
-    return [k for k in {line_key(x) for x in (text or b"").split(b"\n")} if _long_enough(k, min_chars)]
+def filter_bits(docs: DataFrame, text_col: str) -> int:
+    """The power of two that gives every line of the texts at least BITS_PER_LINE bits, within bounds."""
+    text = F.col(text_col)
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.coalesce(F.sum(breaks + 1), F.lit(0))).first()[0]
+    return min(MOST_BITS, max(1 << 16, 1 << (BITS_PER_LINE * lines).bit_length()))
 
 
 class SeenTwice:
@@ -71,8 +89,9 @@ class SeenTwice:
         self._put(self.once, different)
 
 
-def _hashes(keys: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, keys), np.uint64, len(keys))
+def _flat(hashes: pd.Series) -> np.ndarray:
+    """All hashes of a column of lists, as unsigned numbers."""
+    return np.concatenate([np.empty(0, np.int64), *hashes]).astype(np.int64).view(np.uint64)
 
 
 def suspect_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int) -> np.ndarray:
@@ -81,7 +100,8 @@ def suspect_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int) ->
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = SeenTwice(bits)
         for batch in batches:
-            seen.add(_hashes([k for text in batch["text"] for k in document_keys(text, min_chars)]))
+            # A document counts once, also where two of its lines hash alike.
+            seen.add(_flat(batch["hashes"].map(np.unique)))
         size = min(bits, SEGMENT_BITS) // 8
         for segment in range(bits // 8 // size):
             part = slice(segment * size, (segment + 1) * size)
@@ -104,9 +124,8 @@ def suspect_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int) ->
         if current is not None:
             yield packed()
 
-    filled = docs.select(F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        fill, "segment int, once binary, again binary"
-    )
+    hashes = line_hashes(long_lines(F.col(text_col), min_chars)).alias("hashes")
+    filled = docs.select(hashes).mapInPandas(fill, "segment int, once binary, again binary")
     merged = filled.repartition("segment").sortWithinPartitions("segment").mapInPandas(merge, "segment int, again binary")
     whole = np.zeros(bits // 8, np.uint8)
     for row in merged.toLocalIterator():
@@ -116,36 +135,33 @@ def suspect_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int) ->
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, bits: int | None = None
 ) -> DataFrame:
-    """The line keys that each document loses: (id, keys).
+    """The line keys that each document loses: (id, key).
 
     A key of at least ``min_chars`` characters that several documents hold stays
     with the smallest id. Rows with equal ids are one document. Rows with a null
     id lose what any document with an id holds, and are never a first occurrence.
+    ``bits`` sets the size of the filters, a power of two.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(suspect_filter(docs, text_col, min_chars, filter_bits))
-
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = [document_keys(text, min_chars) for text in batch["text"]]
-            flat = np.empty(sum(map(len, keys)), object)
-            flat[:] = [k for own in keys for k in own]
-            hit = np.flatnonzero(SeenTwice.holds(shared.value, _hashes(list(flat))))
-            yield pd.DataFrame({"row": np.repeat(batch["row"], list(map(len, keys))).to_numpy()[hit], "key": flat[hit]})
-
-    # Ids travel as text, so that any type of id passes through pandas unchanged, null included.
-    kind = docs.schema[id_col].dataType
-    seen = docs.select(F.col(id_col).cast("string").alias("row"), F.col(text_col).cast("binary").alias("text"))
-    found = materialize(
-        seen.mapInPandas(suspects, "row string, key binary").select(F.col("row").cast(kind).alias("id"), "key")
-    )
+    bits = bits or filter_bits(docs, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(suspect_filter(docs, text_col, min_chars, bits))
+
+    @F.pandas_udf("array<boolean>")
+    def seen_again(hashes: pd.Series) -> pd.Series:
+        hits = SeenTwice.holds(shared.value, _flat(hashes))
+        return pd.Series(np.split(hits, np.cumsum(hashes.map(len))[:-1]) if len(hashes) else [], dtype=object)
+
+    lines = docs.select(F.col(id_col).alias("id"), long_lines(F.col(text_col), min_chars).alias("lines"))
+    marked = lines.withColumn("again", seen_again(line_hashes(F.col("lines"))))
+    suspects = F.explode(F.filter("lines", lambda x, i: F.col("again")[i]))
+    found = materialize(marked.select("id", suspects.alias("line")).select("id", line_key(F.col("line")).alias("key")))
+    shared.unpersist()
     holders = found.groupBy("key").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.count_if(F.isnull("id")).alias("unnamed")
     )
     repeated = materialize(holders.where("first < last or first is not null and unnamed > 0").select("key", "first"))
-    lost = found.join(repeated, "key").where(~F.col("id").eqNullSafe(F.col("first")))
-    return lost.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    return found.join(repeated, "key").where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "key")
 
 
 def drop_repeated_lines(
@@ -154,7 +170,7 @@ def drop_repeated_lines(
     text_col: str = "text",
     min_chars: int = 10,
     counts_col: str | None = None,
-    filter_bits: int = FILTER_BITS,
+    bits: int | None = None,
 ) -> DataFrame:
     """The documents, each text without the lines that an earlier document holds.
 
@@ -163,23 +179,26 @@ def drop_repeated_lines(
     of that name tells (lines, dropped).
     """
 
-    @F.pandas_udf("text string, lines long, dropped long")
-    def keep(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, keys in zip(texts, lost):
-            lines = (text or b"").split(b"\n")
-            gone = set() if keys is None else set(keys)
-            kept = [x for x in lines if line_key(x) not in gone] if gone else lines
-            rows.append((b"\n".join(kept).decode(errors="replace"), len(lines), len(lines) - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "lines", "dropped"])
-
-    lost = repeated_lines(docs, id_col, text_col, min_chars, filter_bits)
+    @F.pandas_udf("array<boolean>")
+    def stays(digests: pd.Series, lost: pd.Series) -> pd.Series:
+        gone = [None if x is None else set(x) for x in lost]
+        return pd.Series([None if g is None else [d not in g for d in own] for own, g in zip(digests, gone)], dtype=object)
+
+    # Digests stand for the confirmed lines: a set of them finds a line at once, however many a document loses.
+    digest = lambda key: F.md5(key.cast("binary"))
+    lost = repeated_lines(docs, id_col, text_col, min_chars, bits).groupBy("id").agg(F.collect_set(digest(F.col("key"))).alias("lost"))
     # The document travels as one column, so that its own columns may have any name.
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     doc = F.col("doc")
     joined = whole.join(lost, doc[id_col].eqNullSafe(F.col("id")), "left")
-    done = joined.select("doc", keep(doc[text_col].cast("binary"), F.col("keys")).alias("kept"))
-    columns = [F.col("kept.text").alias(c) if c == text_col else doc[c].alias(c) for c in docs.columns]
+    lines = lines_of(doc[text_col])
+    digests = F.when(F.col("lost").isNotNull(), F.transform(lines, lambda x: digest(line_key(x))))
+    marked = joined.select("doc", stays(digests, F.col("lost")).alias("stays"))
+    kept = F.filter(lines, lambda x, i: F.col("stays")[i])
+    text = F.when(F.col("stays").isNull(), F.coalesce(doc[text_col], F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == text_col else doc[c].alias(c) for c in docs.columns]
     if counts_col:
-        columns.append(F.struct("kept.lines", "kept.dropped").alias(counts_col))
-    return done.select(columns)
+        dropped = F.coalesce(F.size(F.filter("stays", lambda x: ~x)), F.lit(0))
+        counts = F.struct(F.size(lines).cast("long").alias("lines"), dropped.cast("long").alias("dropped"))
+        columns.append(counts.alias(counts_col))
+    return marked.select(columns)

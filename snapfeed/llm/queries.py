@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import hashlib
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,6 +17,7 @@ from snapfeed.llm import (
     archives, cover_tree, digests, divergence, importance, language, line_dedup, main_text, mixing, personal_data,
     segmentation, simhash, url_rules,
 )
+from snapfeed.llm.ordering import number_rows
 from snapfeed.session import new_work_path
 
 #: Host rules that stand above whatever is learned from labels.
@@ -94,75 +99,75 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
-def _with_next(docs: DataFrame, id_col: str, columns: list[str], together: int = 2000) -> DataFrame:
-    """Each row with a struct ``following``: ``columns`` of the next row by id; the first row follows the last.
-
-    Rows are dealt to ranges of about ``together`` ids; the first row of each
-    range also goes to the range before, so that no range has to wait for another.
-    """
-    ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("double").alias("id"))
-    parts = min(10_000, ids.count() // together + 1)
-    inner = ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    splits = [-float("inf"), *sorted(set(inner)), float("inf")]
-    if len(splits) < 3:
-        splits.insert(1, 0.0)
-    ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="_range", handleInvalid="keep").transform(
-        docs.withColumn("_id", F.col(id_col).cast("double"))
-    )
-    firsts = ranged.groupBy("_range").agg(F.min(id_col).alias("first")).orderBy("_range").collect()
-    before = {row["_range"]: firsts[i - 1]["_range"] for i, row in enumerate(firsts)}
-    starts = {row["_range"]: row["first"] for row in firsts}
-    lookup = lambda d: F.create_map([F.lit(x) for pair in d.items() for x in pair])[F.col("_range")]
-    if not firsts:
-        return docs.withColumn("following", F.struct(*columns))
-    guest = F.when(F.col(id_col).eqNullSafe(lookup(starts)), F.array(F.struct(lookup(before).alias("range"), F.lit(True).alias("guest"))))
-    dealt = ranged.withColumn(
-        "_at", F.explode(F.concat(F.array(F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))), F.coalesce(guest, F.array())))
-    )
-    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col(id_col).asc_nulls_last(), F.xxhash64(*columns))
-    return dealt.withColumn("following", F.lead(F.struct(*columns)).over(order)).where("not _at.guest").drop("_id", "_range", "_at")
-
-
-def _packed(text: Column) -> Column:
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        packer = zstandard.ZstdCompressor()
-        return texts.map(packer.compress)
-
-    return pack(text.cast("binary"))
+#: Documents whose successors are found together, and rows that a Python worker handles at once.
+NEIGHBOURS, ROWS = 10_000, 500
 
 
-def _unpacked(packed: Column) -> Column:
-    @F.pandas_udf("string")
-    def unpack(texts: pd.Series) -> pd.Series:
-        opener = zstandard.ZstdDecompressor()
-        return texts.map(lambda x: opener.decompress(x).decode(errors="replace"))
-
-    return unpack(packed)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows in small slices: only these become Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS).to_pylist()
 
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's digest, its likeness to the next document and to an edited copy of itself.
 
-    In the copy, the last quarter of the characters gives way to the start of the next document.
+    In the copy, the last quarter of the characters gives way to the start of the
+    next document by id; the first one follows the last. Rows that share an id
+    follow each other. A row without an id has no next document: its copy just
+    ends early, and ``near_next`` is null.
     """
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("binary").alias("text"))
     ranks = digests.rarity(digests.entropy_counts(docs))
-    # Texts are sorted by id once; packed, they take half the room on the way.
-    packed = digests.add_digests(docs, ranks).select("doc_id", _packed(F.col("text")).alias("packed"), "digest")
-    pairs = _with_next(packed, "doc_id", ["packed", "digest"]).select(
-        "doc_id", _unpacked(F.col("packed")).alias("text"), "digest",
-        F.struct(_unpacked(F.col("following.packed")).alias("text"), F.col("following.digest").alias("digest")).alias("following"),
+    # Every NEIGHBOURS-th id starts a range. A range's first rows also go to the range before, as the successors of its last.
+    ids = number_rows(docs.where("doc_id is not null").select("doc_id").distinct(), F.col("doc_id"))
+    starts = np.array(sorted(r[0] for r in ids.where(F.col("number") % NEIGHBOURS == 0).select("doc_id").collect()), np.int64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for rows in _slices(batches):
+            texts = [r["text"] or b"" for r in rows]
+            dealt = []
+            for row, text, digest in zip(rows, texts, digests.digests(texts, ranks)):
+                key, packed = row["doc_id"], packer.compress(text)
+                # Rows without an id need no neighbours and go anywhere.
+                at = -1 - zlib.crc32(text) % NEIGHBOURS if key is None else int(np.searchsorted(starts, key, "right")) - 1
+                dealt.append({"at": at, "guest": False, "doc_id": key, "packed": packed, "digest": digest})
+                if key is not None and key == starts[at]:
+                    dealt.append({**dealt[-1], "at": (at - 1) % len(starts), "guest": True})
+            yield pa.RecordBatch.from_pylist(dealt, dealt_schema)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = zstandard.ZstdDecompressor()
+        text_of = lambda packed: opener.decompress(packed).decode(errors="replace")
+        for rows in _slices(batches):
+            texts = [text_of(r["packed"]) for r in rows]
+            following = [None if r["doc_id"] is None else r["following"] for r in rows]
+            edited = [
+                (text[: len(text) - len(text) // 4] + (text_of(f["packed"])[: len(text) // 4] if f else "")).encode()
+                for text, f in zip(texts, following)
+            ]
+            yield pa.RecordBatch.from_pylist([
+                {
+                    "doc_id": row["doc_id"], "n_chars": len(text), "edited_sha256": hashlib.sha256(copy).hexdigest(),
+                    "fingerprint": digests.digest_text(row["digest"]), "edited_fingerprint": digests.digest_text(digest),
+                    "near_edited": digests.likeness(row["digest"], digest),
+                    "near_next": digests.likeness(row["digest"], f["digest"]) if f else None,
+                }
+                for row, text, f, copy, digest in zip(rows, texts, following, edited, digests.digests(edited, ranks))
+            ], compared_schema)
+
+    dealt_schema = pa.schema([("at", pa.int64()), ("guest", pa.bool_()), ("doc_id", pa.int64()), ("packed", pa.binary()), ("digest", pa.binary())])
+    texts, likenesses = ["edited_sha256", "fingerprint", "edited_fingerprint"], ["near_edited", "near_next"]
+    compared_schema = pa.schema(
+        [("doc_id", pa.int64()), ("n_chars", pa.int64()), *[(c, pa.string()) for c in texts], *[(c, pa.float64()) for c in likenesses]]
     )
-    size = F.length("text")
-    quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("following.text", F.lit(1), quarter))
-    done = digests.add_digests(pairs.withColumn("edited", edited), ranks, "edited", "edited_digest")
-    return done.select(
-        "doc_id", size.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.base64("digest").alias("fingerprint"), F.base64("edited_digest").alias("edited_fingerprint"),
-        digests.likeness_of(F.col("digest"), F.col("edited_digest")).alias("near_edited"),
-        digests.likeness_of(F.col("digest"), F.col("following.digest")).alias("near_next"),
+    dealt = docs.mapInArrow(deal, "at long, guest boolean, doc_id long, packed binary, digest binary")
+    order = Window.partitionBy("at").orderBy("guest", "doc_id", F.xxhash64("packed"))
+    paired = dealt.withColumn("following", F.lead(F.struct("packed", "digest")).over(order)).where("not guest")
+    return paired.select("doc_id", "packed", "digest", "following").mapInArrow(
+        compare, "doc_id long, n_chars long, " + ", ".join([*[f"{c} string" for c in texts], *[f"{c} double" for c in likenesses]])
     )
 
 

@@ -142,7 +142,7 @@ def test_repeated_lines(docs):
         for k in {key(x) for x in (text or "").split("\n")}:
             holders.setdefault(k, []).append(i)
     gone = {k: ids[0] for k, ids in holders.items() if len(k) >= 10 and len(ids) > 1}
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, counts_col="n", filter_bits=1 << 16).collect()}
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, counts_col="n", bits=1 << 16).collect()}
     for i, text in rows:
         lines = (text or "").split("\n")
         kept = [x for x in lines if gone.get(key(x), i) == i]
@@ -376,23 +376,56 @@ def test_queries_and_pipeline_on_odd_tables(spark, data_root):
     import corpus_pipeline
     from snapfeed.llm import queries
 
-    folder = os.path.join(data_root, "sf0.001")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").toPandas().sort_values("doc_id")
-    texts = [t or "" for t in docs["text"]]
-    want = {
-        i: hashlib.sha256((a[: len(a) - len(a) // 4] + b[: len(a) // 4]).encode()).hexdigest()
-        for i, a, b in zip(docs["doc_id"], texts, texts[1:] + texts[:1])
-    }
-    got = queries.document_digests(spark, folder).collect()
-    assert {r.doc_id: r.edited_sha256 for r in got} == want
+    folder = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").toPandas()
+    texts: dict = {}
+    for i, text in zip(rows["doc_id"], rows["text"]):
+        texts.setdefault(i, []).append(text or "")
     result = corpus_pipeline.run(spark, folder)
     kept = {r[0] for r in result.select("doc_id").distinct().collect()}
-    assert kept <= set(docs["doc_id"]) and len(kept) > 0.8 * len(docs)
+    assert kept <= set(texts) and len(kept) > 0.8 * len(texts)
+
+
+@pytest.mark.parametrize("together", [10_000, 7])
+def test_digests_of_edited_texts(spark, scratch_dir, monkeypatch, together):
+    from snapfeed.llm import queries
+
+    monkeypatch.setattr(queries, "NEIGHBOURS", together)
+    rows = [(i, t) for i, t, *_ in documents() if i is not None]
+    # One id twice, the same row three times, and rows without an id.
+    rows += [(5, "another text"), rows[9], rows[9], (None, rows[3][1]), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = queries.document_digests(spark, scratch_dir).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
+    edit = lambda a, b: hashlib.sha256((a[: len(a) - len(a) // 4] + b[: len(a) // 4]).encode()).hexdigest()
+    own: dict = {}
+    for i, t in rows:
+        own.setdefault(i, set()).add(t or "")
+    ids = sorted(i for i in own if i is not None)
+    following = {None: {""}} | {i: own[n] | (own[i] if i in (5, 9) else set()) for i, n in zip(ids, ids[1:] + ids[:1])}
+    prints = {}
+    for r in got:
+        assert r.edited_sha256 in {edit(a, b) for a in own[r.doc_id] for b in following[r.doc_id]}
+        assert (r.near_next is None) == (r.doc_id is None) and 0 <= r.near_edited <= 1
+        prints.setdefault(r.doc_id, set()).add(r.fingerprint)
+    assert prints[None] == prints[3] | {""}
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    rows = [(i, t, "en", s, 1, "k", "p", "l", "d") for i, t, s, *_ in documents()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, key int, _key string, _place string, _language string, doc string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        assert {tuple(r) for r in kept.select("key", "_key", "_place", "_language", "doc").collect()} == {(1, "k", "p", "l", "d")}, name
+        assert stage(spark, docs.limit(0), "").count() == 0, name
 
 
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
-    assert line_dedup.drop_repeated_lines(none, filter_bits=1 << 16).count() == 0
+    assert line_dedup.drop_repeated_lines(none, bits=1 << 16).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert cover_tree.near_embeddings(vectors).count() == 0
