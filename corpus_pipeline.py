@@ -14,12 +14,15 @@ from snapfeed.llm import language, line_dedup, mixing, segmentation, simhash
 from snapfeed.session import new_work_path
 
 
+def _whole(docs: DataFrame, *read: str) -> DataFrame:
+    """Each document as one column ``doc``, so that its own columns may have any name, beside those that a stage reads."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *[docs[c] for c in read])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised, which ``lang`` then names; rejected ones go."""
-    found = language.identify(docs, language.train(docs), out_col="_language")
-    return found.where("not _language.rejected").select(
-        *[F.col("_language.lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
-    )
+    found = language.identify(_whole(docs, "text"), language.train(docs)).where("not language.rejected")
+    return found.select(*[F.col("language.lang").alias("lang") if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,17 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without an id can't be told apart by it and stay.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(keyed, id_col="_key", shingle_words=4, max_bits=4)
-    later = groups.where("_key <> component_id").select("_key").distinct()
-    named = keyed.where("_key is not null").join(later, "_key", "left_anti").dropDuplicates(["_key"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    keyed = _whole(docs, "doc_id", "text").select("doc", "text", key.alias("key"))
+    groups = simhash.near_duplicates(keyed, id_col="key", shingle_words=4, max_bits=4)
+    later = groups.where("key <> component_id").select("key").distinct()
+    named = keyed.where("key is not null").join(later, "key", "left_anti").dropDuplicates(["key"])
+    return named.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order of the mix: files and rows read in order keep the target weights."""
-    placed = mixing.mix_sources(docs, place_col="_place").withColumn("_place", F.col("_place.position"))
-    return placed.repartitionByRange("_place").sortWithinPartitions("_place").drop("_place")
+    placed = mixing.mix_sources(_whole(docs, "doc_id", "source")).select("doc", F.col("place.position").alias("position"))
+    return placed.repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
 
 
 def sample_encodings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
