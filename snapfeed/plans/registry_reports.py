@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.functions.text import field, parent_dir_name, parse_integer, present_or_null
-from snapfeed.operators import linkage, proposals, reconciliation
+from snapfeed.operators import composite_keys, linkage, proposals, reconciliation, suggestions
 from snapfeed.operators.feeds import clean_lines, layouts_frame, standard_body
 from snapfeed.operators.snapshots import VERSION_COLUMN
 from snapfeed.plans.feed_reports import person_records
+from snapfeed.plans.people_reports import latest_rows
 from snapfeed.plans.tables import read_table
 
 
@@ -40,3 +41,19 @@ def feed_spec_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best-attested record for each person whom snapshot, feeds and contacts describe."""
     return linkage.master_records(linkage.link_records(person_records(spark, data_dir)))
+
+
+def correction_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known people for each name in corrections and contacts that the registry lacks."""
+    bearers = [
+        read_table(spark, data_dir, table).select("name", F.lit(int(table == "person_corrections")).alias("c"), F.lit(int(table == "contact_records")).alias("k"))
+        for table in ("person_corrections", "contact_records")
+    ]
+    rows = bearers[0].unionAll(bearers[1]).groupBy("name").agg(F.sum("c").alias("corrections"), F.sum("k").alias("contacts"))
+    return suggestions.suggest_names(rows, latest_rows(read_table(spark, data_dir, "person_snapshot"))).join(rows, "name")
+
+
+def feed_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest column sets that identify each feed's records."""
+    _, body = standard_body(clean_lines(read_table(spark, data_dir, "feed_lines")), layouts_frame(spark), skip_blank=True)
+    return composite_keys.composite_keys(body)
