@@ -11,12 +11,13 @@ rarer than in nearly all correctly labelled texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
@@ -150,11 +151,19 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
                 for piece in (text, b" ".join(words[at : at + 8])):
                     buckets, n = np.unique(subwords(piece), return_counts=True)
                     if len(buckets):
-                        yield pd.DataFrame({"lang": [lang], "buckets": [buckets.astype("<i4").tobytes()], "shares": [(n / n.sum()).astype("<f4").tobytes()]})
+                        # Sorted buckets as steps, and small counts: they pack to a fraction of their size.
+                        packed = zlib.compress(np.diff(buckets.astype("<u2"), prepend=np.uint16(0)).tobytes() + n.astype("<u4").tobytes(), 1)
+                        yield pd.DataFrame({"lang": [lang], "packed": [packed]})
 
     columns = chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    rows = columns.mapInPandas(shares, "lang string, buckets binary, shares binary").collect()
-    found = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in rows)
+
+    def unpacked(row: Row) -> tuple[str, bytes, bytes]:
+        data = zlib.decompress(row["packed"])
+        size = len(data) // 6
+        buckets, n = np.cumsum(np.frombuffer(data, "<u2", size), dtype="<u2"), np.frombuffer(data, "<u4", size, 2 * size)
+        return row["lang"], buckets.astype("<i4").tobytes(), (n / n.sum()).astype("<f4").tobytes()
+
+    found = sorted(unpacked(row) for row in columns.mapInPandas(shares, "lang string, packed binary").collect())
     if not found:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), -np.inf, np.zeros((BUCKETS, 1), np.float32))
     return fit([(lang, np.frombuffer(b, "<i4"), np.frombuffer(s, "<f4")) for lang, b, s in found])

@@ -7,9 +7,12 @@ weights add up to one, so after any number of slots each source has delivered
 its share to within less than one block.
 
 Weights are whole shares, hence the schedule repeats after as many slots as
-there are shares. One such period is worked out; a document's slot then follows
-from its rank within its source. Nothing is dropped or repeated: once a source
-has no more documents its slots stay empty and the others go on in order.
+there are shares. One such period is worked out. Sources with equal shares are
+scheduled as one and take turns in its slots, which keeps each of them to within
+one block as well; so thousands of small sources cost no more than a few. A
+document's slot follows from its rank within its source. Nothing is dropped or
+repeated: once a source has no more documents its slots stay empty and the others
+go on in order.
 """
 
 from __future__ import annotations
@@ -20,6 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snapfeed.session import materialize
+
+#: Fewest shares of the smallest source: the period grows with the inverse of the smallest weight.
+LEAST_SHARE = 8
+#: Most slots of a period. Only a source below LEAST_SHARE / MOST_SLOTS of the mix has its weight rounded more coarsely.
+MOST_SLOTS = 100_000
 #: Documents ranked together in one task; a larger source is ranked in several parts.
 PART_ROWS = 2_000
 
@@ -34,19 +43,27 @@ def source_shares(
             raise ValueError("shares must be whole numbers of at least 1")
         given = F.create_map([F.lit(x) for pair in shares.items() for x in pair]) if shares else F.lit(None)
         return counted.withColumn("share", F.coalesce(given[F.col("source").cast("string")] if shares else given, F.lit(1)).cast("long"))
-    size = F.pow("rows", F.lit(temperature))
+    sized = counted.withColumn("size", F.pow("rows", F.lit(temperature)))
     everything = Window.partitionBy()  # one row for each source
-    return counted.withColumn("share", F.greatest(F.lit(1), F.round(size / F.sum(size).over(everything) * total)).cast("long"))
+    every = F.sum("size").over(everything)
+    unit = F.least(F.greatest(F.lit(total) / every, F.lit(LEAST_SHARE) / F.min("size").over(everything)), F.lit(MOST_SLOTS) / every)
+    return sized.withColumn("share", F.greatest(F.lit(1), F.round(F.col("size") * unit)).cast("long")).drop("size")
+
+
+def turns(shares: DataFrame) -> DataFrame:
+    """Each source with its turn among the ``members`` that have the same ``share``."""
+    alike = Window.partitionBy("share")
+    return shares.withColumn("turn", F.row_number().over(alike.orderBy("source")) - 1).withColumn("members", F.count(F.lit(1)).over(alike))
 
 
 def period(shares: DataFrame) -> DataFrame:
-    """One period of the earliest-deadline-first schedule: (source, rows, share, period, slots).
+    """One period of the earliest-deadline-first schedule: (of_share, at, slot, period).
 
-    ``slots`` are the slots of a source's blocks within the period, ascending.
-    The shares' sum should stay in the thousands, as slots are served in order.
+    Slot number ``at`` of all slots that the sources with ``of_share`` shares get.
     """
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("source", "rows", "share"))).alias("s")).withColumn(
-        "period", F.expr("aggregate(s, 0L, (n, x) -> n + x.share)")
+    joint = shares.groupBy("share").agg((F.count(F.lit(1)) * F.col("share")).alias("joint"))
+    one = joint.agg(F.array_sort(F.collect_list(F.struct("share", "joint"))).alias("s")).withColumn(
+        "period", F.expr("aggregate(s, 0L, (n, x) -> n + x.joint)")
     )
     served = one.where("period > 0").withColumn(
         "served",
@@ -57,8 +74,8 @@ def period(shares: DataFrame) -> DataFrame:
               (acc, slot) -> transform(
                 array(array_min(filter(
                   transform(s, (x, i) -> named_struct(
-                    'deadline', if((acc.done[i] * period) div x.share <= slot,
-                                   ((acc.done[i] + 1) * period + x.share - 1) div x.share, null),
+                    'deadline', if((acc.done[i] * period) div x.joint <= slot,
+                                   ((acc.done[i] + 1) * period + x.joint - 1) div x.joint, null),
                     'i', i)),
                   job -> job.deadline is not null)).i),
                 pick -> named_struct(
@@ -66,11 +83,17 @@ def period(shares: DataFrame) -> DataFrame:
                   'order', array_append(acc.order, pick)))[0],
               acc -> acc.order)"""),
     )
-    return served.select(
-        "period", "served", F.posexplode("s").alias("i", "of")
-    ).select(
-        "of.*", "period", F.expr("filter(transform(served, (x, slot) -> if(x = i, slot, null)), slot -> slot is not null)").alias("slots")
-    )
+    slots = served.select("s", "period", F.posexplode("served").alias("slot", "i"))
+    number = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
+    return slots.select(F.expr("s[i].share").alias("of_share"), number.cast("long").alias("at"), F.col("slot").cast("long").alias("slot"), "period")
+
+
+def scheduled(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Rows (block, share, turn, members) with the ``slot`` in which a source delivers that block."""
+    joint = F.col("block") * F.col("members") + F.col("turn")
+    dealt = rows.withColumn("joint", joint).withColumn("in_turn", F.expr("joint % (share * members)"))
+    met = dealt.join(F.broadcast(slots), (F.col("share") == F.col("of_share")) & (F.col("in_turn") == F.col("at")))
+    return met.withColumn("slot", F.expr("joint div (share * members) * period + slot")).drop("joint", "in_turn", "of_share", "at")
 
 
 def mix_sources(
@@ -96,11 +119,11 @@ def mix_sources(
     ascending, with gaps where a source has run out. Within a source, documents
     follow the hash of their id.
     """
-    plan = period(source_shares(docs, source_col, shares, temperature, total_shares))
+    plan = materialize(turns(source_shares(docs, source_col, shares, temperature, total_shares)))
+    slots = materialize(period(plan))
     # The first slot that some source can no longer fill: from there on the mix is not complete.
-    used = F.expr("cast(ceil(rows / {0}) as long)".format(block_docs))
-    ends = (used.cast("long") / F.col("share")).cast("long") * F.col("period") + F.element_at("slots", (used % F.col("share") + 1).cast("int"))
-    plan = plan.withColumn("end", F.min(ends).over(Window.partitionBy()))
+    used = plan.withColumn("block", F.expr(f"cast(ceil(rows / {block_docs}) as long)"))
+    end = scheduled(used, slots).agg(F.min("slot")).first()[0] or 0
     largest = docs.groupBy(source_col).count().agg(F.max("count")).first()[0] or 0
     parts = -(-largest // PART_ROWS) or 1
 
@@ -109,7 +132,7 @@ def mix_sources(
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     starts = starts.join(plan, starts["source"].eqNullSafe(plan["source"])).select(
-        starts["source"], F.col("part").alias("of_part"), "start", "share", "period", "slots", "end"
+        starts["source"], F.col("part").alias("of_part"), "start", "share", "turn", "members"
     )
 
     # The document travels as one column, so that its own columns may have any name.
@@ -119,10 +142,10 @@ def mix_sources(
     ranked = whole.withColumn("rank", F.row_number().over(own) - 1)
     placed = ranked.join(starts, name.eqNullSafe(F.col("source")) & (F.col("part") == F.col("of_part")))
     placed = placed.withColumn("rank", F.col("rank") + F.col("start")).withColumn("block", F.expr(f"rank div {block_docs}"))
-    placed = placed.withColumn("slot", F.expr("(block div share) * period + slots[cast(block % share as int)]"))
+    placed = scheduled(placed, slots)
     place = F.expr(f"""
         named_struct(
           'position', slot * {block_docs} + rank % {block_docs}, 'slot', slot, 'block', block,
           'release', (block * period) div share, 'deadline', ((block + 1) * period + share - 1) div share,
-          'share', share, 'period', period, 'complete', slot < end)""")
+          'share', share, 'period', period, 'complete', slot < {end})""")
     return placed.select(*[F.col("doc")[c].alias(c) for c in docs.columns], place.alias(place_col))

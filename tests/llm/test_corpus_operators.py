@@ -227,6 +227,22 @@ def test_mix_deviates_less_than_a_block(spark, shares):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_large_source_keeps_its_weight_among_thousands_of_small_ones(spark):
+    small = 3000
+    docs = spark.range(3 * small).selectExpr("id AS doc_id", f"if(id < {small}, 'hot', concat('s', id % {small})) AS source")
+    got = mixing.mix_sources(docs, temperature=0.5, block_docs=1).where("place.complete").select("source", "place.slot").collect()
+    assert len(got) > small
+    whole = small * 2**0.5 + small**0.5
+    weight = {r.source: (small if r.source == "hot" else 2) ** 0.5 / whole for r in got}
+    served = Counter()
+    for n, (slot, source) in enumerate(sorted((r.slot, r.source) for r in got)):
+        assert slot == n
+        served[source] += 1
+        # Rounding the weights to whole shares adds less than a tenth of a block.
+        assert abs(served[source] - weight[source] * (n + 1)) < 1.1 and abs(served["hot"] - weight.get("hot", 0) * (n + 1)) < 1.1
+    assert len(served) == small + 1
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up sentences of each language's common words.
     common = {"en": "the of and to in that is was for on with", "de": "der die und das nicht ist ein mit auf sich", "fr": "le la les et des est pas que une dans"}
