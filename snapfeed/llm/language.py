@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -176,9 +177,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_
     score 0, and rejected. So are texts in a language that the model has not learned.
     """
 
-    @F.pandas_udf("lang string, score double, familiarity double")
-    def best(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.judge(text or b"") for text in texts], columns=["lang", "score", "familiarity"])
+    @F.arrow_udf("lang string, score double, familiarity double")
+    def best(texts: pa.Array) -> pa.Array:
+        # Only a few texts become Python objects at a time.
+        judged = [model.judge(text or b"") for at in range(0, len(texts), 500) for text in texts.slice(at, 500).to_pylist()]
+        kinds = {"lang": pa.string(), "score": pa.float64(), "familiarity": pa.float64()}
+        return pa.StructArray.from_arrays([pa.array([j[i] for j in judged], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
     known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     marked = docs.withColumn(out_col, F.struct(known.alias("known"), best(F.col(text_col).cast("binary")).alias("best")))
