@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfeed.functions.text import col_
 from snapfeed.session import materialize
 
 _log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def top_names(df: DataFrame, k: int = 20) -> DataFrame:
 
 def normalized_name(c="name"):
     """Name with surrounding white space removed, lower-cased by Unicode rules."""
-    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", ""))
 
 
 def name_variants(df: DataFrame) -> DataFrame:

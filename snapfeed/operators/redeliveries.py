@@ -1,4 +1,4 @@
-"""Find files that were delivered again with some lines changed."""
+"""Find files that were delivered again, unchanged or with some lines changed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snapfeed.session import materialize
+from snapfeed.session import bounded_broadcast, materialize
+
+
+def exact_redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files delivered again under another name with exactly the same content.
+
+    Output: feed_name, file_name and original_file, the earliest of the group.
+    Files are grouped by a content fingerprint (line count, total length and
+    two independent order-sensitive hashes of (line_no, line)), then every
+    candidate is verified line by line against its group's original, so the
+    result is exact. No file's content is ever gathered into one row.
+    """
+    files = files.select("file_name", "feed_name", "delivered_at")
+    lines = lines.select("file_name", "line_no", "line")
+    prints = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.length("line")).alias("len"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
+        F.sum(F.hash("line_no", "line").cast("decimal(38,0)")).alias("h2"),
+    )
+    fp = files.join(prints, "file_name")
+    key = ["feed_name", "n", "len", "h1", "h2"]
+    originals = fp.groupBy(*key).agg(
+        F.min(F.struct("delivered_at", "file_name")).alias("first"),
+        F.count(F.lit(1)).alias("group_size"),
+    ).where(F.col("group_size") > 1)
+    candidates = fp.join(originals, key).where(F.col("file_name") != F.col("first.file_name")).select(
+        "feed_name", "file_name", F.col("first.file_name").alias("original_file"), "n"
+    )
+    cand_b, _ = bounded_broadcast(candidates)
+    # Verify: every line of the candidate equals the original's line at the same position.
+    mine = lines.join(cand_b.select("file_name", "original_file"), "file_name")
+    # Only the originals' lines are needed on the other side.
+    originals_b = cand_b.select(F.col("original_file").alias("file_name")).distinct()
+    theirs = lines.join(originals_b, "file_name", "left_semi").select(
+        F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("orig_line")
+    )
+    matched = (
+        mine.join(theirs, ["original_file", "line_no"])
+        .where(F.col("line") == F.col("orig_line"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("same"))
+    )
+    return cand_b.join(matched, "file_name").where(F.col("same") == F.col("n")).select(
+        "feed_name", "file_name", "original_file"
+    )
 
 
 def similar_files(files: DataFrame, content: DataFrame, percent: int = 80) -> DataFrame:

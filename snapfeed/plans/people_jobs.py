@@ -12,16 +12,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.functions.text import field, present_or_null
+from snapfeed.functions.text import field, parse_integer, present_or_null
 from snapfeed.operators import checks
+from snapfeed.operators.change_sets import ADDITION, CORRECTION, derive_changes, newest_per_name
 from snapfeed.operators.changes import apply_corrections
 from snapfeed.operators.feeds import body_lines, clean_lines
 from snapfeed.operators.snapshots import PEOPLE_SCHEMA, VERSION_COLUMN, VersionedTable, VersionError
 from snapfeed.operators.specs import parsed_specs
+from snapfeed.session import materialize
 from snapfeed.sources.catalog import append_query_result, external_table
 from snapfeed.sources.delimited import parse_delimited, read_text_lines, sink_delimited
 from snapfeed.sources.parquet import complete_rows, incomplete_rows, sink_parquet_required
@@ -126,6 +128,31 @@ def change_run(
     return table.scan().where(v.isin(add_version, fix_version))
 
 
+def stage_changes(lines: DataFrame, current: DataFrame, additions_table: str, corrections_table: str, batch_version: str) -> DataFrame:
+    """Stage what a raw people extract changes against the latest version ``current``.
+
+    Of the extract's lines with the same name the last one of the greatest file name
+    counts; lines without a name or with the placeholder name are left out. Additions
+    become batch ``batch_version`` of one catalog table and corrections the next batch
+    of another, so :func:`replay_batches` applies them in this order. A batch that is
+    staged already stays as it is, so a stopped run can be repeated. Returns the staged
+    changes with their ``kind``.
+    """
+    spark = lines.sparkSession
+    parsed = parse_delimited(lines, PEOPLE_SCHEMA, keep=["file_name", "line_no"]).where("name <> 'UNASSIGNED'")
+    changes = materialize(derive_changes(newest_per_name(parsed, DATA_COLUMNS, ["file_name", "line_no"]), current))
+    staged = []
+    for kind, table, batch in (
+        (ADDITION, additions_table, batch_version), (CORRECTION, corrections_table, str(int(batch_version) + 1))
+    ):
+        in_batch = F.col("batch_version") == F.lit(batch)
+        if not spark.catalog.tableExists(table) or spark.table(table).where(in_batch).isEmpty():
+            rows = changes.where(F.col("kind") == kind).select(F.lit(batch).alias("batch_version"), *DATA_COLUMNS)
+            rows.write.mode("append").saveAsTable(table)
+        staged.append(spark.table(table).where(in_batch).select(F.lit(kind).alias("kind"), *DATA_COLUMNS))
+    return staged[0].unionByName(staged[1])
+
+
 @dataclass(frozen=True)
 class Batch:
     version: str
@@ -244,6 +271,39 @@ def count_audit(spark: SparkSession, sources: dict[str, DataFrame], target: str)
 
 
 # ------------------------------------------------------- feed-driven loads
+def full_record() -> list[Column]:
+    """The person in the ``fields`` of a people_full line."""
+    value = lambda n: present_or_null(field("fields", n))
+    return [
+        value(2).alias("name"),
+        parse_integer(value(3), "int").alias("age"),
+        value(4).alias("gender"),
+        value(5).alias("address"),
+        parse_integer(value(6), "bigint").alias("phone_num"),
+    ]
+
+
+def delta_record() -> list[Column]:
+    """The person in the ``fields`` of a people_delta line, which has no age and no gender."""
+    phone = present_or_null(field("fields", 4))
+    return [
+        present_or_null(field("fields", 2)).alias("name"),
+        F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("gender"),
+        present_or_null(field("fields", 3)).alias("address"),
+        F.when(phone.rlike(r"^[0-9]+$"), phone.try_cast("bigint")).alias("phone_num"),
+    ]
+
+
+def newest_deltas(records: DataFrame) -> DataFrame:
+    """One correction for each name, from the latest header date, file name and line; all records without a name.
+
+    ``records`` has the people columns, header_date, file_name and line_no.
+    """
+    named = newest_per_name(records, DATA_COLUMNS, ["header_date", "file_name", "line_no"])
+    return named.unionByName(records.where("name is null").select(*DATA_COLUMNS))
+
+
 def gated_feed_load(
     table: VersionedTable,
     specs: DataFrame,
@@ -268,20 +328,7 @@ def gated_feed_load(
     parsed = parsed_specs(specs).where(F.col("feed_name") == feed)
     cleaned = clean_lines(lines)
     info = checks.feed_file_info(parsed, files, cleaned).join(passing.select("file_name"), "file_name")
-    body = body_lines(cleaned, info)
-    from snapfeed.functions.text import parse_integer
-
-    def f(n):
-        return present_or_null(field("fields", n))
-
-    rows = body.select(
-        f(2).alias("name"),
-        parse_integer(f(3), "int").alias("age"),
-        f(4).alias("gender"),
-        f(5).alias("address"),
-        parse_integer(f(6), "bigint").alias("phone_num"),
-    )
-    append_version(table, rows, version)
+    append_version(table, body_lines(cleaned, info).select(*full_record()), version)
     return table.read_with_version(version), held
 
 
@@ -309,27 +356,7 @@ def feed_upsert(table: VersionedTable, lines: DataFrame, version: str, feed_dir:
         F.lit("|").alias("delimiter"),
     )
     body = body_lines(cleaned, info, skip_blank=True)
-    phone = present_or_null(field("fields", 4))
-    recs = body.select(
-        present_or_null(field("fields", 2)).alias("name"),
-        present_or_null(field("fields", 3)).alias("address"),
-        F.when(phone.rlike(r"^[0-9]+$"), phone.try_cast("bigint")).alias("phone_num"),
-        "header_date",
-        "file_name",
-        "line_no",
-    )
-    order = F.struct("header_date", "file_name", "line_no")
-    named = recs.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.max_by(F.struct("address", "phone_num"), order).alias("r")
-    ).select("name", "r.address", "r.phone_num")
-    unnamed = recs.where(F.col("name").isNull()).select("name", "address", "phone_num")
-    corrections = named.unionByName(unnamed).select(
-        "name",
-        F.lit(None).cast("int").alias("age"),
-        F.lit(None).cast("string").alias("gender"),
-        "address",
-        "phone_num",
-    )
+    corrections = newest_deltas(body.select(*delta_record(), "header_date", "file_name", "line_no"))
     version = table.next_version(version)
     result = apply_corrections(table.read(), corrections, ["name"])
     table.overwrite(result, version)

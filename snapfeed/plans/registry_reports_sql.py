@@ -49,3 +49,23 @@ SELECT feed_name, delimiter, CAST(1 + length(delimiter) AS INTEGER) AS header_da
        coalesce((SELECT list(CAST(c AS INTEGER) ORDER BY c) FROM votes JOIN v USING (feed_name) WHERE feed_name = t.feed_name AND 2 * uniq >= voters), []) AS unique_columns,
        CAST((SELECT arg_min(c, (-summed, c)) FROM votes WHERE feed_name = t.feed_name AND summed > 0) AS INTEGER) AS sum_column
 FROM t"""
+
+PEOPLE_CHANGE_SET_SQL = r"""
+WITH l AS (SELECT file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM person_csv_lines),
+t AS (SELECT file_name, line_no, list_transform(f, lambda v: CASE WHEN v NOT IN ('', '\N') THEN v END) AS f
+      FROM l WHERE len(f) > 1 OR trim(f[1]) <> ''),
+p AS (SELECT f[1] AS name, f[3] AS gender, f[4] AS address,
+             CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age,
+             CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS phone_num
+      FROM t WHERE f[1] <> 'UNASSIGNED'
+      QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_name DESC, line_no DESC) = 1),
+b AS (SELECT * FROM person_snapshot
+      WHERE as_of_date = (SELECT arg_max(as_of_date, CAST(as_of_date AS DECIMAL(38,0))) FROM person_snapshot)),
+c AS (SELECT p.name,
+             CASE WHEN bool_or(b.age IS DISTINCT FROM p.age) THEN any_value(p.age) END AS age,
+             CASE WHEN bool_or(b.gender IS DISTINCT FROM p.gender) THEN any_value(p.gender) END AS gender,
+             CASE WHEN bool_or(b.address IS DISTINCT FROM p.address) THEN any_value(p.address) END AS address,
+             CASE WHEN bool_or(b.phone_num IS DISTINCT FROM p.phone_num) THEN any_value(p.phone_num) END AS phone_num
+      FROM p JOIN b ON b.name = p.name GROUP BY p.name)
+SELECT 'addition' AS kind, name, age, gender, address, phone_num FROM p WHERE name NOT IN (SELECT name FROM b WHERE name IS NOT NULL)
+UNION ALL SELECT 'correction', * FROM c WHERE coalesce(age::VARCHAR, gender, address, phone_num::VARCHAR) IS NOT NULL"""

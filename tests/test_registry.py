@@ -17,6 +17,7 @@ from snapfeed.plans import registry_reports_sql as rs
 
 CASES = {
     "feed_registry_reconciliation": (rr.feed_registry_reconciliation, rs.FEED_REGISTRY_RECONCILIATION_SQL),
+    "people_change_set": (rr.people_change_set, rs.PEOPLE_CHANGE_SET_SQL),
     "feed_spec_proposal": (rr.feed_spec_proposal, rs.FEED_SPEC_PROPOSAL_SQL),
 }
 
@@ -156,3 +157,45 @@ def test_every_named_record_counts_once_in_the_masters(spark, sf001):
         wanted[person] = (best, own["copies"].sum())
     got = {r.person: (r.name, r.records) for r in rr.people_master_records(spark, sf001).select("person", F.col("name"), "records").collect()}
     assert got == wanted
+
+
+# -------------------------------------------------------------- change sets
+def test_staged_changes_leave_nothing_to_change_once_applied(spark, sf001):
+    from snapfeed.operators.snapshots import VersionedTable
+    from snapfeed.plans import people_jobs
+    from snapfeed.plans.tables import read_table
+    from snapfeed.session import new_work_path
+
+    table = VersionedTable(spark, new_work_path(spark, "changes"))
+    read_table(spark, sf001, "person_snapshot").write.partitionBy("as_of_date").parquet(table.root)
+    extract = read_table(spark, sf001, "person_csv_lines")
+    names = [f"changes_{kind}_{uuid.uuid4().hex[:8]}" for kind in ("additions", "corrections")]
+    staged = people_jobs.stage_changes(extract, table.read(), *names, "1800000000000").count()
+    # Staging the same batch again changes nothing.
+    assert people_jobs.stage_changes(extract, table.read(), *names, "1800000000000").count() == staged > 0
+    people_jobs.replay_batches(table, spark.table(names[0]), spark.table(names[1]))
+    assert table.latest_version() == "1800000000001"
+    assert people_jobs.stage_changes(extract, table.read(), *[n + "_later" for n in names], "1800000000002").count() == 0
+
+
+def test_a_correction_holds_only_what_differs_in_some_row(spark):
+    from snapfeed.operators.change_sets import derive_changes
+
+    columns = "name string, age int, address string"
+    current = spark.createDataFrame([("Ann", 1, "x"), ("Ann", 1, None), ("Bob", 2, "y"), (None, 3, "z"), ("Cid", None, "w")], columns)
+    extract = spark.createDataFrame([("Ann", 1, "x"), ("Bob", 2, None), ("Cid", 5, "w"), ("ann", None, None)], columns)
+    got = {tuple(r) for r in derive_changes(extract, current).collect()}
+    assert got == {("correction", "Ann", None, "x"), ("correction", "Cid", 5, None), ("addition", "ann", None, None)}
+
+
+# ------------------------------------------------------------------- access
+def test_access_report_compares_names_and_keeps_every_copy(spark):
+    from snapfeed.operators import access
+
+    asked = access.asked_people(spark.createDataFrame([(" ÄNN\t",), ("änn",), (None,), (" ",), ("Unassigned",)], "name string"))
+    rows = [("Änn", 1), ("Änn", 1), ("Ann", 2), (None, 3), ("", 4), ("UNASSIGNED", 5), ("änn ", None)]
+    table = spark.createDataFrame(rows, "name string, id long")
+    got = access.records_held(asked, table, "t", F.col("name"), F.array("name", F.col("id").cast("string")), F.col("id"))
+    assert Counter((r.person, r.source, r.place, r.line_no, *r.held) for r in got.collect()) == {
+        ("änn", "t", "1", None, "Änn", "1"): 2, ("änn", "t", None, None, "änn ", None): 1,
+    }
