@@ -2,7 +2,9 @@
 
 The first pass judges each block alone: by the share of its text in links, the
 share of stop words and its length. Blocks that this leaves open take the label
-of the nearest decided neighbours in the second pass. Menus, forms, notices and
+of the nearest decided neighbours in the second pass. Where no block has enough
+stop words, the page is in a language without a list here, and length and
+punctuation decide instead. Menus, forms, notices and
 the like are told by their elements and class names before that, and where a
 page marks its article, what lies outside is not main text.
 """
@@ -45,6 +47,12 @@ BESIDE = re.compile(
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: A class that only says what lies next to the element, such as "with-sidebar".
+LAYOUT = re.compile(r"(?:with|without|has|have|no)[_-]", re.I)
+#: Elements that a form holds only if it wraps the whole page.
+PAGE_PARTS = frozenset("article main h1".split())
+#: The end of a sentence, in any script.
+SENTENCE_END = re.compile(r"[.!?…](?:\W|$)|[。！？।؟۔]")
 #: Blocks that end where the next of their kind begins, if not before.
 UNCLOSED = frozenset("dd dt li option p td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,6 +62,12 @@ MANY_LINKS, FEW_STOPS, MANY_STOPS = 0.5, 0.1, 0.25
 GOOD, BAD, OPEN = 1, 0, None
 
 
+def _named_beside(attrs: list) -> bool:
+    """Whether a class or the id of an element tells that it lies beside the article."""
+    names = [name for k, v in attrs if k in ("class", "id") and v for name in v.split()]
+    return any(BESIDE.search(name) and not LAYOUT.match(name) for name in names)
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks (text, characters in links, inside an article)."""
 
@@ -100,16 +114,25 @@ class _Blocks(HTMLParser):
             self.around, self.within = self.block, []
         if tag in VOID or tag in ("p", "a", "b", "i", "li"):
             # Often left open; a class still hides what such an element holds if it is closed.
-            if tag in VOID or not any(k in ("class", "id") and v and BESIDE.search(v) for k, v in attrs):
+            if tag in VOID or not _named_beside(attrs):
                 return
-        beside = tag in NEVER or (tag == "header" and not self.article) or any(
-            k in ("class", "id") and v and BESIDE.search(v) for k, v in attrs if tag not in ("html", "body", "article", "main")
+        if tag in PAGE_PARTS:
+            self.show_forms()
+        beside = tag in NEVER or (tag == "header" and not self.article) or (
+            tag not in ("html", "body", "article", "main") and _named_beside(attrs)
         ) or any(k == "hidden" or (k == "role" and v in ("navigation", "banner", "complementary", "contentinfo")) for k, v in attrs)
         article = tag in ("article", "main")
         self.open.append((tag, beside, article))
         self.hidden += beside
         self.article += article
 
+    def show_forms(self) -> None:
+        """Forms around this place wrap the page; what they hold from here on is not hidden by them."""
+        for i, (tag, beside, article) in enumerate(self.open):
+            if tag == "form" and beside:
+                self.open[i] = (tag, False, article)
+                self.hidden -= 1
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block(tag)
@@ -141,6 +164,13 @@ def _judge(text: str, linked: int, in_article: bool) -> int | None:
     return BAD if len(text) >= SHORT and stops < FEW_STOPS and not in_article else OPEN
 
 
+def _judge_by_length(text: str, linked: int, in_article: bool) -> int | None:
+    """First pass where stop words tell nothing."""
+    if linked > MANY_LINKS * len(text):
+        return BAD
+    return GOOD if len(text) >= SHORT and SENTENCE_END.search(text) else OPEN
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, one line each, in page order; empty if there are none.
 
@@ -155,6 +185,8 @@ def main_text(html: str | None) -> str:
     page.flush()
     blocks = [b for b in page.blocks if b[2]] or page.blocks
     first = [_judge(*b) for b in blocks]
+    if GOOD not in first:
+        first = [_judge_by_length(*b) for b in blocks]
     before, label = [], OPEN
     for x in first:
         label = x if x is not OPEN else label

@@ -367,6 +367,27 @@ def test_links_left_open_end_with_their_block():
     assert main_text.main_text(card) == prose
 
 
+def test_wrapped_articles_and_other_languages_keep_their_text():
+    # Pages made up for the test.
+    prose = "The water is hot and the toast is on the plate for all of us to eat in the garden with the others."
+    side = f'<div class="left-sidebar"><p>{prose}</p></div>'
+    pages = [
+        f'<div class="content with-sidebar"><article><p>{prose}</p></article>{side}</div>',
+        f'<form id=aspnet><div class=menu>Home</div><article><p>{prose}</p></article></form>',
+        f'<form action=/><h1>Tea</h1><p>{prose}</p><textarea>{prose}</textarea></form>',
+        f'<p>{prose}</p><form><p>{prose}</p><input name=mail></form>',
+    ]
+    assert [main_text.main_text(x) for x in pages] == [prose, prose, f"Tea\n{prose}", prose]
+    foreign = [
+        "Woda w czajniku jest gorąca, chleb leży już na talerzu, wszyscy siedzą w ogrodzie i czekają cierpliwie na śniadanie.",
+        "やかんのお湯はもう熱く、皿の上には焼きたてのパンが並んでいて、家族はみんな庭に座って朝ごはんを静かに待っています。" * 2,
+    ]
+    for text in foreign:
+        links = "".join(f"<li><a href=/{i}>{text[:30]}</a></li>" for i in range(9))
+        assert main_text.main_text(f"<ul>{links}</ul><h1>{text[:9]}</h1><p>{text}</p><div class=footer>{text}</div>").endswith(text)
+        assert main_text.main_text(f"<ul>{links}</ul>") == ""
+
+
 def test_different_texts_with_one_id_stay(spark):
     import corpus_pipeline
 
