@@ -1,8 +1,9 @@
 """Judge URLs by fixed host rules and by rules mined from labelled URLs.
 
 FP-growth finds the combinations of URL tokens that go with a block label. A rule
-needs a fixed number of blocked pages, the same for any number of labelled ones,
-and is dropped when a part of its tokens already decides as surely. What remains
+needs a fixed number of blocked pages, the same for any number of labelled ones.
+It must also block clearly more of its pages than are blocked everywhere: among
+many combinations some do so by chance. A rule is dropped when a part of its tokens already decides as surely. What remains
 is matched by a join on each rule's rarest token.
 """
 
@@ -63,22 +64,33 @@ def _held_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
     return held.join(keyed, "token").where(F.size(F.array_except("rule", "tokens")) == 0).select("tokens", "rule", "confidence")
 
 
-def mine_rules(labelled: DataFrame, min_pages: int = 5, min_confidence: float = 0.6) -> DataFrame:
+def least_share(share: Column, n: Column, deviations: float) -> Column:
+    """The lower end of Wilson's interval for a share seen in ``n`` rows, so many standard deviations wide on each side."""
+    z2 = deviations**2
+    spread = F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))
+    return (share + z2 / (2 * n) - deviations * spread) / (1 + z2 / n)
+
+
+def mine_rules(labelled: DataFrame, min_pages: int = 5, min_confidence: float = 0.6, deviations: float = 3.0) -> DataFrame:
     """Token combinations that go with ``blocked`` in rows (url, blocked): (tokens, confidence).
 
     All rows count; rows with a null label are left out. A rule rests on at least
     ``min_pages`` blocked rows, however many rows there are, so the same evidence
-    gives the same rule in a small table and in a large one.
+    gives the same rule in a small table and in a large one. Its share of blocked
+    rows must lie above that of all rows by ``deviations`` standard deviations; where
+    the labels have nothing to do with the URLs, there is no rule.
     """
     baskets = materialize(labelled.where("blocked is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items")
     ))
-    total = baskets.count()
+    total, blocked = baskets.agg(F.count(F.lit(1)), F.count_if(F.array_contains("items", BLOCKED))).first()
     if total < min_pages:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
     # The share is rounded up to whole rows; half a row less keeps it from passing min_pages.
     model = FPGrowth(minSupport=(min_pages - 0.5) / total, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.array_contains("consequent", BLOCKED))
+    pages = F.col("support") * total / F.col("confidence")
+    found = found.where(least_share(F.col("confidence"), pages, deviations) > blocked / total)
     rules = materialize(found.select(F.array_sort("antecedent").alias("tokens"), "confidence"))
     shorter = _held_rules(rules, rules).where("rule <> tokens").groupBy("tokens").agg(F.max("confidence").alias("sure"))
     return rules.join(shorter, "tokens", "left").where("sure is null or sure < confidence").select("tokens", "confidence")

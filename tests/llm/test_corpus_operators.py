@@ -181,6 +181,16 @@ def test_a_bad_host_is_blocked_on_the_same_evidence_at_any_size(spark, monkeypat
     assert got[0] == (1, "block", 1.0) and [g[:2] for g in got[1:]] == [(2, "allow"), (3, "allow"), (3, "allow")]
 
 
+def test_labels_that_say_nothing_about_urls_give_no_rules(spark):
+    # Made-up pages on 40 hosts; a quarter is blocked by lot, and all but one in ten on one more host.
+    lot = random.Random(5)
+    seen = [(f"http://h{i % 40}.com/{lot.choice('abcdefgh')}/{i}", lot.random() < 0.25) for i in range(1200)]
+    mined = lambda rows: url_rules.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert mined(seen).count() == 0
+    rules = mined(seen + [(f"http://bad.org/{i}", i % 10 > 0) for i in range(40)]).collect()
+    assert rules and all({"host=bad.org", "site=bad.org", "sub=bad", "tld=org"} & set(r.tokens) for r in rules)
+
+
 def test_personal_data_equals_patterns_on_random_texts():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
