@@ -70,16 +70,21 @@ def sounds_like(name: Column) -> Column:
     return F.array_join(F.array_sort(F.transform(F.split(name, " "), F.soundex)), " ")
 
 
-def link_keys(records: DataFrame) -> DataFrame:
-    """(node, key) pairs of each record: two agreeing attributes make a key."""
+def digest(*parts: Column) -> Column:
+    """16 bytes that stand for a text in shuffles and comparisons."""
+    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+
+
+def link_keys() -> Column:
+    """The digests of a record's link keys: two agreeing attributes make a key."""
     n, p, a = F.col("n_name"), F.col("n_phone"), F.col("n_address")
     keys = F.array(
-        F.when(n.isNotNull() & p.isNotNull(), F.concat_ws("|", F.lit("np"), n, p)),
-        F.when(n.isNotNull() & a.isNotNull(), F.concat_ws("|", F.lit("na"), n, a)),
+        F.when(n.isNotNull() & p.isNotNull(), digest(F.lit("np"), n, p)),
+        F.when(n.isNotNull() & a.isNotNull(), digest(F.lit("na"), n, a)),
         # People who share a home share phone and address: their names must sound alike too.
-        F.when(n.isNotNull() & p.isNotNull() & a.isNotNull(), F.concat_ws("|", F.lit("pa"), sounds_like(n), p, a)),
+        F.when(n.isNotNull() & p.isNotNull() & a.isNotNull(), digest(F.lit("pa"), sounds_like(n), p, a)),
     )
-    return records.select(F.col("record_ref").alias("node"), F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("key"))
+    return F.filter(keys, lambda k: k.isNotNull())
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
@@ -99,19 +104,36 @@ def link_records(records: DataFrame) -> DataFrame:
     ``records`` has source, record_ref (unique), name, phone, address. Output
     adds entity (the smallest record_ref of the group), entity_records and
     entity_sources (the distinct sources in the group). Other columns are kept.
+
+    Records that agree in all attributes are one node of the key graph. The texts
+    are read twice instead of being stored, and move only once, to meet their entity.
     """
     other = [c for c in records.columns if c not in ("source", "record_ref", "name", "phone", "address")]
-    # Records feed the key graph and the final join: build them once.
-    norm = materialize(normalize_records(records))
-    labels = connected_components(link_keys(norm))
-    tagged = norm.join(labels.withColumnRenamed("node", "record_ref"), "record_ref", "left").withColumn(
-        "entity", F.coalesce("label", "record_ref")
+    norm = normalize_records(records)
+    attributes = ["n_name", "n_phone", "n_address"]
+    # Without a key a record is a node by itself.
+    keyless = F.col("n_name").isNull() | (F.col("n_phone").isNull() & F.col("n_address").isNull())
+    norm = norm.withColumn("alone", F.when(keyless, F.col("record_ref")))
+    node = F.when(F.col("alone").isNull(), digest(F.lit("="), *[F.coalesce(c, F.lit("")) for c in attributes])).otherwise(digest(F.lit("alone"), F.col("alone")))
+    agreeing = norm.select("source", "record_ref", "alone", *[F.when(~keyless, F.col(c)).alias(c) for c in attributes])
+    nodes = materialize(
+        agreeing.groupBy("alone", *attributes)
+        .agg(F.min("record_ref").alias("first"), F.count(F.lit(1)).alias("records"), F.collect_set("source").alias("sources"))
+        .select(node.alias("node"), link_keys().alias("keys"), "first", "records", "sources")
     )
-    sizes = tagged.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("entity_records"),
-        F.array_sort(F.collect_set("source")).alias("entity_sources"),
+    keys = nodes.select("node", F.explode("keys").alias("key"))
+    # A key that one node holds links nothing; of the others, the smallest node stands for the key.
+    shared = keys.groupBy("key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    labels = connected_components(keys.join(shared, "key").select("node", F.col("head").alias("key")))
+    labelled = nodes.drop("keys").join(labels, "node", "left")
+    people = labelled.where("label IS NOT NULL").groupBy("label").agg(
+        F.min("first").alias("entity"), F.sum("records").alias("entity_records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("entity_sources"),
     )
-    return tagged.join(sizes, "entity").select(
+    linked = labels.join(people, "label").select("node", "entity", "entity_records", "entity_sources")
+    single = labelled.where("label IS NULL").select("node", F.col("first").alias("entity"), F.col("records").alias("entity_records"), F.array_sort("sources").alias("entity_sources"))
+    # Every record has its node; a left join spares testing that for NULL, which would normalise the texts once more.
+    return norm.withColumn("node", node).join(linked.unionByName(single), "node", "left").select(
         "source", "record_ref", "name", "phone", "address", "entity", "entity_records", "entity_sources", *other
     )
 
@@ -131,12 +153,15 @@ def master_records(linked: DataFrame) -> DataFrame:
     value = lambda kind, text, n: F.struct(F.lit(kind).alias("kind"), n.cast("bigint").alias("number"), text.cast("string").alias("text"))
     none = F.lit(None)
     values = F.explode(F.array(value("name", F.col("name"), none), value("phone", none, number), value("address", address, none)))
-    # Equal values of a person collapse first; every record has one name, so names also count the records.
-    votes = named.select("entity", "copies", values.alias("v")).groupBy("entity", "v").agg(F.sum("copies").alias("n"))
+    # Equal values of a person collapse first; every record has one name, so names also count the records and carry the label.
+    cast = named.select("entity", "copies", values.alias("v")).where("v.kind = 'name' OR v.number IS NOT NULL OR v.text IS NOT NULL")
+    person = digest(F.col("entity")).alias("person")
+    label = F.when(F.col("v.kind") == "name", F.col("entity")).alias("entity")
+    votes = cast.select(person, label, "copies", "v").groupBy("person", "entity", "v").agg(F.sum("copies").alias("n"))
     given = F.coalesce(F.col("v.text"), F.col("v.number").cast("string")).isNotNull()
     best = lambda kind: F.min_by("v", F.when(given & (F.col("v.kind") == kind), F.struct(-F.col("n"), F.col("v.number"), F.col("v.text"))))
-    chosen = votes.groupBy("entity").agg(
-        best("name").alias("name"), best("phone").alias("phone"), best("address").alias("address"),
+    chosen = votes.groupBy("person").agg(
+        F.max("entity").alias("entity"), best("name").alias("name"), best("phone").alias("phone"), best("address").alias("address"),
         F.sum(F.when(F.col("v.kind") == "name", F.col("n"))).alias("records"),
     )
     return chosen.select(

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapfeed.operators import checks
 from snapfeed.operators.changes import apply_corrections
@@ -102,3 +103,33 @@ def test_fields_that_short_lines_lack_are_missing(spark, scratch_dir):
     ).write.parquet(os.path.join(scratch_dir, "feed_lines.parquet"))
     got = {r.column_number: (r.present, r.missing) for r in feed_field_profile(spark, scratch_dir).collect()}
     assert got == {1: (3, 0), 2: (3, 1), 3: (2, 1)}
+
+
+def stored_bytes(spark, job) -> int:
+    """How much a job adds to the session's checkpoint folder."""
+    from snapfeed.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
+    before = size()
+    job()
+    return size() - before
+
+
+def record_pairs(spark):
+    """2,000 records, every two of them one person, with long addresses made up for this test."""
+    address = F.concat(*[F.sha2(F.concat(F.col("person").cast("string"), F.lit(str(i))), 256) for i in range(20)])
+    letters = F.translate(F.col("person").cast("string"), "0123456789", "abcdefghij")
+    return spark.range(2000).withColumn("person", F.floor(F.col("id") / 2)).select(
+        F.lit("a").alias("source"), F.format_string("%05d", "id").alias("record_ref"), F.concat(F.lit("Mary "), letters).alias("name"),
+        (5550000000 + F.col("id")).cast("string").alias("phone"), address.alias("address"), F.lit(1).alias("copies"),
+    )
+
+
+def test_master_records_are_found_without_storing_the_texts(spark):
+    from snapfeed.operators.linkage import link_records, master_records
+
+    got = []
+    assert stored_bytes(spark, lambda: got.extend(master_records(link_records(record_pairs(spark))).collect())) < 2000 * 1280 / 2
+    assert {(int(r.person), r.phone_num, r.records) for r in got} == {(n, 5550000000 + n, 2) for n in range(0, 2000, 2)}
