@@ -133,3 +133,11 @@ def test_master_records_are_found_without_storing_the_texts(spark):
     got = []
     assert stored_bytes(spark, lambda: got.extend(master_records(link_records(record_pairs(spark))).collect())) < 2000 * 1280 / 2
     assert {(int(r.person), r.phone_num, r.records) for r in got} == {(n, 5550000000 + n, 2) for n in range(0, 2000, 2)}
+
+
+def test_linked_records_are_not_stored_with_their_texts(spark):
+    from snapfeed.operators.linkage import link_records
+
+    got = []
+    assert stored_bytes(spark, lambda: got.extend(link_records(record_pairs(spark)).collect())) < 2000 * 1280 / 2
+    assert {(int(r.record_ref) // 2 * 2, int(r.entity), r.entity_records) for r in got} == {(n, n, 2) for n in range(0, 2000, 2)}
