@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfeed.functions.text import field, present_or_null
-from snapfeed.session import materialize
+from snapfeed.session import bounded_broadcast
 
 
 def feed_widths(body: DataFrame) -> dict[str, int]:
@@ -17,34 +17,60 @@ def feed_widths(body: DataFrame) -> dict[str, int]:
     return {r["feed_name"]: r["width"] for r in sizes.groupBy("feed_name").agg(F.max_by("width", F.struct("n", "width")).alias("width")).collect()}
 
 
+#: Column sets are first judged by one in so many of their values.
+PARTS = 8
+
+
+def identifying_sets(records: DataFrame, sets: list[tuple[str, tuple[int, ...]]], files: dict[str, int]) -> list[tuple[str, tuple[int, ...]]]:
+    """Those of the (feed, columns) that tell all lines apart in at least half of the feed's files.
+
+    Two lines that agree in all columns settle a file. Most files show such lines
+    among an eighth of the values already, so only the others are compared in full.
+    """
+    left, settled = dict(enumerate(sets)), None
+    for parts in (PARTS, 1):
+        if not left:
+            break
+        rows = [(feed, n, list(columns)) for n, (feed, columns) in left.items()]
+        tried = F.broadcast(records.sparkSession.createDataFrame(rows, "feed_name string, tried int, columns array<int>"))
+        chosen = F.xxhash64(F.transform("columns", lambda i: F.col("v")[i - 1])).alias("chosen")
+        compared = records.join(tried, "feed_name").select("file", "tried", chosen, "line").where(F.pmod("chosen", F.lit(parts)) == 0)
+        if settled is not None:
+            compared = compared.join(settled, ["file", "tried"], "left_anti")
+        alike = compared.groupBy("file", "tried", "chosen").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+        found = alike.where("a <> b").select("file", "tried").distinct()
+        settled, _ = bounded_broadcast(found if settled is None else settled.unionByName(found))
+        clashes = {r["tried"]: r["count"] for r in settled.groupBy("tried").count().collect()}
+        left = {n: s for n, s in left.items() if 2 * clashes.get(n, 0) <= files[s[0]]}
+    return list(left.values())
+
+
 def composite_keys(body: DataFrame) -> DataFrame:
     """(feed_name, key_columns): column sets that identify the records of at least half of a feed's files.
 
     ``body`` has feed_name, file_name and fields. Columns count from 1. Missing
     values equal each other, and lines repeated within a file count once. Sets are
     tried by size, and none that contains a key found before, so each result is
-    minimal; a feed whose records nothing tells apart has no row.
+    minimal; a feed whose records nothing tells apart has no row. Lines and values
+    are compared by their hashes, and read again for each size instead of being stored.
     """
     widths = feed_widths(body)
     most = max(widths.values(), default=0)
-    values = F.array(*[present_or_null(field("fields", i + 1)) for i in range(most)]) if most else F.array().cast("array<string>")
+    # A present value is never empty, so an empty text can stand for a missing one.
+    values = F.array(*[F.coalesce(present_or_null(field("fields", i + 1)), F.lit("")) for i in range(most)]) if most else F.array().cast("array<string>")
+    # As a generated column the fields are split once for each line, not once for each use.
+    lines = body.select("feed_name", F.xxhash64("file_name").alias("file"), F.explode(F.array("fields")).alias("fields"))
     # Two lines that differ only in how a value is missing are two records that no column tells apart.
-    records = materialize(body.select("feed_name", "file_name", F.array_join("fields", "\0").alias("line"), values.alias("v")).distinct().drop("line"))
-    files = {r["feed_name"]: r["n"] for r in records.groupBy("feed_name").agg(F.count_distinct("file_name").alias("n")).collect()}
+    records = lines.select("feed_name", "file", F.hash("fields").alias("line"), values.alias("v"))
+    files = {r["feed_name"]: r["n"] for r in body.groupBy("feed_name").agg(F.count_distinct("file_name").alias("n")).collect()}
     keys: dict[str, list[tuple[int, ...]]] = {feed: [] for feed in files}
     for size in range(1, most + 1):
-        tried = {
-            feed: [c for c in combinations(range(1, widths[feed] + 1), size) if not any(set(k) <= set(c) for k in keys[feed])] for feed in files
-        }
-        rows = [(feed, list(c)) for feed, sets in tried.items() for c in sets]
-        if not rows:
+        sets = [
+            (feed, c) for feed in files for c in combinations(range(1, widths[feed] + 1), size) if not any(set(k) <= set(c) for k in keys[feed])
+        ]
+        if not sets:
             break
-        candidates = F.broadcast(body.sparkSession.createDataFrame(rows, "feed_name string, columns array<int>"))
-        chosen = F.transform("columns", lambda i: F.col("v")[i - 1])
-        alike = records.join(candidates, "feed_name").groupBy("feed_name", "file_name", "columns", chosen.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        unique = alike.groupBy("feed_name", "file_name", "columns").agg(F.max("n").alias("n")).where("n = 1")
-        for row in unique.groupBy("feed_name", "columns").agg(F.count(F.lit(1)).alias("n")).collect():
-            if 2 * row["n"] >= files[row["feed_name"]]:
-                keys[row["feed_name"]].append(tuple(row["columns"]))
+        for feed, columns in identifying_sets(records, sets, files):
+            keys[feed].append(columns)
     found = [(feed, list(k)) for feed, sets in keys.items() for k in sets]
     return body.sparkSession.createDataFrame(found, "feed_name string, key_columns array<int>")

@@ -141,3 +141,14 @@ def test_linked_records_are_not_stored_with_their_texts(spark):
     got = []
     assert stored_bytes(spark, lambda: got.extend(link_records(record_pairs(spark)).collect())) < 2000 * 1280 / 2
     assert {(int(r.record_ref) // 2 * 2, int(r.entity), r.entity_records) for r in got} == {(n, n, 2) for n in range(0, 2000, 2)}
+
+
+def test_composite_keys_store_no_lines(spark):
+    from snapfeed.operators.composite_keys import composite_keys
+
+    # Made-up records: the first two columns together identify one, no column alone does.
+    text = F.sha2(F.floor(F.col("id") / 2).cast("string"), 256)
+    body = spark.range(4000).select(F.lit("f").alias("feed_name"), F.lit("f/1").alias("file_name"), F.array((F.col("id") % 2).cast("string"), text, text).alias("fields"))
+    got = []
+    assert stored_bytes(spark, lambda: got.extend(composite_keys(body).collect())) < 4000 * 64 / 2
+    assert sorted(r.key_columns for r in got) == [[1, 2], [1, 3]]
