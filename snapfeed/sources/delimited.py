@@ -112,7 +112,8 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", keep
     """
     text = strip_cr("line")
     staged = lines.select(*keep, text.alias("__line")).where(F.col("__line") != "")
-    parts = split_literal(F.col("__line"), sep)
+    # As a generated column the fields are split once for each line; filters on parsed columns would split them again and again.
+    parts = F.explode(F.array(split_literal(F.col("__line"), sep)))
     staged = staged.select(*keep, parts.alias("__f"))
     cols = []
     for i, f in enumerate(schema.fields, start=1):

@@ -152,3 +152,13 @@ def test_composite_keys_store_no_lines(spark):
     got = []
     assert stored_bytes(spark, lambda: got.extend(composite_keys(body).collect())) < 4000 * 64 / 2
     assert sorted(r.key_columns for r in got) == [[1, 2], [1, 3]]
+
+
+def test_lines_are_split_once_however_many_columns_are_filtered(spark):
+    from snapfeed.sources.delimited import parse_delimited
+    from snapfeed.sources.parquet import complete_rows
+
+    lines = spark.range(1).select(F.concat(F.col("id").cast("string"), F.lit(",1,m,street,2")).alias("line"))
+    rows = complete_rows(parse_delimited(lines, PEOPLE_SCHEMA), PEOPLE_SCHEMA.names)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r) for r in rows.collect()] == [("0", 1, "m", "street", 2)]
