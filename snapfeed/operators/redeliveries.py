@@ -65,26 +65,31 @@ def similar_files(files: DataFrame, content: DataFrame, percent: int = 80) -> Da
     n - ceil(n percent / 100) + 1 that the fewest files hold. Only files that meet
     on one of these are compared in full, so lines that all files hold cost nothing.
     """
-    lines = materialize(content.join(files.select("file_name", "feed_name"), "file_name").select("feed_name", "file_name", "line").distinct())
-    holders = lines.groupBy("feed_name", "line").agg(F.count(F.lit(1)).alias("held"))
-    ranked = materialize(lines.join(holders, ["feed_name", "line"]))
+    # Files travel as numbers and lines as digests that tell feeds apart; texts are read once and never moved.
+    numbered, _ = bounded_broadcast(files.select("file_name", "feed_name").distinct().withColumn("file", F.monotonically_increasing_id()))
+    digest = F.unhex(F.md5(F.concat_ws("\n", "feed_name", "line"))).alias("line")
+    lines = content.join(numbered, "file_name").select("file", digest).distinct()
+    ranked = materialize(lines.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("line"))))
     # How many of a file's lines are held by one file, by two and so on: the rarest lines end within one of these steps.
-    steps = ranked.groupBy("file_name", "held").agg(F.count(F.lit(1)).alias("n"))
-    rarer = Window.partitionBy("file_name").orderBy("held").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.withColumn("size", F.sum("n").over(Window.partitionBy("file_name"))).withColumn("before", F.coalesce(F.sum("n").over(rarer), F.lit(0)))
+    steps = ranked.groupBy("file", "held").agg(F.count(F.lit(1)).alias("n"))
+    rarer = Window.partitionBy("file").orderBy("held").rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("size", F.sum("n").over(Window.partitionBy("file"))).withColumn("before", F.coalesce(F.sum("n").over(rarer), F.lit(0)))
     rarest = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    limits = steps.where(F.col("before") < rarest).groupBy("file_name", "size").agg(F.max("held").alias("limit"))
+    limits, _ = bounded_broadcast(steps.where(F.col("before") < rarest).groupBy("file", "size").agg(F.max("held").alias("limit")))
     # A line that one file holds leads to no other.
-    telling = ranked.where("held > 1").join(limits, "file_name").where(F.col("held") <= F.col("limit"))
-    side = lambda df, name: df.select("feed_name", "line", F.struct("file_name", "size").alias(name))
+    telling = ranked.where("held > 1").join(limits, "file").where(F.col("held") <= F.col("limit"))
+    side = lambda name: telling.select("line", F.struct("file", "size").alias(name))
     enough = lambda n: 100 * n >= percent * F.greatest("a.size", "b.size")
-    pairs = side(telling, "a").join(side(telling, "b"), ["feed_name", "line"])
-    pairs = materialize(pairs.where((F.col("a.file_name") < F.col("b.file_name")) & enough(F.least("a.size", "b.size"))).select("a", "b").distinct())
+    met = side("a").join(side("b"), "line").where((F.col("a.file") < F.col("b.file")) & enough(F.least("a.size", "b.size")))
+    pairs, _ = bounded_broadcast(met.select("a", "b").distinct())
 
-    held = ranked.where("held > 1").select("file_name", "line")
-    first = pairs.join(held, F.col("a.file_name") == F.col("file_name")).select("a", "b", "line")
-    both = first.join(held.withColumnRenamed("line", "other"), (F.col("b.file_name") == F.col("file_name")) & (F.col("line") == F.col("other")))
+    held = ranked.where("held > 1").select("file", "line")
+    first = held.join(pairs, F.col("file") == F.col("a.file")).select("a", "b", "line")
+    both = first.join(held.withColumnRenamed("line", "other"), (F.col("b.file") == F.col("file")) & (F.col("line") == F.col("other")))
     counted = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).where(enough(F.col("common")))
+    for x in ("a", "b"):
+        named = numbered.select(F.col("file").alias("number"), F.col("file_name").alias("name"))
+        counted = counted.join(named, F.col(f"{x}.file") == F.col("number")).withColumn(x, F.struct(F.col("name").alias("file_name"), f"{x}.size")).drop("number", "name")
     when = lambda name: files.select(F.col("file_name").alias(f"{name}_name"), F.struct("delivered_at", "file_name").alias(f"{name}_at"), "feed_name")
     dated = counted.join(when("a"), F.col("a.file_name") == F.col("a_name")).join(when("b").drop("feed_name"), F.col("b.file_name") == F.col("b_name"))
     ordered = F.col("a_at") <= F.col("b_at")

@@ -162,3 +162,14 @@ def test_lines_are_split_once_however_many_columns_are_filtered(spark):
     rows = complete_rows(parse_delimited(lines, PEOPLE_SCHEMA), PEOPLE_SCHEMA.names)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     assert [tuple(r) for r in rows.collect()] == [("0", 1, "m", "street", 2)]
+
+
+def test_similar_files_store_no_lines(spark):
+    from snapfeed.operators.redeliveries import similar_files
+
+    files = spark.createDataFrame([("a", "f", 1), ("b", "f", 2)], "file_name string, feed_name string, delivered_at int")
+    line = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(str(i))), 256) for i in range(10)]).alias("line")
+    content = spark.range(2000).select(F.lit("a").alias("file_name"), line).unionByName(spark.range(1, 2001).select(F.lit("b").alias("file_name"), line))
+    got = []
+    assert stored_bytes(spark, lambda: got.extend(similar_files(files, content).collect())) < 4000 * 640 / 4
+    assert [tuple(r) for r in got] == [("a", "b", "f", 1999, 1, 1)]
