@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfeed.functions.text import parse_integer
-from snapfeed.operators.people import connected_components
-from snapfeed.session import materialize
+from snapfeed.operators.people import linked_groups
+from snapfeed.session import materialize, new_work_path
 
 # Accented letters and the plain letters they fold to, position by position.
 ACCENTED = "áàâäãåāéèêëēíìîïīóòôöõøōúùûüūñçýÿ"
@@ -116,25 +116,27 @@ def link_records(records: DataFrame) -> DataFrame:
     norm = norm.withColumn("alone", F.when(keyless, F.col("record_ref")))
     node = F.when(F.col("alone").isNull(), digest(F.lit("="), *[F.coalesce(c, F.lit("")) for c in attributes])).otherwise(digest(F.lit("alone"), F.col("alone")))
     agreeing = norm.select("source", "record_ref", "alone", *[F.when(~keyless, F.col(c)).alias(c) for c in attributes])
-    nodes = materialize(
-        agreeing.groupBy("alone", *attributes)
-        .agg(F.min("record_ref").alias("first"), F.count(F.lit(1)).alias("records"), F.collect_set("source").alias("sources"))
-        .select(node.alias("node"), link_keys().alias("keys"), "first", "records", "sources")
-    )
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    # A key that one node holds links nothing; of the others, the smallest node stands for the key.
-    shared = keys.groupBy("key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    labels = connected_components(keys.join(shared, "key").select("node", F.col("head").alias("key")))
-    labelled = nodes.drop("keys").join(labels, "node", "left")
-    people = labelled.where("label IS NOT NULL").groupBy("label").agg(
+    path = new_work_path(norm.sparkSession, "linkage")
+    agreeing.groupBy("alone", *attributes).agg(
+        F.min("record_ref").alias("first"), F.count(F.lit(1)).alias("records"), F.collect_set("source").alias("sources")
+    ).select(
+        # Numbers take less room than digests wherever nodes are compared.
+        F.monotonically_increasing_id().alias("id"), node.alias("node"), link_keys().alias("keys"), "first", "records", "sources"
+    ).write.parquet(path)
+    nodes = norm.sparkSession.read.parquet(path)
+    labels = materialize(linked_groups(nodes.select(F.col("id").alias("node"), F.explode("keys").alias("key")))).withColumnRenamed("node", "id")
+    people = nodes.join(labels, "id").groupBy("label").agg(
         F.min("first").alias("entity"), F.sum("records").alias("entity_records"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("entity_sources"),
     )
-    linked = labels.join(people, "label").select("node", "entity", "entity_records", "entity_sources")
-    single = labelled.where("label IS NULL").select("node", F.col("first").alias("entity"), F.col("records").alias("entity_records"), F.array_sort("sources").alias("entity_sources"))
+    linked = nodes.select("id", "node").join(labels, "id").join(people, "label").select("node", "entity", "entity_records", "entity_sources")
+    # Other records that agree are a person too; the rest are one each, which needs no look-up.
+    agreed = nodes.where("records > 1").join(labels, "id", "left_anti").select("node", F.col("first").alias("entity"), F.col("records").alias("entity_records"), F.array_sort("sources").alias("entity_sources"))
     # Every record has its node; a left join spares testing that for NULL, which would normalise the texts once more.
-    return norm.withColumn("node", node).join(linked.unionByName(single), "node", "left").select(
-        "source", "record_ref", "name", "phone", "address", "entity", "entity_records", "entity_sources", *other
+    return norm.withColumn("node", node).join(linked.unionByName(agreed), "node", "left").select(
+        "source", "record_ref", "name", "phone", "address", F.coalesce("entity", "record_ref").alias("entity"),
+        F.coalesce("entity_records", F.lit(1)).alias("entity_records"),
+        F.coalesce("entity_sources", F.array_compact(F.array("source"))).alias("entity_sources"), *other
     )
 
 

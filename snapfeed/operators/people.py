@@ -107,6 +107,33 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     return labels
 
 
+def linked_groups(edges: DataFrame, contractions: int = 3) -> DataFrame:
+    """:func:`connected_components` of the nodes that share a key with another one; the others are left out.
+
+    Meant for many small groups, which leave the graph early. The smallest node of
+    a key is its head, and every node follows the smallest of its keys' heads. Only
+    heads that a node has several of are still to be connected: they are the nodes
+    of the next, smaller graph, and what they share are its keys. What is left after
+    some ``contractions`` gets its labels by propagation. ``edges`` are read twice,
+    so pass stored ones.
+    """
+    steps, rest = [], edges
+    for _ in range(contractions):
+        heads = rest.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
+        stars = materialize(rest.join(heads, "key").select("node", "head"))
+        step = stars.groupBy("node").agg(F.min("head").alias("parent"), F.max("head").alias("last"))
+        steps.append(step.select("node", "parent"))
+        torn = step.where("parent < last").select("node")
+        rest = materialize(stars.join(torn, "node").select(F.col("head").alias("node"), F.col("node").alias("key")))
+        if rest.isEmpty():
+            break
+    labels = connected_components(rest)
+    for step in reversed(steps):
+        above = labels.withColumnRenamed("node", "parent")
+        labels = step.join(above, "parent", "left").select("node", F.coalesce("label", "parent").alias("label"))
+    return labels
+
+
 def phone_clusters(df: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected groups of names linked by a shared phone number.
 

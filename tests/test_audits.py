@@ -106,11 +106,12 @@ def test_fields_that_short_lines_lack_are_missing(spark, scratch_dir):
 
 
 def stored_bytes(spark, job) -> int:
-    """How much a job adds to the session's checkpoint folder."""
-    from snapfeed.session import ensure_checkpoint_dir
+    """How much a job adds to the session's checkpoints and work folders."""
+    from snapfeed.session import ensure_checkpoint_dir, shared_root
 
     ensure_checkpoint_dir(spark)
-    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    root = shared_root(spark).removeprefix("file:")
+    assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(root)
     size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
     before = size()
     job()
@@ -143,6 +144,36 @@ def test_linked_records_are_not_stored_with_their_texts(spark):
     assert {(int(r.record_ref) // 2 * 2, int(r.entity), r.entity_records) for r in got} == {(n, n, 2) for n in range(0, 2000, 2)}
 
 
+def test_linking_stores_little_more_than_its_keys(spark):
+    from snapfeed.operators.linkage import link_records
+
+    # Records made up for this test: each person has 4, every one with another phone number or address.
+    n, person = F.col("id") % 4, F.floor(F.col("id") / 4)
+    records = spark.range(8000).select(
+        F.lit("a").alias("source"), F.format_string("%05d", "id").alias("record_ref"), F.concat(F.lit("Mary "), F.translate(person.cast("string"), "0123456789", "abcdefghij")).alias("name"),
+        (5550000000 + 2 * person + F.floor(n / 2)).cast("string").alias("phone"), F.concat((3 * person + F.floor((n + 1) / 2)).cast("string"), F.lit(" Elm Street")).alias("address"),
+    )
+    got = []
+    size = stored_bytes(spark, lambda: got.extend(link_records(records).select("record_ref", "entity", "entity_records").collect()))
+    assert {(int(r.record_ref), int(r.entity), r.entity_records) for r in got} == {(i, i // 4 * 4, 4) for i in range(8000)}
+    assert size < 8000 * 160, size
+
+
+def test_linked_groups_are_the_connected_components(spark):
+    from snapfeed.operators.people import connected_components, linked_groups
+
+    pairs = [(i, f"chain {i // 2 * 2}") for i in range(1, 40)] + [(i, f"chain {(i + 1) // 2 * 2}") for i in range(1, 40)]
+    pairs += [(100 + i * 37 % 60, f"r{i * i % 53}") for i in range(90)] + [(200, "alone"), (201, "twice"), (201, "twice")]
+    edges = spark.createDataFrame(pairs, "node long, key string")
+    wanted = {}
+    for r in connected_components(edges).collect():
+        wanted.setdefault(r.label, set()).add(r.node)
+    wanted = {(node, label) for label, own in wanted.items() if len(own) > 1 for node in own}
+    assert {(39, 1), (100, 100)} <= wanted
+    for contractions in (1, 3, 50):
+        assert {tuple(r) for r in linked_groups(edges, contractions).collect()} == wanted
+
+
 def test_composite_keys_store_no_lines(spark):
     from snapfeed.operators.composite_keys import composite_keys
 
