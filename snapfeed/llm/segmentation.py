@@ -21,7 +21,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ BYTE_COST = -20.0
 KEPT_EDGES = 1_200_000
 #: Texts whose new words are solved together.
 TOGETHER = 100
+#: Words whose lattices are solved at once; bounds the memory that this takes.
+SOLVED = 4_000
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -94,7 +96,15 @@ class Lattices:
         words = words - self.words.keys()
         if not words:
             return
-        order = list(words)
+        order, solved = list(words), [(self.until, self.chance, self.to, self.piece)]
+        for start in range(0, len(order), SOLVED):
+            solved.append(self._solve(order[start : start + SOLVED], sum(len(to) for _, _, to, _ in solved)))
+        self.until, self.chance, self.to, self.piece = map(np.concatenate, zip(*solved))
+        if len(self.to) <= KEPT_EDGES // 2:
+            self.lasting = len(self.to)
+
+    def _solve(self, order: list[str], known: int) -> tuple[np.ndarray, ...]:
+        """The edges of these words' lattices (until, chance, to, piece), numbered from ``known`` on."""
         raw = [(w if w == SPACE else w.replace(" ", SPACE)).encode() for w in order]
         sizes = np.array([len(r) for r in raw])
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -155,15 +165,9 @@ class Lattices:
         total = np.cumsum(mass)
         until = total - (total - mass)[first[source]]
         until[(first + counts)[counts > 0] - 1] = 2.0
-        known = len(self.to)
         self.words.update(zip(order, (first[place[starts]] + known).tolist()))
         to = np.where(counts[target] > 0, first[target] + known, -1)
-        self.until = np.concatenate([self.until, until], dtype=np.float32, casting="same_kind")
-        self.chance = np.concatenate([self.chance, chance], dtype=np.float32, casting="same_kind")
-        self.to = np.concatenate([self.to, to], dtype=np.int32, casting="same_kind")
-        self.piece = np.concatenate([self.piece, piece])
-        if len(self.to) <= KEPT_EDGES // 2:
-            self.lasting = len(self.to)
+        return until.astype(np.float32), chance.astype(np.float32), to.astype(np.int32), piece
 
     def siblings(self, edge: int) -> np.ndarray:
         """All edges of the state that this one leaves."""
@@ -326,19 +330,25 @@ def sample_segmentations(
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(shared.value)
         for batch in batches:
             for start in range(0, len(batch), TOGETHER):
-                part = batch.iloc[start : start + TOGETHER]
-                texts = [split_words(t or "") for t in part["text"]]
-                lattices.add(set().union(*texts))
-                samples = sample(lattices, texts, k, [xxh64_intdigest(str(row), seed) for row in part["row"]])
-                rows = [(row, n, *drawn) for row, drawns in zip(part["row"], samples) for n, drawn in enumerate(drawns, 1)]
-                yield pd.DataFrame(rows, columns=["row", "sample", "pieces", "log_probability", "log_inclusion"])
+                ids, texts = (column.to_pylist() for column in batch.slice(start, TOGETHER).columns)
+                words = [split_words(t or "") for t in texts]
+                lattices.add(set().union(*words))
+                samples = sample(lattices, words, k, [xxh64_intdigest(str(row), seed) for row in ids])
+                rows = [(row, n, *drawn) for row, drawns in zip(ids, samples) for n, drawn in enumerate(drawns, 1)]
+                row, n, pieces, probability, inclusion = zip(*rows)
+                ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row, pa.string()), pa.array(n, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(pieces)),
+                     pa.array(probability, pa.float64()), pa.array(inclusion, pa.float64())],
+                    names=["row", "sample", "pieces", "log_probability", "log_inclusion"],
+                )
 
     kind = docs.schema[id_col].dataType
-    rows = docs.select(F.col(id_col).cast("string").alias("row"), F.col(text_col).alias("text")).mapInPandas(
+    rows = docs.select(F.col(id_col).cast("string").alias("row"), F.col(text_col).alias("text")).mapInArrow(
         encode, "row string, sample int, pieces array<int>, log_probability double, log_inclusion double"
     )
     return rows.select(F.col("row").cast(kind).alias(id_col), "sample", "pieces", "log_probability", "log_inclusion")
@@ -348,10 +358,13 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces",
     """All rows and columns, with the text that the pieces spell; a null array gives null."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        spell = lambda ids: None if ids is None else pieces.decode(ids)
         for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else pieces.decode(ids.tolist()))
+            # Only a few rows at a time are Python objects.
+            parts = [pa.array(map(spell, batch.slice(start, TOGETHER).to_pylist()), pa.string()) for start in range(0, len(batch), TOGETHER)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn(out_col, decode(F.col(pieces_col)))

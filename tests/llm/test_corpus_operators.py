@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -310,6 +311,17 @@ def test_sampled_encodings_spell_the_text(docs, model):
         assert {lattices.pieces.decode(ids.tolist()) for ids, *_ in segmentation.sample(lattices, [words], 4, [1])[0]} == {text}
 
 
+def test_many_new_words_are_solved_in_little_memory(model):
+    lattices = segmentation.Lattices(model)
+    words = {f" {hashlib.sha256(str(i).encode()).hexdigest()[:12]}" for i in range(30_000)}
+    tracemalloc.start()
+    lattices.add(words)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lattices.words.keys() == words
+    assert peak < 3 * kept, (kept, peak)
+
+
 def test_samples_follow_the_lattice(model):
     lattices = segmentation.Lattices(model)
     words = segmentation.split_words("the cat")
