@@ -8,27 +8,29 @@ node stands for all segmentations that share a beginning, and its bound is the
 largest perturbed value among them, which can be drawn directly.
 
 Pieces hold a space at their start only, so the lattice splits into words. Each
-different word's lattice is solved once and kept for the following texts.
+different word's lattice is solved once and kept for the following texts. What
+can follow a place in a word depends on the rest of the word alone, so words
+that end alike share that part of their lattices.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Generator, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 SPACE = "▁"  # how the vocabulary writes a space
-_WORDS = re.compile(f" *[^ \\n{SPACE}]+| +|\\n|{SPACE}")
+_MIX = 0x9E3779B97F4A7C15  # odd, so that the upper bits of a product depend on all bits
 #: Log-probability of a piece that stands for a single byte.
 BYTE_COST = -20.0
 #: Lattice edges kept. Beyond, only the words met first stay, up to half as many edges: common words come early.
@@ -69,56 +71,100 @@ class Lattices:
                 # The scores of merges are ranks; piece frequencies fall about as 1 / rank.
                 known[len(piece)][h] = -float(np.log(2 - self.pieces.get_score(i))), i
         # By size, every beginning of a piece: hash, cost and piece id, -1 if it is no piece itself.
+        # For the upper bits of a hash, ``near`` has the first beginning with these or larger ones.
         self.beginnings = {}
         for size, found in sorted(known.items()):
-            hashes, costs, ids = zip(*((h, *found[h]) for h in sorted(found)))
-            self.beginnings[size] = np.array(hashes, np.uint64), np.array(costs), np.array(ids, np.int32)
+            bits = len(found).bit_length() + 2
+            hashes, costs, ids = zip(*((h, *found[h]) for h in sorted(found)), ((1 << 64) - 1, 0.0, -1))
+            hashes, shift = np.array(hashes, np.uint64), np.uint64(64 - bits)
+            near = np.searchsorted(hashes >> shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+            self.beginnings[size] = hashes, np.array(costs), np.array(ids, np.int32), shift, near
         self.words: dict[str, int] = {}  # a word's first edge
-        self.until, self.chance = np.zeros(0, np.float32), np.zeros(0, np.float32)
-        self.to, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.lasting = 0
+        # Arrays with room for more edges; those in use are their beginnings.
+        self.room = [np.zeros(0, kind) for kind in (np.float32, np.float32, np.int32, np.int32)]
+        self.until, self.chance, self.to, self.piece = self.room
+        self.lasting = self.lasting_words = 0
 
     @staticmethod
     def _hashes(piece: bytes) -> Iterator[int]:
         """The rolling hash of each beginning of a piece."""
         h = 0
         for c in piece:
-            h = (h * 0x100000001B3 + c + 1) % (1 << 64)
+            h = (h + c + 1) * _MIX % (1 << 64)
             yield h
 
     def add(self, words: set[str]) -> None:
         """Solve the lattices of words that aren't known yet."""
         if len(self.to) > KEPT_EDGES:
-            self.words = {word: edge for word, edge in self.words.items() if edge < self.lasting}
-            self.until, self.chance, self.to, self.piece = (
-                a[: self.lasting] for a in (self.until, self.chance, self.to, self.piece)
-            )
+            self.words = dict(islice(self.words.items(), self.lasting_words))
+            self.until, self.chance, self.to, self.piece = (a[: self.lasting] for a in self.room)
         words = words - self.words.keys()
         if not words:
             return
-        order, solved = list(words), [(self.until, self.chance, self.to, self.piece)]
+        # Words that end alike stand together.
+        order = sorted(words, key=lambda word: word[::-1])
         for start in range(0, len(order), SOLVED):
-            solved.append(self._solve(order[start : start + SOLVED], sum(len(to) for _, _, to, _ in solved)))
-        self.until, self.chance, self.to, self.piece = map(np.concatenate, zip(*solved))
+            known = len(self.to)
+            solved = self._solve(order[start : start + SOLVED], known)
+            end = known + len(solved[0])
+            if end > len(self.room[0]):
+                self.room = [np.concatenate([a[:known], np.empty(end + end // 4 - known, a.dtype)]) for a in self.room]
+            for a, new in zip(self.room, solved):
+                a[known:end] = new
+            self.until, self.chance, self.to, self.piece = (a[:end] for a in self.room)
         if len(self.to) <= KEPT_EDGES // 2:
-            self.lasting = len(self.to)
+            self.lasting, self.lasting_words = len(self.to), len(self.words)
+
+    def read(self, texts: pa.Array) -> list[np.ndarray]:
+        """The first edges of each text's words, which are solved if they are new."""
+        parts, sizes = split_texts(texts)
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.add(set(words))
+        edges = np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))
+        return np.split(edges[parts.indices.to_numpy()], np.cumsum(sizes)[:-1])
 
     def _solve(self, order: list[str], known: int) -> tuple[np.ndarray, ...]:
-        """The edges of these words' lattices (until, chance, to, piece), numbered from ``known`` on."""
-        raw = [(w if w == SPACE else w.replace(" ", SPACE)).encode() for w in order]
-        sizes = np.array([len(r) for r in raw])
-        starts = np.cumsum(sizes + 1) - sizes - 1
-        x = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8).astype(np.uint64)
-        left = np.repeat(starts + sizes, sizes + 1) - np.arange(len(x))  # bytes to the word's end
-        literal = np.repeat(np.array([w == SPACE for w in order]), sizes + 1)
+        """The edges of these words' lattices (until, chance, to, piece), numbered from ``known`` on.
+
+        Words next to each other share the states of the end that they have in common.
+        """
+        spelled = pc.replace_substring(pa.array(order, pa.large_string()), " ", SPACE)
+        spelled = pc.binary_join_element_wise(spelled, *pa.array(["\0", ""], pa.large_string()))
+        bounds = np.frombuffer(spelled.buffers()[1], np.int64, len(order) + 1)
+        x = np.frombuffer(spelled.buffers()[2], np.uint8, bounds[-1]).astype(np.uint64)
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        x[ends] = 512  # differs from all bytes
+        if SPACE in order:  # not a space, but the character itself: no piece has it
+            literal = starts[order.index(SPACE)]
+            x[literal : literal + 3] += np.uint64(256)
+        lengths = ends - starts + 1
+        places = np.arange(len(x))
+        left = np.repeat(ends, lengths) - places  # bytes to the word's end
+        # Where a word goes on like the one before it to the end, it has the same states.
+        differs = x != x[np.repeat(starts - 1, lengths) - left]
+        differs[: lengths[0]] = True
+        last = np.maximum.reduceat(np.where(differs, places, -1), starts)
+        last = np.maximum(last, starts - 1)
+        for _ in range(3):  # characters are shared as a whole
+            last += (x[np.minimum(last + 1, ends)] & np.uint64(0xC0)) == 0x80
+        own = places <= np.repeat(last, lengths)
+        # States in order of their distance to the word's end; small numbers sort faster.
+        state = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
+        place = np.empty(len(x), np.int64)
+        place[state] = np.cumsum(own[state]) - 1
+        state = state[own[state]]
         edges = []
-        at = np.flatnonzero((left > 0) & ~literal)
+        at = np.flatnonzero(own & (left > 0))
         rolled = np.zeros(len(at), np.uint64)
         covered = np.zeros(len(x), bool)  # bytes of characters that are pieces themselves
         width = np.select([x < 0x80, x < 0xC0, x < 0xE0, x < 0xF0], [1, 0, 2, 3], 4)
-        for size, (hashes, costs, ids) in self.beginnings.items():
-            rolled = rolled * np.uint64(0x100000001B3) + x[at + (size - 1)] + np.uint64(1)
-            found = np.minimum(np.searchsorted(hashes, rolled), len(hashes) - 1)
+        for size, (hashes, costs, ids, shift, near) in self.beginnings.items():
+            rolled = (rolled + x[at + (size - 1)] + np.uint64(1)) * np.uint64(_MIX)
+            found = near[rolled >> shift]
+            early = np.flatnonzero(hashes[found] < rolled)
+            while len(early):
+                found[early] += 1
+                early = early[hashes[found[early]] < rolled[early]]
             alive = np.flatnonzero(hashes[found] == rolled)  # some piece begins like this
             at, rolled, found = at[alive], rolled[alive], found[alive]
             whole = np.flatnonzero(ids[found] >= 0)
@@ -132,13 +178,9 @@ class Lattices:
             at, rolled = at[longer], rolled[longer]
             if not len(at):
                 break
-        single = np.flatnonzero((left > 0) & ~covered)
-        edges.append((single, 1, BYTE_COST, self.byte_ids[x[single].astype(np.int64)]))
-        # States in order of their distance to the word's end; small numbers sort faster.
-        state = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
-        place = np.empty(len(x), np.int64)
-        place[state] = np.arange(len(x))
-        counts = np.zeros(len(x), np.int64)
+        single = np.flatnonzero(own & (left > 0) & ~covered)
+        edges.append((single, 1, BYTE_COST, self.byte_ids[x[single].astype(np.uint8)]))
+        counts = np.zeros(len(state), np.int64)
         for source, *_ in edges:
             counts[place[source]] += 1
         first = np.cumsum(counts) - counts
@@ -153,12 +195,12 @@ class Lattices:
             source[edge], target[edge], cost[edge], piece[edge] = leaves, place[start + size], costs, ids
 
         # Backwards: the log-sum over all ways from a state to its word's end.
-        rest = np.zeros(len(x))
-        levels = np.searchsorted(left[state], np.arange(1, sizes.max() + 2))
+        rest = np.zeros(len(state))
+        levels = np.searchsorted(left[state], np.arange(1, lengths.max() + 1))
         for a, b in zip(levels[:-1], levels[1:]):
             own = a + np.flatnonzero(counts[a:b])  # no piece starts within a character
             if len(own):
-                some = slice(first[a], first[b] if b < len(x) else None)
+                some = slice(first[a], first[b] if b < len(state) else None)
                 rest[own] = np.logaddexp.reduceat(cost[some] + rest[target[some]], first[own] - first[a])
         chance = np.minimum(cost + rest[target] - rest[source], 0.0)
         mass = np.exp(chance)
@@ -213,9 +255,34 @@ def _lattices(model: bytes) -> Lattices:
     return Lattices(model)
 
 
+def split_texts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts that no piece reaches across, and each text's number of them.
+
+    A part is a word with the spaces before it, spaces that no word follows, a line
+    break or a literal ``SPACE``. The vocabulary puts a space before a text; null
+    and empty texts have no parts.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    before = pc.if_else(pc.equal(pc.binary_length(texts), 0), *pa.array(["", " "], pa.large_string()))
+    texts = pc.binary_join_element_wise(before, texts, pa.scalar("", pa.large_string()))
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    x = np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1])
+    starts = np.zeros(len(x) + 3, bool)
+    starts[1 : len(x)] = (x[1:] == ord(" ")) & (x[:-1] != ord(" "))
+    alone = np.flatnonzero(x == ord("\n"))
+    starts[alone] = starts[alone + 1] = True
+    alone = np.flatnonzero(x == SPACE.encode()[0])
+    alone = alone[(x[alone + 1] == SPACE.encode()[1]) & (x[alone + 2] == SPACE.encode()[2])]
+    starts[alone] = starts[alone + 3] = True
+    starts[bounds[:-1]] = True
+    starts = np.flatnonzero(starts[: len(x)])
+    parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(x))), texts.buffers()[2])
+    return parts.dictionary_encode(), np.diff(np.searchsorted(starts, bounds))
+
+
 def split_words(text: str) -> list[str]:
-    """The parts of a text that no piece reaches across; the vocabulary puts a space before a text."""
-    return _WORDS.findall(" " + text) if text else []
+    """The parts of one text that no piece reaches across."""
+    return split_texts(pa.array([text]))[0].to_pylist()
 
 
 def _below(places: np.ndarray, bound: float, random: np.random.Generator) -> np.ndarray:
@@ -297,11 +364,13 @@ def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int])
     sample unbiased. A text with fewer segmentations gives them all, an empty
     text its one empty one.
     """
-    sizes = [len(words) for words in texts]
-    starts = np.fromiter(map(lattices.words.__getitem__, chain.from_iterable(texts)), np.int32, sum(sizes))
-    starts = np.split(starts, np.cumsum(sizes)[:-1])
+    return _sample(lattices, [np.array([lattices.words[word] for word in words], np.int32) for words in texts], k, seeds)
+
+
+def _sample(lattices: Lattices, starts: list[np.ndarray], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """``sample`` for texts given by the first edges of their words."""
     searches = [_search(lattices, own, k, seed) for own, seed in zip(starts, seeds)]
-    out: list[list[tuple]] = [[] for _ in texts]
+    out: list[list[tuple]] = [[] for _ in starts]
     asked = {i: next(search) for i, search in enumerate(searches)}
     while asked:
         path, lengths = lattices.walk(*map(np.concatenate, zip(*asked.values())))
@@ -334,10 +403,9 @@ def sample_segmentations(
         lattices = _lattices(shared.value)
         for batch in batches:
             for start in range(0, len(batch), TOGETHER):
-                ids, texts = (column.to_pylist() for column in batch.slice(start, TOGETHER).columns)
-                words = [split_words(t or "") for t in texts]
-                lattices.add(set().union(*words))
-                samples = sample(lattices, words, k, [xxh64_intdigest(str(row), seed) for row in ids])
+                ids, texts = batch.slice(start, TOGETHER).columns
+                ids = ids.to_pylist()
+                samples = _sample(lattices, lattices.read(texts), k, [xxh64_intdigest(str(row), seed) for row in ids])
                 rows = [(row, n, *drawn) for row, drawns in zip(ids, samples) for n, drawn in enumerate(drawns, 1)]
                 row, n, pieces, probability, inclusion = zip(*rows)
                 ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
@@ -354,17 +422,61 @@ def sample_segmentations(
     return rows.select(F.col("row").cast(kind).alias(id_col), "sample", "pieces", "log_probability", "log_inclusion")
 
 
+class Spelling:
+    """Spells the texts of many rows of pieces at once."""
+
+    def __init__(self, model: bytes):
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(self.pieces.get_piece_size())
+        # What each piece stands for within a text, then what it stands for at its start; null where that isn't fixed.
+        self.texts = pa.array([self._within(i) for i in ids] + [self._within(i) and self._first(i) for i in ids], pa.large_binary())
+
+    def _within(self, piece: int) -> bytes | None:
+        if self.pieces.is_byte(piece):
+            return bytes([int(self.pieces.id_to_piece(piece)[1:-1], 16)])
+        if self.pieces.is_control(piece) or self.pieces.is_unknown(piece) or self.pieces.is_unused(piece):
+            return None
+        return self.pieces.id_to_piece(piece).replace(SPACE, " ").encode()
+
+    def _first(self, piece: int) -> bytes:
+        return self._within(piece) if self.pieces.is_byte(piece) else self.pieces.decode([piece]).encode()
+
+    def spell(self, rows: pa.ListArray) -> pa.Array:
+        """Each row's text; null for a null row."""
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = np.append(0, np.cumsum(sizes))
+        ids = rows.flatten()
+        known = len(self.texts) // 2
+        if len(ids) and not ids.null_count and 0 <= pc.min(ids).as_py() <= pc.max(ids).as_py() < known:
+            ids = ids.to_numpy().copy()
+            ids[ends[:-1][sizes > 0]] += known
+            parts = self.texts.take(pa.array(ids))
+            bounds = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)[ends]
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds), parts.buffers()[2]])
+            if not parts.null_count:
+                try:
+                    return pc.if_else(rows.is_valid(), texts.cast(pa.string()), pa.scalar(None, pa.string()))
+                except pa.ArrowInvalid:  # bytes that make no character
+                    pass
+        return pa.array([None if row is None else self.pieces.decode(row) for row in rows.to_pylist()], pa.string())
+
+
+@lru_cache(maxsize=1)
+def _spelling(model: bytes) -> Spelling:
+    """The pieces' texts, kept by this Python process from one task to the next."""
+    return Spelling(model)
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", out_col: str = "text") -> DataFrame:
     """All rows and columns, with the text that the pieces spell; a null array gives null."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        spell = lambda ids: None if ids is None else pieces.decode(ids)
+        spelling = _spelling(shared.value)
         for batch in batches:
-            # Only a few rows at a time are Python objects.
-            parts = [pa.array(map(spell, batch.slice(start, TOGETHER).to_pylist()), pa.string()) for start in range(0, len(batch), TOGETHER)]
+            # A few rows at a time, as each piece takes some memory meanwhile.
+            parts = [spelling.spell(batch.slice(start, TOGETHER)) for start in range(0, len(batch), TOGETHER)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn(out_col, decode(F.col(pieces_col)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import math
 import os
@@ -11,6 +12,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -322,6 +324,49 @@ def test_many_new_words_are_solved_in_little_memory(model):
     assert peak < 3 * kept, (kept, peak)
 
 
+def test_words_that_end_alike_are_solved_once(model):
+    ends = ["ingness", "ationally", "é.", "©.", "Ʃ.", "ⓩ.", "▁", " ▁"]  # the last letters have bytes in common
+    words = {f" {a}{b}{end}" for a in "abcdefgh" for b in "rstuvwxy" for end in ends[:-2]} | {"▁", " ", "\n", "é.", "\0é."}
+    empty, edges = segmentation.Lattices(model), 0
+    together = copy.copy(empty)
+    together.words = {}
+    together.add(words)
+    for word in sorted(words):
+        alone = copy.copy(empty)
+        alone.words = {}
+        alone.add({word})
+        edges += len(alone.to)
+        drawn = [[(ids.tolist(), *rest) for ids, *rest in segmentation.sample(x, [[word]], 4, [5])[0]] for x in (alone, together)]
+        assert drawn[0] == drawn[1], word
+        assert {together.pieces.decode([together.byte_ids[65], *ids]) for ids, *_ in drawn[1]} == {f"A{word}"}
+    assert len(together.to) < edges / 2
+
+
+def test_texts_are_split_where_no_piece_reaches_across():
+    texts = ["a  b\n\n c ", None, "", "▁▁x ▁", " ", "é\u2580\u00a0日本 \n"]
+    parts, sizes = segmentation.split_texts(pa.array(texts))
+    parts, ends = parts.to_pylist(), np.cumsum(sizes)
+    assert [parts[b - n : b] for b, n in zip(ends, sizes)] == [
+        [" a", "  b", "\n", "\n", " c", " "], [], [], [" ", "▁", "▁", "x", " ", "▁"], ["  "], [" é\u2580\u00a0日本", " ", "\n"]
+    ]
+    parts, sizes = segmentation.split_texts(pa.array([None, ""], pa.string()))
+    assert len(parts) == 0 and sizes.tolist() == [0, 0]
+
+
+def test_any_pieces_are_decoded(model):
+    spelling = segmentation.Spelling(model)
+    pieces = spelling.pieces
+    rnd = random.Random(3)
+    plain = [[rnd.randrange(259, pieces.get_piece_size()) for _ in range(rnd.randrange(9))] for _ in range(300)]
+    space = pieces.piece_to_id("▁")
+    odd = [[], None, [space], [space, space], [1, space, 400], [0], [400, 2, 400], pieces.encode("日本 😀"), [3 + 0xE6, 400], [3 + 0x20, space]]
+    wanted = [None if row is None else pieces.decode(row) for row in plain + odd]
+    assert spelling.spell(pa.array(plain, pa.list_(pa.int32()))).to_pylist() == wanted[:300]
+    assert spelling.spell(pa.array(plain + odd, pa.list_(pa.int32()))[299:]).to_pylist() == wanted[299:]
+    for row, text in zip(odd, wanted[300:]):
+        assert spelling.spell(pa.array([row], pa.list_(pa.int32()))).to_pylist() == [text]
+
+
 def test_samples_follow_the_lattice(model):
     lattices = segmentation.Lattices(model)
     words = segmentation.split_words("the cat")
