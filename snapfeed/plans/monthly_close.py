@@ -33,7 +33,7 @@ def month_of(moment: Column) -> Column:
 
 
 def judge_deliveries(specs: DataFrame, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted files with their month, files held back with their failed trailer rules).
+    """(accepted files with their month and file info, files held back with their failed trailer rules).
 
     A file listed several times counts from its first delivery; one without a
     delivery time belongs to no month and is not accepted. Exact copies of an earlier
@@ -41,8 +41,9 @@ def judge_deliveries(specs: DataFrame, files: DataFrame, lines: DataFrame) -> tu
     """
     ours = F.col("feed_name").isin(FULL_FEED, DELTA_FEED)
     files = files.where(ours).groupBy("file_name", "feed_name").agg(F.min("delivered_at").alias("delivered_at"))
+    info = materialize(checks.feed_file_info(parsed_specs(specs).where(ours), files, clean_lines(lines)))
     report = materialize(
-        checks.integrity_report(specs, files, lines, "trailer", rule_filter=F.col("source") == "trailer", feed_filter=ours)
+        checks.integrity_report(specs, files, lines, "trailer", rule_filter=F.col("source") == "trailer", feed_filter=ours, info=info)
     )
     passing = report.groupBy("file_name").agg(F.bool_and("passed").alias("ok")).where("ok")
     accepted = (
@@ -50,16 +51,14 @@ def judge_deliveries(specs: DataFrame, files: DataFrame, lines: DataFrame) -> tu
         .join(passing.select("file_name"), "file_name")
         .join(exact_redeliveries(files, lines).select("file_name"), "file_name", "left_anti")
         .select("file_name", month_of(F.col("delivered_at")).alias("month"))
+        .join(info.dropDuplicates(["file_name"]), "file_name")
     )
     return materialize(accepted), checks.failed_files(report)
 
 
-def stage_records(spark: SparkSession, specs: DataFrame, accepted: DataFrame, lines: DataFrame) -> DataFrame:
+def stage_records(spark: SparkSession, accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """The people records of all accepted files, read once and kept by month and feed."""
-    lines = clean_lines(lines)
-    specs = parsed_specs(specs).where(F.col("feed_name").isin(FULL_FEED, DELTA_FEED))
-    info = checks.feed_file_info(specs, accepted.select("file_name"), lines).dropDuplicates(["file_name"])
-    body = body_lines(lines, info.join(accepted, "file_name"), skip_blank=True).where(F.trim("line") != "")
+    body = body_lines(clean_lines(lines), accepted, skip_blank=True).where(F.trim("line") != "")
     is_full = F.col("feed_name") == FULL_FEED
     person = [F.when(is_full, full).otherwise(delta).alias(c) for c, full, delta in zip(DATA_COLUMNS, full_record(), delta_record())]
     path = new_work_path(spark, "monthly-records")
@@ -101,7 +100,7 @@ def close_months(
     accepted = accepted.where(F.col("month") > max(closed, default=0))
     months = sorted(r[0] for r in accepted.select("month").distinct().collect())
     if months:
-        records = stage_records(spark, specs, accepted, lines)
+        records = stage_records(spark, accepted, lines)
     for number, month in enumerate(months, len(closed)):
         version = str(first + number)
         if any(int(v) > int(version) for v in table.versions()):

@@ -165,3 +165,18 @@ def test_versions_of_other_jobs_are_not_replaced(spark, registry, feeds):
     with pytest.raises(VersionError):
         monthly_close.close_months(registry, *feeds, "100", *[f"close_{x}_{uuid.uuid4().hex[:8]}" for x in "ab"])
     assert sorted(versions_of(registry)) == ["200", "50"]
+
+
+def test_lines_are_read_once_for_each_question(spark, registry, feeds):
+    specs, files, lines = feeds
+    read = spark.sparkContext.accumulator(0)
+
+    def note(row):
+        read.add(1)
+        return row
+
+    noted = spark.createDataFrame(lines.rdd.map(note), lines.schema)
+    monthly_close.close_months(registry, specs, files, noted, "100", *[f"close_{x}_{uuid.uuid4().hex[:8]}" for x in "ab"])
+    assert versions_of(registry) == expected("50", "100", "101", "102")
+    # Where files end, their ends, their totals, their records; and three times to find and compare copies.
+    assert read.value <= 7 * lines.count()
