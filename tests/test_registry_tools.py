@@ -60,6 +60,21 @@ def test_composite_keys(spark):
     assert {(r.feed_name, tuple(r.key_columns)) for r in got} == wanted and ("wide", (2,)) in wanted
 
 
+def test_composite_keys_read_the_lines_a_few_times(spark):
+    # Made-up records: the first column tells pairs apart, all others say the same of them.
+    rows = [("f", "f1", [str(i % 2), *[str(i // 2)] * 6]) for i in range(100)] + [("f", "f1", [None] * 7), ("one", "o1", ["x"])]
+    read = spark.sparkContext.accumulator(0)
+
+    def note(row):
+        read.add(1)
+        return row
+
+    body = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(note), "feed_name string, file_name string, fields array<string>")
+    got = {(r.feed_name, tuple(r.key_columns)) for r in composite_keys(body).collect()}
+    assert got == {("f", (1, n)) for n in range(2, 8)} | {("one", (1,))}
+    assert read.value <= 6 * len(rows)
+
+
 def test_versions_come_back_from_their_differences(spark, scratch_dir):
     row = lambda i: (f"n{i}" if i else None, i, None, "x", i * 7)
     first = [row(i % 40) for i in range(60)] + [row(0)] * 12_000
