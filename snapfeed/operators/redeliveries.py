partly_redelivered_files: count lines by the files that hold them

Symptom: every line's digest was shuffled five times: to drop repeats, to count its files, to pair files and to compare the pairs.
Evidence: on 1.77 million feed lines, by Spark's event log: 316 MB shuffle written, 372 MB read, 135 CPU seconds, up to 118 MB of memory in a task.
Fix: each digest is moved once, to gather the numbers of the files that hold it; lines held by the same files become one row with their count, and pairs are found and compared on these rows.
Effect: at 1 GB of input CPU 799 -> 551 s, shuffle 3.43 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 336 -> 135 MB; at 6 GB of input CPU 3446 -> 2015 s, shuffle 21.18 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 606 -> 139 MB; with hot keys, at 1 GB of input CPU 842 -> 566 s, shuffle 3.43 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 336 -> 135 MB.

@@ -68,25 +68,25 @@ def similar_files(files: DataFrame, content: DataFrame, percent: int = 80) -> Da
     # Files travel as numbers and lines as digests that tell feeds apart; texts are read once and never moved.
     numbered, _ = bounded_broadcast(files.select("file_name", "feed_name").distinct().withColumn("file", F.monotonically_increasing_id()))
     digest = F.unhex(F.md5(F.concat_ws("\n", "feed_name", "line"))).alias("line")
-    lines = content.join(numbered, "file_name").select("file", digest).distinct()
-    ranked = materialize(lines.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("line"))))
+    holders = content.join(numbered, "file_name").select("file", digest).groupBy("line").agg(F.array_sort(F.collect_set("file")).alias("files"))
+    # Lines that the same files hold are only counted: what follows costs by the number of such groups, not of lines.
+    groups = materialize(holders.groupBy("files").agg(F.count(F.lit(1)).alias("n")))
+    ranked = groups.select("files", "n", F.size("files").alias("held"), F.explode("files").alias("file"))
     # How many of a file's lines are held by one file, by two and so on: the rarest lines end within one of these steps.
-    steps = ranked.groupBy("file", "held").agg(F.count(F.lit(1)).alias("n"))
+    steps = ranked.groupBy("file", "held").agg(F.sum("n").alias("n"))
     rarer = Window.partitionBy("file").orderBy("held").rowsBetween(Window.unboundedPreceding, -1)
     steps = steps.withColumn("size", F.sum("n").over(Window.partitionBy("file"))).withColumn("before", F.coalesce(F.sum("n").over(rarer), F.lit(0)))
     rarest = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     limits, _ = bounded_broadcast(steps.where(F.col("before") < rarest).groupBy("file", "size").agg(F.max("held").alias("limit")))
     # A line that one file holds leads to no other.
-    telling = ranked.where("held > 1").join(limits, "file").where(F.col("held") <= F.col("limit"))
-    side = lambda name: telling.select("line", F.struct("file", "size").alias(name))
+    telling = lambda rows, name: rows.join(limits, "file").where(F.col("held") <= F.col("limit")).withColumn(name, F.struct("file", "size")).drop("file", "size", "limit")
     enough = lambda n: 100 * n >= percent * F.greatest("a.size", "b.size")
-    met = side("a").join(side("b"), "line").where((F.col("a.file") < F.col("b.file")) & enough(F.least("a.size", "b.size")))
+    others = telling(ranked.where("held > 1"), "a").select("a", "held", F.explode("files").alias("file")).where(F.col("a.file") < F.col("file"))
+    met = telling(others, "b").where(enough(F.least("a.size", "b.size")))
     pairs, _ = bounded_broadcast(met.select("a", "b").distinct())
 
-    held = ranked.where("held > 1").select("file", "line")
-    first = held.join(pairs, F.col("file") == F.col("a.file")).select("a", "b", "line")
-    both = first.join(held.withColumnRenamed("line", "other"), (F.col("b.file") == F.col("file")) & (F.col("line") == F.col("other")))
-    counted = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")).where(enough(F.col("common")))
+    both = ranked.join(pairs, F.col("file") == F.col("a.file")).where(F.array_contains("files", F.col("b.file")))
+    counted = both.groupBy("a", "b").agg(F.sum("n").alias("common")).where(enough(F.col("common")))
     for x in ("a", "b"):
         named = numbered.select(F.col("file").alias("number"), F.col("file_name").alias("name"))
         counted = counted.join(named, F.col(f"{x}.file") == F.col("number")).withColumn(x, F.struct(F.col("name").alias("file_name"), f"{x}.size")).drop("number", "name")

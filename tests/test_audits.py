@@ -204,3 +204,17 @@ def test_similar_files_store_no_lines(spark):
     got = []
     assert stored_bytes(spark, lambda: got.extend(similar_files(files, content).collect())) < 4000 * 640 / 4
     assert [tuple(r) for r in got] == [("a", "b", "f", 1999, 1, 1)]
+
+
+def test_similar_files_keep_counts_of_the_lines_that_the_same_files_hold(spark):
+    from snapfeed.operators.redeliveries import similar_files
+
+    files = spark.createDataFrame([("a", "f", 1), ("b", "f", 2), ("c", "f", 3)], "file_name string, feed_name string, delivered_at int")
+    # Made-up content: b lacks one line of a and has one more, c shares half of them, and one line comes again and again.
+    held = lambda name, first, last: spark.range(first, last).select(F.lit(name).alias("file_name"), F.col("id").cast("string").alias("line"))
+    again = spark.range(3000).select(F.lit("a").alias("file_name"), F.lit("7").alias("line"))
+    content = held("a", 0, 4000).unionByName(held("b", 1, 4001)).unionByName(held("c", 2000, 6000)).unionByName(again)
+    got = []
+    size = stored_bytes(spark, lambda: got.extend(similar_files(files, content).collect()))
+    assert [tuple(r) for r in got] == [("a", "b", "f", 3999, 1, 1)]
+    assert size < 12_000 * 4, size
